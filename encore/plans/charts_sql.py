@@ -99,3 +99,138 @@ SELECT * FROM (
   FROM chart_history)
 WHERE reason IS NOT NULL
 """
+
+_POSITIONED = """
+  SELECT *, TRY_CAST(position AS INTEGER) AS pos, CAST(chart_date AS DATE) AS d FROM chart_history
+  WHERE country IS NOT NULL AND uri IS NOT NULL AND regexp_full_match(position, '[0-9]+')
+"""
+
+_STREAMED = f"""
+  SELECT *, CAST(split_part(streams, '.', 1) AS BIGINT) AS s FROM chart_history
+  WHERE country IS NOT NULL AND NOT regexp_full_match(country, {_NUMERIC})
+    AND regexp_full_match(streams, {_NUMERIC})
+"""
+
+CHART_LONGEVITY_SQL = f"""
+WITH p AS ({_POSITIONED})
+SELECT country, uri, count(DISTINCT chart_date) AS days_on_chart, min(pos) AS best_position,
+       min(chart_date) AS first_date, max(chart_date) AS last_date
+FROM p GROUP BY country, uri
+"""
+
+CHART_POSITION_MOVES_SQL = f"""
+WITH p AS ({_POSITIONED}),
+daily AS (SELECT country, chart_date, d, uri, min(pos) AS position FROM p GROUP BY ALL),
+cd AS (SELECT DISTINCT country, d FROM daily)
+SELECT a.country, a.chart_date, a.uri, a.position, b.position AS prev_position,
+       b.position - a.position AS move,
+       EXISTS (SELECT 1 FROM cd WHERE cd.country = a.country AND cd.d = a.d - 1) AS chart_existed_before
+FROM daily a LEFT JOIN daily b ON a.country = b.country AND a.uri = b.uri AND b.d = a.d - 1
+"""
+
+NEW_CHART_ENTRIES_SQL = f"""
+WITH p AS ({_POSITIONED}),
+daily AS (SELECT country, chart_date, d, uri, min(pos) AS position, min(track_name) AS track_name
+          FROM p GROUP BY country, chart_date, d, uri),
+cd AS (SELECT DISTINCT country, d FROM daily)
+SELECT a.country, a.chart_date, a.uri, a.position, a.track_name FROM daily a
+WHERE EXISTS (SELECT 1 FROM cd WHERE cd.country = a.country AND cd.d = a.d - 1)
+  AND NOT EXISTS (SELECT 1 FROM daily b WHERE b.country = a.country AND b.uri = a.uri AND b.d = a.d - 1)
+"""
+
+_DAILY = f"""
+  SELECT country, chart_date, CAST(chart_date AS DATE) AS d, CAST(sum(s) AS BIGINT) AS streams
+  FROM ({_STREAMED}) GROUP BY country, chart_date
+"""
+
+DAILY_STREAMS_PER_COUNTRY_SQL = f"""
+WITH daily AS ({_DAILY})
+SELECT a.country, a.chart_date, a.streams,
+       (SELECT CAST(sum(b.streams) AS BIGINT) FROM daily b
+        WHERE b.country = a.country AND b.d BETWEEN a.d - 6 AND a.d) AS streams_7d
+FROM daily a
+"""
+
+WEEKDAY_STREAM_PATTERN_SQL = f"""
+WITH daily AS ({_DAILY})
+SELECT country, CAST(isodow(d) AS INTEGER) AS weekday, count(*) AS days, avg(streams) AS avg_daily_streams
+FROM daily GROUP BY ALL
+"""
+
+COUNTRY_GENRE_MATRIX_SQL = f"""
+WITH k AS (
+  SELECT country, artist_genre AS g, CAST(split_part(streams, '.', 1) AS BIGINT) AS s FROM chart_history
+  WHERE streams IS NOT NULL AND country IS NOT NULL AND artist_genre IS NOT NULL
+    AND regexp_full_match(streams, {_NUMERIC}) AND NOT regexp_full_match(country, {_NUMERIC}))
+SELECT country,
+  CAST(coalesce(sum(s) FILTER (WHERE g = 'pop'), 0) AS BIGINT) AS pop,
+  CAST(coalesce(sum(s) FILTER (WHERE g = 'rap'), 0) AS BIGINT) AS rap,
+  CAST(coalesce(sum(s) FILTER (WHERE g = 'latin'), 0) AS BIGINT) AS latin,
+  CAST(coalesce(sum(s) FILTER (WHERE g = 'rock'), 0) AS BIGINT) AS rock,
+  CAST(coalesce(sum(s) FILTER (WHERE g = 'edm'), 0) AS BIGINT) AS edm,
+  CAST(coalesce(sum(s) FILTER (WHERE g NOT IN ('pop', 'rap', 'latin', 'rock', 'edm')), 0) AS BIGINT)
+    AS other_streams
+FROM k GROUP BY country
+"""
+
+RELEASE_YEAR_STREAMS_SQL = f"""
+SELECT country, CAST(substr(release_date, 1, 4) AS INTEGER) AS release_year, CAST(sum(s) AS BIGINT) AS streams,
+       count(DISTINCT uri) AS tracks
+FROM ({_STREAMED}) WHERE regexp_matches(release_date, '^[0-9]{{4}}') GROUP BY ALL
+"""
+
+ARTIST_COUNTRY_REACH_SQL = f"""
+SELECT artist_id, min(artist_individual) AS artist, count(DISTINCT country) AS countries,
+       count(DISTINCT (country, chart_date)) AS chart_days,
+       min(CASE WHEN regexp_full_match(position, '[0-9]+') THEN TRY_CAST(position AS INTEGER) END)
+         AS best_position
+FROM chart_history
+WHERE starts_with(artist_id, 'spotify:artist') AND country IS NOT NULL
+  AND NOT regexp_full_match(country, {_NUMERIC}) AND country <> 'Global'
+GROUP BY artist_id
+"""
+
+COUNTRY_CHART_OVERLAP_SQL = f"""
+WITH s AS (SELECT DISTINCT country, uri FROM chart_history
+           WHERE country IS NOT NULL AND NOT regexp_full_match(country, {_NUMERIC}) AND uri IS NOT NULL),
+n AS (SELECT country, count(*) AS n FROM s GROUP BY country),
+p AS (SELECT a.country AS country_a, b.country AS country_b, count(*) AS shared
+      FROM s a JOIN s b ON a.uri = b.uri AND a.country < b.country GROUP BY ALL)
+SELECT country_a, country_b, shared, shared / (na.n + nb.n - shared) AS jaccard
+FROM p JOIN n na ON na.country = country_a JOIN n nb ON nb.country = country_b
+"""
+
+CHART_HISTORY_DUPLICATES_SQL = """
+SELECT *, count(*) AS copies FROM chart_history GROUP BY ALL HAVING count(*) > 1
+"""
+
+COUNTRY_STREAM_TOTALS_SQL = f"""
+SELECT country, CAST(sum(s) AS BIGINT) AS total_streams, count(*) AS chart_rows,
+       count(DISTINCT chart_date) AS chart_days
+FROM ({_STREAMED}) GROUP BY country
+"""
+
+COUNTRY_OPTIONS_SQL = f"""
+WITH g AS ({TOP_GENRE_PER_COUNTRY_SQL})
+SELECT CAST(1 AS BIGINT) AS option_no, 'All Countries' AS option
+UNION ALL
+SELECT CAST(1 + row_number() OVER (ORDER BY country) AS BIGINT), country
+FROM (SELECT DISTINCT country FROM g WHERE country IS NOT NULL)
+"""
+
+GENRE_ARTIST_ROLLUP_SQL = f"""
+WITH a AS ({TOP_ARTIST_PER_GENRE_SQL})
+SELECT 'artist' AS level, genre, artist, total_streams FROM a
+UNION ALL
+SELECT 'genre', genre, NULL, CAST(sum(total_streams) AS BIGINT) FROM a GROUP BY genre
+"""
+
+COUNTRY_TOP_SONG_VIEW_SQL = f"""
+SELECT country, track_name, total_streams, format('{{:,d}}', total_streams) AS streams_text
+FROM ({TOP_SONG_PER_COUNTRY_SQL})
+"""
+
+COUNTRY_GENRE_VIEW_SQL = f"""
+SELECT country, genre, total_streams, format('{{:,d}}', total_streams) AS streams_text
+FROM ({TOP_GENRE_PER_COUNTRY_SQL})
+"""
