@@ -234,3 +234,57 @@ COUNTRY_GENRE_VIEW_SQL = f"""
 SELECT country, genre, total_streams, format('{{:,d}}', total_streams) AS streams_text
 FROM ({TOP_GENRE_PER_COUNTRY_SQL})
 """
+
+# Flattened entries of the latest good fetch per (chart_id, chart_date), first view response only.
+_CHART_ENTRIES = """
+good AS (
+  SELECT chart_id, chart_date, fetched_at, payload.chartEntryViewResponses[1].entries AS entries
+  FROM chart_payloads
+  WHERE len(payload.chartEntryViewResponses[1].entries) > 0),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY chart_id, chart_date ORDER BY fetched_at DESC) AS rn
+                 FROM good) WHERE rn = 1),
+entries AS (
+  SELECT chart_id, chart_date, fetched_at, unnest(entries) AS e FROM latest),
+flat AS (
+  SELECT chart_id, chart_date, fetched_at, e.chartEntryData.currentRank AS Rank,
+         coalesce(array_to_string([a.name FOR a IN e.trackMetadata.artists IF a.name IS NOT NULL], ', '), '')
+           AS Artist,
+         e.trackMetadata.trackName AS TrackName, e.chartEntryData.previousRank AS previousRank,
+         e.trackMetadata.artists AS artists
+  FROM entries)
+"""
+
+BACKFILL_DAILY_CHARTS_SQL = f"""
+WITH {_CHART_ENTRIES}
+SELECT chart_id, chart_date, Rank, Artist, TrackName FROM flat
+"""
+
+MERGE_DAILY_CHART_HISTORY_SQL = f"""
+WITH {_CHART_ENTRIES}
+SELECT chart_id, chart_date, Rank, Artist, TrackName, fetched_at FROM flat
+"""
+
+CHART_ENTRY_ARTISTS_SQL = f"""
+WITH {_CHART_ENTRIES},
+a AS (SELECT chart_id, chart_date, Rank, unnest(artists) AS a, generate_subscripts(artists, 1) AS i FROM flat)
+SELECT chart_id, chart_date, Rank, CAST(i AS INTEGER) AS artist_no, a.name AS artist_name,
+       a.spotifyUri AS artist_uri
+FROM a
+"""
+
+CHART_MOVERS_FROM_PAYLOADS_SQL = f"""
+WITH {_CHART_ENTRIES},
+c AS (SELECT *, previousRank - Rank AS climb FROM flat WHERE previousRank IS NOT NULL AND previousRank > Rank),
+r AS (SELECT *, row_number() OVER (PARTITION BY chart_id, chart_date ORDER BY climb DESC, Rank) AS place FROM c)
+SELECT chart_id, chart_date, CAST(place AS INTEGER) AS place, Rank, TrackName, climb FROM r WHERE place <= 5
+"""
+
+CHART_PAYLOAD_QUARANTINE_SQL = """
+SELECT chart_id, chart_date, fetched_at, CASE
+    WHEN payload IS NULL THEN 'null_payload'
+    WHEN coalesce(len(payload.chartEntryViewResponses), 0) = 0 THEN 'no_responses'
+    WHEN coalesce(len(payload.chartEntryViewResponses[1].entries), 0) = 0 THEN 'no_entries' END AS reason
+FROM chart_payloads
+WHERE payload IS NULL OR coalesce(len(payload.chartEntryViewResponses[1].entries), 0) = 0
+"""
