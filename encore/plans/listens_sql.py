@@ -296,3 +296,32 @@ l AS (SELECT track_id, count(*) AS listens, count(DISTINCT user_id) AS listeners
       WHERE track_id IS NOT NULL GROUP BY ALL)
 SELECT track_id, chart_days, chart_countries, best_position, listens, listeners FROM c JOIN l USING (track_id)
 """
+
+# Export lines: fields split on commas outside quotes, by each file's header.
+_EXPORT_CTE = r"""
+hdr AS (SELECT file_name, regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS header
+        FROM listen_lines WHERE line_no = 1),
+dat AS (SELECT file_name, line_no, line,
+               list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+                              lambda f: CASE WHEN regexp_full_match(f, '".*"')
+                                             THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
+        FROM listen_lines WHERE line_no > 1 AND line <> ''),
+p AS (SELECT d.*, list_transform(h.header, lambda f: CASE WHEN regexp_full_match(f, '".*"')
+                                             THEN replace(f[2:-2], '""', '"') ELSE f END) AS header,
+             CASE WHEN len(d.fields) < len(h.header) THEN 'short'
+                  WHEN len(d.fields) > len(h.header) THEN 'too_many' ELSE 'ok' END AS status
+      FROM dat d JOIN hdr h USING (file_name))
+"""
+
+
+def _export_field(name: str) -> str:
+    v = f"CASE WHEN status <> 'too_many' AND list_position(header, '{name}') > 0 THEN fields[list_position(header, '{name}')] END"
+    return f"nullif({v}, '')"
+
+
+PARSE_LISTEN_EXPORT_LINES_SQL = f"""
+WITH {_EXPORT_CTE}
+SELECT file_name, line_no, status, {_export_field('id')} AS id, {_export_field('track_id')} AS track_id,
+       {_export_field('created_at')} AS created_at, {_export_field('energy')} AS energy
+FROM p
+"""
