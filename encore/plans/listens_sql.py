@@ -325,3 +325,10 @@ SELECT file_name, line_no, status, {_export_field('id')} AS id, {_export_field('
        {_export_field('created_at')} AS created_at, {_export_field('energy')} AS energy
 FROM p
 """
+
+LISTEN_EVENT_ARCHIVE_SQL = f"""
+WITH {DECODED_CTE}
+SELECT log_partition, log_offset, event_id, user_id, track_id, {_EVENT_TS} AS event_ts,
+       CAST({_EVENT_TS} AS DATE) AS event_date, ingest_ts
+FROM decoded WHERE event_id IS NOT NULL
+"""
