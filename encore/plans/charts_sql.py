@@ -288,3 +288,13 @@ SELECT chart_id, chart_date, fetched_at, CASE
 FROM chart_payloads
 WHERE payload IS NULL OR coalesce(len(payload.chartEntryViewResponses[1].entries), 0) = 0
 """
+
+ARTIST_COLLABORATION_COMPONENTS_SQL = """
+WITH RECURSIVE m AS (
+  SELECT DISTINCT artist_id, uri FROM chart_history
+  WHERE starts_with(artist_id, 'spotify:artist') AND uri IS NOT NULL),
+e AS (SELECT DISTINCT a.artist_id AS src, b.artist_id AS dst FROM m a JOIN m b USING (uri)),
+r(src, lbl) AS (SELECT src, dst FROM e UNION SELECT r.src, e.dst FROM r JOIN e ON r.lbl = e.src),
+c AS (SELECT src AS artist_id, min(lbl) AS component_id FROM r GROUP BY src)
+SELECT artist_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM c
+"""

@@ -227,3 +227,25 @@ def charts_joined_with_listens(spark: SparkSession, tables_dir: str) -> DataFram
                .agg(F.count(F.lit(1)).alias("listens"), F.count_distinct("user_id").alias("listeners")))
     return charts.join(listens, "track_id").select(
         "track_id", "chart_days", "chart_countries", "best_position", "listens", "listeners")
+
+
+SIMILARITY_FEATURES = ["music_danceability", "music_energy", "music_valence", "music_acousticness",
+                       "music_speechiness", "music_instrumentalness", "music_liveness"]
+
+
+def track_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per track, the seven audio features of its smallest event_id with all seven present."""
+    e = listen_events(spark, tables_dir, ["track_id", *SIMILARITY_FEATURES])
+    complete = e.where(F.col("track_id").isNotNull())
+    for f in SIMILARITY_FEATURES:
+        complete = complete.where(F.col(f).isNotNull() & ~F.isnan(f))
+    chosen = complete.groupBy("track_id").agg(
+        F.min_by(F.struct(*SIMILARITY_FEATURES), "event_id").alias("v"))
+    return chosen.select("track_id", *[F.col(f"v.{f}").alias(f) for f in SIMILARITY_FEATURES])
+
+
+def similar_tracks(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    from encore.operators.neighbours import k_nearest
+
+    ensure_checkpoint_dir(spark)
+    return k_nearest(track_vectors(spark, tables_dir), "track_id", SIMILARITY_FEATURES, k)

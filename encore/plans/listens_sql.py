@@ -332,3 +332,21 @@ SELECT log_partition, log_offset, event_id, user_id, track_id, {_EVENT_TS} AS ev
        CAST({_EVENT_TS} AS DATE) AS event_date, ingest_ts
 FROM decoded WHERE event_id IS NOT NULL
 """
+
+
+_SIM = ["music_danceability", "music_energy", "music_valence", "music_acousticness",
+        "music_speechiness", "music_instrumentalness", "music_liveness"]
+_SIM_OK = " AND ".join(f"{f} IS NOT NULL AND NOT isnan({f})" for f in _SIM)
+_SIM_DIST = " + ".join(f"pow(a.{f} - b.{f}, 2)" for f in _SIM)
+
+SIMILAR_TRACKS_SQL = f"""
+WITH {EVENTS_CTE},
+v AS (SELECT * FROM (SELECT track_id, {", ".join(_SIM)},
+                            row_number() OVER (PARTITION BY track_id ORDER BY event_id) AS vr
+                     FROM events WHERE track_id IS NOT NULL AND {_SIM_OK}) WHERE vr = 1),
+p AS (SELECT a.track_id, b.track_id AS neighbour_id, sqrt({_SIM_DIST}) AS distance
+      FROM v a JOIN v b ON a.track_id <> b.track_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY distance, neighbour_id) AS neighbour_no FROM p)
+SELECT track_id, CAST(neighbour_no AS INTEGER) AS neighbour_no, neighbour_id, distance FROM r
+WHERE neighbour_no <= 10
+"""
