@@ -46,6 +46,7 @@ def write_chart_csv(df: DataFrame, path: str, files: int | None = None) -> None:
     out = df.repartition(files) if files else df
     (out.write.mode("overwrite")
      .option("header", "true").option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("emptyValue", "").csv(path))
 
 

@@ -46,5 +46,6 @@ def write_dated_snapshot(df: DataFrame, path: str, date_column: str = "chart_dat
     (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("header", "true").option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .partitionBy(date_column)
      .csv(path))
