@@ -26,8 +26,9 @@ from encore.schemas import (
     TOP_SONGS_TABLE,
 )
 
-_NULL_TEXT = F.lit(None).cast("string")
-_NULL_DOUBLE = F.lit(None).cast("double")
+
+def _null(dtype: str) -> Column:
+    return F.lit(None).cast(dtype)
 
 
 @dataclass(frozen=True)
@@ -122,11 +123,11 @@ def all_chart_jobs(year: int = 2020) -> list[ChartJob]:
 
 
 def _tagged_row(job: ChartJob) -> Column:
-    keys = [expr() for _, expr in job.keys] + [_NULL_TEXT] * (3 - len(job.keys))
+    keys = [expr() for _, expr in job.keys] + [_null("string") for _ in range(3 - len(job.keys))]
     if job.ranked:
-        values = [job.streams(), _NULL_DOUBLE, _NULL_DOUBLE]
+        values = [job.streams(), _null("double"), _null("double")]
     else:
-        values = [F.lit(None).cast("bigint"), F.col("danceability").cast("double"),
+        values = [_null("bigint"), F.col("danceability").cast("double"),
                   F.col("energy").cast("double")]
     return F.struct(
         F.lit(job.table).alias("job"),
