@@ -48,14 +48,24 @@ def is_json_object(value: str | Column = "value") -> Column:
     return probe.isNotNull() & probe[_CORRUPT].isNull()
 
 
-def decoded_struct(value: str | Column = "value") -> Column:
-    """The 23 typed event fields of a JSON message, as one struct; null unless it is an object.
-
-    A mistyped field makes the parser flag the row while still returning the
-    other fields; a truncated document may return fields read before the
-    cut. Only flagged rows pay for a second check that tells the two apart.
+def _typed_schema(fields: Sequence[str] | None) -> T.StructType:
+    if fields is None:
+        return _TYPED_SCHEMA
+    wanted = set(fields)
+    return T.StructType([f for f in EVENT_SCHEMA.fields if f.name in wanted]
+                        + [T.StructField(_CORRUPT, T.StringType())])
+
+
+def decoded_struct(value: str | Column = "value", fields: Sequence[str] | None = None) -> Column:
+    """The typed event fields of a JSON message, as one struct; null unless it is an object.
+
+    Only the listed fields are converted (all 23 by default); the parser skips
+    the others, such as nested place objects a job never reads. A mistyped
+    field makes the parser flag the row while still returning the other
+    fields; a truncated document may return fields read before the cut. Only
+    flagged rows pay for a second check that tells the two apart.
     """
-    typed = F.from_json(_text(value), _TYPED_SCHEMA, _CORRUPT_OPTIONS)
+    typed = F.from_json(_text(value), _typed_schema(fields), _CORRUPT_OPTIONS)
     return F.when(typed.isNotNull() & (typed[_CORRUPT].isNull() | is_json_object(value)), typed)
 
 
@@ -63,7 +73,7 @@ def decode_events(messages: DataFrame, value: str = "value", keep: Sequence[str]
                   fields: Sequence[str] = tuple(EVENT_FIELD_NAMES)) -> DataFrame:
     """One row per message: the `keep` columns, then the wanted event fields."""
     return (messages
-            .select(*keep, decoded_struct(value).alias("__event"))
+            .select(*keep, decoded_struct(value, fields).alias("__event"))
             .select(*keep, *[F.col("__event")[f].alias(f) for f in fields]))
 
 

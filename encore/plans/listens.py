@@ -15,7 +15,7 @@ from encore.functions.json import place
 from encore.functions.time import event_time
 from encore.operators import events as ev
 from encore.operators.joins import broadcast_if_small
-from encore.sources.tables import listen_messages, track_catalog
+from encore.sources.tables import listen_messages, spread_thin_scan, track_catalog
 
 MESSAGE_POSITION = ["log_partition", "log_offset", "ingest_ts"]
 
@@ -23,7 +23,8 @@ MESSAGE_POSITION = ["log_partition", "log_offset", "ingest_ts"]
 def decoded_messages(spark: SparkSession, tables_dir: str,
                      fields: Sequence[str] = tuple(ev.EVENT_FIELD_NAMES)) -> DataFrame:
     """Every landed message with its topic position and the wanted decoded fields."""
-    return ev.decode_events(listen_messages(spark, tables_dir), keep=MESSAGE_POSITION, fields=fields)
+    messages = spread_thin_scan(listen_messages(spark, tables_dir), ["log_partition", "log_offset"])
+    return ev.decode_events(messages, keep=MESSAGE_POSITION, fields=fields)
 
 
 def listen_events(spark: SparkSession, tables_dir: str, fields: Sequence[str]) -> DataFrame:
@@ -90,7 +91,8 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
 
 
 def malformed_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantine_messages(listen_messages(spark, tables_dir))
+    messages = spread_thin_scan(listen_messages(spark, tables_dir), ["log_partition", "log_offset"])
+    return quarantine_messages(messages)
 
 
 def unknown_tracks(decoded: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -32,3 +32,17 @@ def listen_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def track_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "track_catalog")
+
+
+def spread_thin_scan(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-spread a scan that has fewer splits than the cluster has task slots.
+
+    A landed file written as one large row group is read by one task; CPU-heavy
+    work after it (JSON decoding, line splitting) would then run on one core.
+    A scan with enough splits is returned unchanged, so on large inputs this
+    adds no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys)
