@@ -127,3 +127,9 @@ def catalog_conflicts_of(catalog: DataFrame) -> DataFrame:
 
 def catalog_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_conflicts_of(track_catalog(spark, tables_dir))
+
+
+def write_message_quarantine(spark: SparkSession, messages: DataFrame, store, name: str = "message_quarantine") -> DataFrame:
+    """Store the messages that cannot be decoded in their own table and return that table."""
+    store.write(quarantine_messages(messages), name)
+    return store.read(spark, name)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from encore.functions.time import event_time, utc_date
+from encore.functions.time import event_time, hour_start, utc_date
 from encore.operators import events as ev
 from encore.operators.joins import broadcast_if_small
 from encore.schemas import EVENT_FIELD_NAMES, EVENT_SCHEMA
@@ -169,3 +169,60 @@ def message_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger:
     from encore.sources.messages import read_message_stream
 
     return read_message_stream(spark, landed_topic(tables_dir), max_files_per_trigger)
+
+
+def _upsert_by_key(batch: DataFrame, path: str, key: list[str], buckets: int) -> None:
+    """Replace the rows of `batch`'s keys in a bucketed Parquet table at `path`.
+
+    Rows live in `bucket=<hash of key mod buckets>` folders; only the buckets
+    this batch touches are read and rewritten (dynamic partition overwrite).
+    Replaying a batch writes the same rows again, so the sink is idempotent.
+    """
+    spark = batch.sparkSession
+    incoming = batch.withColumn("bucket", F.pmod(F.hash(*key), F.lit(buckets)))
+    try:
+        stored = spark.read.parquet(path)
+    except Exception:  # first batch: no table yet
+        stored = None
+    if stored is not None:
+        touched = incoming.select("bucket").distinct()
+        kept = (stored.join(touched, "bucket", "left_semi")
+                .join(incoming.select(*key), key, "left_anti"))
+        incoming = incoming.unionByName(kept.select(*incoming.columns))
+    incoming = incoming.checkpoint(eager=True)
+    (incoming.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
+
+
+def dedupe_stream(decoded: DataFrame, fields: list[str]) -> DataFrame:
+    """Streaming form of event deduplication: the earliest-landed copy and the copy count per event.
+
+    The aggregate state lives in the query's checkpoint, so a restart keeps
+    every event seen so far; in update mode each batch emits the events it changed.
+    """
+    carried = [f for f in dict.fromkeys(["log_partition", "log_offset", "ingest_ts", *fields]) if f != "event_id"]
+    chosen = (decoded.where(F.col("event_id").isNotNull()).groupBy("event_id")
+              .agg(F.min_by(F.struct(*carried), F.struct("ingest_ts", "log_partition", "log_offset")).alias("c"),
+                   F.count(F.lit(1)).alias("copies")))
+    return chosen.select("event_id", *[F.col("c")[f].alias(f) for f in carried], "copies")
+
+
+def upsert_stream(rows: DataFrame, path: str, key: list[str], run: StreamRun, buckets: int = 16) -> StreamingQuery:
+    """Keep a table at `path` equal to the latest value of each key of an update-mode stream."""
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        _upsert_by_key(batch, path, key, buckets)
+
+    return _start(rows.writeStream.outputMode("update").foreachBatch(write), run)
+
+
+def hourly_listens_stream(decoded: DataFrame) -> DataFrame:
+    """Listens per (hour, track), each event counted once, updated as windows change.
+
+    Resent copies carry the same text, so keeping the first copy seen is exact.
+    """
+    events = (decoded.where(F.col("event_id").isNotNull())
+              .dropDuplicates(["event_id"])
+              .withColumn("event_ts", event_time("created_at"))
+              .where(F.col("track_id").isNotNull() & F.col("event_ts").isNotNull()))
+    return (events.groupBy(hour_start("event_ts").alias("window_start"), "track_id")
+            .agg(F.count(F.lit(1)).alias("listens")))

@@ -106,3 +106,37 @@ def test_finalised_window_takes_no_later_arrivals(spark, scratch_dir):
     # Emitted once, when event time passed 15:00; the resent event 2 counts once and
     # event 6, arriving after the window was final, is dropped.
     assert len(rows) == 1 and rows[0]["listens"] == 3
+
+
+def test_dedupe_and_hourly_streams_equal_batch_across_restart(spark, scratch_dir):
+    from encore.operators import events as ev
+    from encore.functions.time import hour_start
+
+    base = os.path.join(scratch_dir, "stream5")
+    landed = os.path.join(base, "landed")
+    source = Topic(name="in", fmt="parquet", path=landed)
+    fields = ["event_id", "track_id", "created_at"]
+    dd, hh = os.path.join(base, "dedupe"), os.path.join(base, "hourly")
+
+    def drain():
+        decoded = ls.process_listen_stream(read_message_stream(spark, source))
+        ls.run_to_end(lambda: ls.upsert_stream(ls.dedupe_stream(decoded, fields), dd, ["event_id"],
+                                               ls.StreamRun(os.path.join(base, "c1"), {"availableNow": True})))
+        decoded = ls.process_listen_stream(read_message_stream(spark, source))
+        ls.run_to_end(lambda: ls.upsert_stream(ls.hourly_listens_stream(decoded), hh, ["window_start", "track_id"],
+                                               ls.StreamRun(os.path.join(base, "c2"), {"availableNow": True})))
+
+    land(spark, landed, [msg(1, "t1", 0), msg(2, "t1", 70), msg(3, "t2", 5)])
+    drain()
+    time.sleep(1.1)
+    resent = msg(1, "t1", 0)
+    land(spark, landed, [(0, 10, resent[2] + dt.timedelta(hours=1), resent[3]), msg(4, "t1", 1), msg(5, "t2", 200)])
+    drain()
+    batch = ev.decode_events(spark.read.parquet(landed), keep=["log_partition", "log_offset", "ingest_ts"])
+    expected = ev.dedupe_events(batch, fields).drop("event_ts")
+    got = spark.read.parquet(dd).select(*expected.columns)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    hourly = (expected.withColumn("ts", ev.event_time("created_at")).groupBy(hour_start("ts").alias("w"), "track_id")
+              .count().collect())
+    stored = spark.read.parquet(hh).select("window_start", "track_id", "listens").collect()
+    assert sorted(map(tuple, stored), key=repr) == sorted(map(tuple, hourly), key=repr)
