@@ -149,11 +149,14 @@ def _tag(chart_rows: DataFrame, jobs: Sequence[ChartJob]) -> DataFrame:
 def rank_chart_jobs(chart_rows: DataFrame, jobs: Sequence[ChartJob], n: int = 1,
                     rank_col: str | None = None) -> DataFrame:
     """Winners of several jobs from one scan: columns job, k1, k2, k3, total_streams, averages."""
-    grouped = _tag(chart_rows, jobs).groupBy("job", "k1", "k2", "k3").agg(
-        F.sum("streams").alias("total_streams"),
-        F.avg("danceability").alias("avg_danceability"),
-        F.avg("energy").alias("avg_energy"),
-    )
+    sums = [F.sum("streams").alias("total_streams"), F.avg("danceability").alias("avg_danceability"),
+            F.avg("energy").alias("avg_energy")]
+    if len(jobs) == 1:
+        # One job: its tag is a constant, so it is added after the shuffle, not hashed per row.
+        grouped = (_tag(chart_rows, jobs).drop("job").groupBy("k1", "k2", "k3").agg(*sums)
+                   .withColumn("job", F.lit(jobs[0].table)))
+    else:
+        grouped = _tag(chart_rows, jobs).groupBy("job", "k1", "k2", "k3").agg(*sums)
     if not any(job.ranked for job in jobs):
         return grouped
     order = [F.col("total_streams").desc_nulls_last(), F.col("k2").asc_nulls_last(),

@@ -71,10 +71,20 @@ def decoded_struct(value: str | Column = "value", fields: Sequence[str] | None =
 
 def decode_events(messages: DataFrame, value: str = "value", keep: Sequence[str] = (),
                   fields: Sequence[str] = tuple(EVENT_FIELD_NAMES)) -> DataFrame:
-    """One row per message: the `keep` columns, then the wanted event fields."""
-    return (messages
-            .select(*keep, decoded_struct(value, fields).alias("__event"))
-            .select(*keep, *[F.col("__event")[f].alias(f) for f in fields]))
+    """One row per message: the `keep` columns, then the wanted event fields.
+
+    The JSON is parsed once into a column, and the fields are expanded by a
+    generator. The generator keeps later filters on decoded fields (such as
+    "event_id is not null") above it, so the optimizer never copies the parse
+    into the filter and runs it twice.
+    """
+    parsed = messages.select(*keep, F.col(value).cast("string").alias("__value"),
+                             F.from_json(F.col(value).cast("string"), _typed_schema(fields),
+                                         _CORRUPT_OPTIONS).alias("__typed"))
+    typed = F.col("__typed")
+    valid = typed.isNotNull() & (typed[_CORRUPT].isNull() | is_json_object("__value"))
+    row = F.struct(*[F.when(valid, typed[f]).alias(f) for f in fields])
+    return parsed.select(*keep, F.inline(F.array(row)))
 
 
 def message_problem(value: str | Column = "value") -> Column:
