@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.sources.workspace import ensure_checkpoint_dir
+
 GAP_SECONDS = 30 * 60
 BUCKET_SECONDS = 24 * 3600
 
@@ -30,14 +32,19 @@ def sessionize(events: DataFrame, gap_seconds: int = GAP_SECONDS,
     Input columns: user_id, event_ts, track_id. Output: user_id, session_start,
     session_end, events, tracks (distinct non-null track_id).
     """
+    ensure_checkpoint_dir(events.sparkSession)
     e = events.withColumn("bucket", _bucket(F.col("event_ts"), bucket_seconds))
     in_slice = Window.partitionBy("user_id", "bucket").orderBy("event_ts")
-    # Segments: runs of events inside one slice with no gap above the limit.
+    # Segments: runs of events inside one slice with no gap above the limit. The
+    # narrow result is checkpointed: both the stitching and the final count read
+    # it, and recomputing would decode every event twice.
     e = (e.withColumn("prev_ts", F.lag("event_ts").over(in_slice))
          .withColumn("seg_no", F.sum(F.when(F.col("prev_ts").isNull()
                                             | _gap_exceeds(F.col("event_ts"), F.col("prev_ts"), gap_seconds),
                                             1).otherwise(0)).over(
-             in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+             in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+         .select("user_id", "bucket", "seg_no", "event_ts", "track_id")
+         .checkpoint(eager=True))
     segments = e.groupBy("user_id", "bucket", "seg_no").agg(
         F.min("event_ts").alias("seg_start"), F.max("event_ts").alias("seg_end"))
     # Stitch segments across slices; one row per segment, so a user's rows here are few.
@@ -64,7 +71,9 @@ def transitions(events: DataFrame, gap_seconds: int = GAP_SECONDS,
     Events order by (event_ts, event_id). Input: user_id, event_id, event_ts,
     track_id. Output: from_track, to_track, transitions, users.
     """
-    e = events.withColumn("bucket", _bucket(F.col("event_ts"), bucket_seconds))
+    ensure_checkpoint_dir(events.sparkSession)
+    e = (events.withColumn("bucket", _bucket(F.col("event_ts"), bucket_seconds))
+         .select("user_id", "bucket", "event_id", "event_ts", "track_id").checkpoint(eager=True))
     in_slice = Window.partitionBy("user_id", "bucket").orderBy("event_ts", "event_id")
     inner = (e.withColumn("prev_ts", F.lag("event_ts").over(in_slice))
              .withColumn("prev_track", F.lag("track_id").over(in_slice))

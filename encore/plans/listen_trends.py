@@ -193,8 +193,9 @@ def co_listened_track_pairs(spark: SparkSession, tables_dir: str, min_users: int
     splits a hot user's partition across tasks.
     """
     e = listen_events(spark, tables_dir, ["user_id", "track_id"])
+    ensure_checkpoint_dir(spark)
     listened = (e.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull())
-                .select("user_id", "track_id").distinct())
+                .select("user_id", "track_id").distinct().checkpoint(eager=True))
     reach = listened.groupBy("track_id").agg(F.count(F.lit(1)).alias("users"))
     popular = reach.where(F.col("users") >= min_users)
     kept = listened.join(popular.select("track_id"), "track_id", "left_semi")

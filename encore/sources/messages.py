@@ -51,17 +51,25 @@ def read_messages(spark: SparkSession, topic: Topic) -> DataFrame:
 
 
 def read_message_stream(spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None,
-                        starting_offsets: str = "latest") -> DataFrame:
-    """Subscribe to a topic as a stream; landed files are picked up as they arrive."""
+                        starting_offsets: str = "latest", spread: int | None = None) -> DataFrame:
+    """Subscribe to a topic as a stream; landed files are picked up as they arrive.
+
+    `spread` asks for at least that many tasks per micro-batch: Kafka splits
+    large offset ranges (`minPartitions`); landed files, which a single large
+    file would otherwise feed to one task, are hash-spread by topic position.
+    """
     if topic.fmt == "kafka":
         reader = (spark.readStream.format("kafka").options(**topic.options)
                   .option("subscribe", topic.name).option("startingOffsets", starting_offsets)
                   .option("failOnDataLoss", "false"))
+        if spread:
+            reader = reader.option("minPartitions", str(spread))
         return _from_kafka(reader.load())
     reader = spark.readStream.format(topic.fmt).schema(LANDED_MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(topic.path)
+    stream = reader.load(topic.path)
+    return stream.repartition(spread, "log_partition", "log_offset") if spread else stream
 
 
 def publish_messages(df: DataFrame, topic: Topic) -> None:

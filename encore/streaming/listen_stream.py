@@ -168,7 +168,8 @@ def landed_topic(tables_dir: str, name: str = "listen_messages") -> Topic:
 def message_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     from encore.sources.messages import read_message_stream
 
-    return read_message_stream(spark, landed_topic(tables_dir), max_files_per_trigger)
+    return read_message_stream(spark, landed_topic(tables_dir), max_files_per_trigger,
+                               spread=spark.sparkContext.defaultParallelism)
 
 
 def _upsert_by_key(batch: DataFrame, path: str, key: list[str], buckets: int) -> None:
