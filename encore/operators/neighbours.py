@@ -2,12 +2,16 @@
 
 Rows are placed in a grid over the first three feature dimensions. In round
 r each still-open row is compared only with rows in the cells at most r
-steps away in every grid dimension. Any row outside that block differs by
-more than r cell widths in some dimension, so when the k-th nearest candidate
-found is within r * (smallest cell width) the answer is exact and the row is
-closed. Open rows go to the next round with r doubled; once the block covers
+steps away in every grid dimension. Any row outside that block lies beyond
+one of the block's faces, so it is farther away than the query's distance to
+the nearest face (faces at the edge of the data have nothing beyond them).
+When the k-th nearest candidate found is within that margin the answer is
+exact and the row is closed. Open rows go to the next round with r doubled; once the block covers
 the whole occupied grid every row closes. Cell sizes follow the data so a
 cell holds a few dozen rows, which keeps the compared pairs linear in rows.
+
+Rows are handled by dense numeric ids given in key order, so sorting
+candidates is cheap and ties still break by the key.
 """
 
 from __future__ import annotations
@@ -18,6 +22,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.operators.ids import ordered_ids
+from encore.sources.workspace import materialize
+
 GRID_DIMS = 3
 ROWS_PER_CELL = 32
 
@@ -31,7 +38,8 @@ def k_nearest(vectors: DataFrame, key: str, features: Sequence[str], k: int = 10
     grid = list(features[:GRID_DIMS])
     spark = vectors.sparkSession
     empty = spark.createDataFrame([], f"{key} string, neighbour_no int, neighbour_id string, distance double")
-    vectors = vectors.select(key, *features).checkpoint(eager=True)
+    ids = materialize(ordered_ids(vectors, key, "__id"), "knn_ids")
+    vectors = materialize(vectors.select(key, *features).join(ids, key).select("__id", *features), "knn_vectors")
     stats = vectors.agg(F.count(F.lit(1)).alias("n"),
                         *[F.min(f).alias(f"lo_{f}") for f in grid],
                         *[F.max(f).alias(f"hi_{f}") for f in grid]).first()
@@ -40,7 +48,6 @@ def k_nearest(vectors: DataFrame, key: str, features: Sequence[str], k: int = 10
         return empty
     per_dim = max(1, round((n / ROWS_PER_CELL) ** (1.0 / len(grid))))
     width = {f: max((stats[f"hi_{f}"] - stats[f"lo_{f}"]) / per_dim, 1e-12) for f in grid}
-    min_width = min(width.values())
     wanted = min(k, n - 1)
     cell_cols = [f"c{i}" for i in range(len(grid))]
 
@@ -48,37 +55,73 @@ def k_nearest(vectors: DataFrame, key: str, features: Sequence[str], k: int = 10
         idx = F.floor((F.col(f) - F.lit(stats[f"lo_{f}"])) / F.lit(width[f]))
         return F.least(F.greatest(idx, F.lit(0)), F.lit(per_dim - 1)).cast("int")
 
-    cells = vectors.select(key, *features, *[cell(f).alias(c) for f, c in zip(grid, cell_cols)])
-    cells = cells.checkpoint(eager=True)
-    open_q = cells
-    found = []
-    r = 1
-    while True:
-        covers_all = r >= per_dim - 1
-        q = open_q.select(F.col(key).alias("q_id"), *[F.col(f).alias(f"q_{f}") for f in features],
-                          *[F.col(c).alias(f"q_{c}") for c in cell_cols])
+    min_width = min(width.values())
+
+    def margin(prefix: str, r: str) -> Column:
+        """Distance from the row to the nearest face of its block of radius r (inf if none)."""
+        inf = F.lit(float("inf"))
+        sides = []
+        for f, c in zip(grid, cell_cols):
+            cc, x, rr = F.col(f"{prefix}{c}"), F.col(f"{prefix}{f}"), F.col(r)
+            lo_face = F.lit(stats[f"lo_{f}"]) + (cc - rr) * F.lit(width[f])
+            hi_face = F.lit(stats[f"lo_{f}"]) + (cc + rr + F.lit(1)) * F.lit(width[f])
+            sides.append(F.when(cc - rr > F.lit(0), x - lo_face).otherwise(inf))
+            sides.append(F.when(cc + rr < F.lit(per_dim - 1), hi_face - x).otherwise(inf))
+        return F.least(*sides)
+
+    cells = vectors.select("__id", *features, *[cell(f).alias(c) for f, c in zip(grid, cell_cols)])
+    cells = materialize(cells, "knn_cells")
+
+    def search(queries: DataFrame, radius: Column, label: str) -> DataFrame:
+        """Top-k candidates within each query's block of `radius` cells, and whether it is exact."""
+        q = queries.select(F.col("__id").alias("q_id"), *[F.col(f).alias(f"q_{f}") for f in features],
+                           *[F.col(c).alias(f"q_{c}") for c in cell_cols], radius.alias("r"))
+        q = q.withColumn("margin", margin("q_", "r"))
         for c in cell_cols:
-            q = q.withColumn(c, F.explode(F.sequence(F.greatest(F.col(f"q_{c}") - F.lit(r), F.lit(0)),
-                                                     F.least(F.col(f"q_{c}") + F.lit(r), F.lit(per_dim - 1)))))
-        pairs = (q.join(cells, cell_cols).where(F.col("q_id") != F.col(key))
-                 .select("q_id", F.col(key).alias("neighbour_id"), _distance(features).alias("distance")))
-        order = Window.partitionBy("q_id").orderBy("distance", "neighbour_id")
+            q = q.withColumn(c, F.explode(F.sequence(F.greatest(F.col(f"q_{c}") - F.col("r"), F.lit(0)),
+                                                     F.least(F.col(f"q_{c}") + F.col("r"), F.lit(per_dim - 1)))))
+        pairs = (q.join(cells, cell_cols).where(F.col("q_id") != F.col("__id"))
+                 .select("q_id", "r", "margin", F.col("__id").alias("n_id"), _distance(features).alias("distance")))
+        order = Window.partitionBy("q_id").orderBy("distance", "n_id")
+        # Written as "rank - 1 < k" rather than "rank <= k": with hundreds of
+        # candidates per row, a partial limit before the shuffle costs a full
+        # extra sort and saves little.
         top = (pairs.withColumn("neighbour_no", F.row_number().over(order))
-               .where(F.col("neighbour_no") <= F.lit(wanted)))
+               .where(F.col("neighbour_no") - F.lit(1) < F.lit(wanted)))
         per_q = Window.partitionBy("q_id")
         top = (top.withColumn("found", F.count(F.lit(1)).over(per_q))
                .withColumn("kth", F.max("distance").over(per_q)))
-        closed_if = F.lit(True) if covers_all else (
-            (F.col("found") >= F.lit(wanted)) & (F.col("kth") <= F.lit(r * min_width)))
-        top = top.withColumn("closed", closed_if).checkpoint(eager=True)
-        found.append(top.where("closed").select(
-            F.col("q_id").alias(key), F.col("neighbour_no").cast("int").alias("neighbour_no"),
-            "neighbour_id", "distance"))
-        if covers_all:
-            break
-        done = top.where("closed").select(F.col("q_id").alias(key)).distinct()
-        open_q = open_q.join(done, key, "left_anti").checkpoint(eager=True)
+        covers = F.col("r") >= F.lit(per_dim - 1)
+        closed = covers | ((F.col("found") >= F.lit(wanted)) & (F.col("kth") <= F.col("margin")))
+        return materialize(top.withColumn("closed", closed), label)
+
+    def radius_for(distance: Column) -> Column:
+        """Cells needed so that every face of the block is at least `distance` away."""
+        return F.least(F.greatest(F.ceil(distance / F.lit(min_width)).cast("int"), F.lit(1)), F.lit(per_dim - 1))
+
+    # Estimate the radius most rows need from a fixed 1-in-16 sample searched at radius 1.
+    sample = search(cells.where(F.pmod(F.xxhash64("__id"), F.lit(16)) == 0), F.lit(1), "knn_sample")
+    needed = (sample.where(F.col("neighbour_no") == 1)
+              .select(F.when(F.col("found") >= F.lit(wanted), radius_for(F.col("kth")))
+                      .otherwise(F.lit(per_dim - 1)).alias("need"))
+              .agg(F.percentile_approx("need", 0.9)).first()[0])
+    start = int(needed or 1)
+    found = []
+    top = search(cells, F.lit(start), "knn_round")
+    while True:
+        found.append(top.where("closed").select("q_id", "neighbour_no", "n_id", "distance"))
+        # Each open row searches again with a block wide enough for the k-th distance it
+        # already has (or everything when it found fewer than k), so it closes next time.
+        reopen = (top.where(~F.col("closed") & (F.col("neighbour_no") == 1))
+                  .select(F.col("q_id").alias("__id"),
+                          F.when(F.col("found") >= F.lit(wanted), radius_for(F.col("kth")))
+                          .otherwise(F.lit(per_dim - 1)).alias("next_r")))
+        open_q = materialize(cells.join(reopen, "__id"), "knn_open")
         if open_q.isEmpty():
             break
-        r *= 2
-    return reduce(lambda a, b: a.unionByName(b), found)
+        top = search(open_q, F.greatest(F.col("next_r"), F.lit(start + 1)), "knn_round")
+    result = reduce(lambda a, b: a.unionByName(b), found)
+    q_keys = ids.select(F.col(key).alias(key), F.col("__id").alias("q_id"))
+    n_keys = ids.select(F.col(key).alias("neighbour_id"), F.col("__id").alias("n_id"))
+    return (result.join(q_keys, "q_id").join(n_keys, "n_id")
+            .select(key, F.col("neighbour_no").cast("int").alias("neighbour_no"), "neighbour_id", "distance"))

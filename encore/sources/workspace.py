@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "spark.encore.store"
 
@@ -41,3 +41,16 @@ def default_store_root(spark: SparkSession) -> str:
     """Root of the result store: `spark.encore.store` if set, else a folder in the shared folder."""
     root = spark.conf.get(STORE_CONF, None)
     return root.rstrip("/") if root else f"{shared_dir(spark)}/encore/store"
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute a frame once, store it as Parquet in a new shared folder, and read it back.
+
+    Like `checkpoint()` this cuts the lineage, so later steps and lost
+    executors never recompute the plan; unlike an eager reliable checkpoint
+    it computes the plan only once, and later reads prune columns.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
