@@ -3,7 +3,7 @@
 Components run on the bipartite membership (artist, track) rather than on
 artist pairs: a track takes the smallest label of its artists, an artist the
 smallest label of its tracks, until nothing changes. No track ever emits the
-pairs of its artists. Each round's labels are checkpointed to the shared
+pairs of its artists. Each round's labels are written to the shared
 folder, so the lineage stays one round long and a lost executor only
 recomputes one round.
 """
@@ -13,22 +13,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.sources.workspace import materialize
+
 
 def connected_components(membership: DataFrame, node: str, group: str, max_rounds: int = 100) -> DataFrame:
     """(node, component_id, component_size): component_id is the smallest node reachable.
 
-    `membership` holds (node, group) rows; two nodes are linked when they share a group.
+    `membership` holds (node, group) rows; two nodes are linked when they share
+    a group. Each round is one job: a group takes the smallest label of its
+    nodes, a node the smallest label of its groups, and the node's previous
+    label rides along so the round also tells whether anything changed.
     """
-    m = membership.select(node, group).distinct().checkpoint(eager=True)
-    labels = m.select(node).distinct().withColumn("label", F.col(node)).checkpoint(eager=True)
+    m = materialize(membership.select(node, group).distinct(), "components_membership")
+    labels = materialize(m.select(node).distinct().withColumn("label", F.col(node)), "components_labels")
     for _ in range(max_rounds):
-        group_label = m.join(labels, node).groupBy(group).agg(F.min("label").alias("g"))
-        new = (m.join(group_label, group).groupBy(node).agg(F.min("g").alias("label"))
-               .checkpoint(eager=True))
-        changed = (new.join(labels.withColumnRenamed("label", "old"), node)
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
+        ml = m.join(labels, node)
+        group_label = ml.groupBy(group).agg(F.min("label").alias("g"))
+        new = materialize(
+            ml.join(group_label, group).groupBy(node)
+            .agg(F.min("g").alias("label"), F.min("label").alias("old")), "components_labels")
+        labels = new.select(node, "label")
+        if new.where(F.col("label") != F.col("old")).isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(node, F.col("label").alias("component_id"), "component_size")
@@ -50,14 +55,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_ro
     no rank leaks; scores sum to 1. Iterates until the L1 change between two
     checked rounds falls below `tol`.
     """
-    deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("degree")).checkpoint(eager=True)
+    deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("degree")).transform(materialize)
     n = deg.count()
     if n == 0:
         return deg.select(F.col("src").alias("node"), "degree", F.lit(0.0).alias("score"))
     out_edges = edges.join(deg, "src").select("src", "dst", (F.lit(1.0) / F.col("degree")).alias("w"))
-    out_edges = out_edges.checkpoint(eager=True)
+    out_edges = out_edges.transform(materialize)
     base = (1.0 - damping) / n
-    scores = deg.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
+    scores = deg.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("score")).transform(materialize)
     last_checked = scores
     for i in range(1, max_rounds + 1):
         contrib = (out_edges.join(scores, out_edges["src"] == scores["node"])
@@ -65,7 +70,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_ro
         scores = contrib.select(F.col("dst").alias("node"),
                                 (F.lit(base) + F.lit(damping) * F.col("s")).alias("score"))
         if i % check_every == 0:
-            scores = scores.checkpoint(eager=True)
+            scores = scores.transform(materialize)
             delta = (scores.join(last_checked.withColumnRenamed("score", "old"), "node")
                      .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0])
             last_checked = scores

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.sources.workspace import ensure_checkpoint_dir
+from encore.sources.workspace import ensure_checkpoint_dir, materialize
 
 GAP_SECONDS = 30 * 60
 BUCKET_SECONDS = 24 * 3600
@@ -36,7 +36,7 @@ def sessionize(events: DataFrame, gap_seconds: int = GAP_SECONDS,
     e = events.withColumn("bucket", _bucket(F.col("event_ts"), bucket_seconds))
     in_slice = Window.partitionBy("user_id", "bucket").orderBy("event_ts")
     # Segments: runs of events inside one slice with no gap above the limit. The
-    # narrow result is checkpointed: both the stitching and the final count read
+    # narrow result is written to the shared folder: both the stitching and the final count read
     # it, and recomputing would decode every event twice.
     e = (e.withColumn("prev_ts", F.lag("event_ts").over(in_slice))
          .withColumn("seg_no", F.sum(F.when(F.col("prev_ts").isNull()
@@ -44,7 +44,7 @@ def sessionize(events: DataFrame, gap_seconds: int = GAP_SECONDS,
                                             1).otherwise(0)).over(
              in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
          .select("user_id", "bucket", "seg_no", "event_ts", "track_id")
-         .checkpoint(eager=True))
+         .transform(materialize))
     segments = e.groupBy("user_id", "bucket", "seg_no").agg(
         F.min("event_ts").alias("seg_start"), F.max("event_ts").alias("seg_end"))
     # Stitch segments across slices; one row per segment, so a user's rows here are few.
@@ -73,7 +73,7 @@ def transitions(events: DataFrame, gap_seconds: int = GAP_SECONDS,
     """
     ensure_checkpoint_dir(events.sparkSession)
     e = (events.withColumn("bucket", _bucket(F.col("event_ts"), bucket_seconds))
-         .select("user_id", "bucket", "event_id", "event_ts", "track_id").checkpoint(eager=True))
+         .select("user_id", "bucket", "event_id", "event_ts", "track_id").transform(materialize))
     in_slice = Window.partitionBy("user_id", "bucket").orderBy("event_ts", "event_id")
     inner = (e.withColumn("prev_ts", F.lag("event_ts").over(in_slice))
              .withColumn("prev_track", F.lag("track_id").over(in_slice))

@@ -11,7 +11,7 @@ from encore.functions.text import is_numeric_text, is_whole_number, streams_as_l
 from encore.operators.chart_rankings import audio_profile_job, top_genre_job
 from encore.operators.joins import broadcast_if_small
 from encore.plans.charts import chart_rows
-from encore.sources.workspace import ensure_checkpoint_dir
+from encore.sources.workspace import ensure_checkpoint_dir, materialize
 
 DEFAULT_GENRES = ("pop", "rap", "latin", "rock", "edm")
 
@@ -55,7 +55,7 @@ def _country_days(daily: DataFrame) -> DataFrame:
 
 def chart_position_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    daily = _daily_positions(chart_rows(spark, tables_dir)).checkpoint(eager=True)
+    daily = _daily_positions(chart_rows(spark, tables_dir)).transform(materialize)
     w = Window.partitionBy("country", "uri").orderBy("d")
     moves = (daily.withColumn("d", _day("chart_date"))
              .withColumn("prev_d", F.lag("d").over(w))
@@ -72,7 +72,7 @@ def new_chart_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _positioned(chart_rows(spark, tables_dir))
     ensure_checkpoint_dir(spark)
     daily = rows.groupBy("country", "chart_date", "uri").agg(
-        F.min("pos").alias("position"), F.min("track_name").alias("track_name")).checkpoint(eager=True)
+        F.min("pos").alias("position"), F.min("track_name").alias("track_name")).transform(materialize)
     w = Window.partitionBy("country", "uri").orderBy("d")
     flagged = (daily.withColumn("d", _day("chart_date"))
                .withColumn("on_chart_before", F.date_diff("d", F.lag("d").over(w)) == 1))
@@ -135,7 +135,7 @@ def country_chart_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("country").isNotNull() & ~is_numeric_text("country") & F.col("uri").isNotNull())
             .select("country", "uri").distinct())
     ensure_checkpoint_dir(spark)
-    sets = sets.checkpoint(eager=True)
+    sets = sets.transform(materialize)
     sizes = sets.groupBy("country").agg(F.count(F.lit(1)).alias("n"))
     a = sets.select(F.col("country").alias("country_a"), "uri")
     b = sets.select(F.col("country").alias("country_b"), "uri")

@@ -13,7 +13,7 @@ from encore.operators import chart_rankings as cr
 from encore.schemas import CHART_COLUMNS
 from encore.sources.store import ResultStore
 from encore.sources.tables import chart_history
-from encore.sources.workspace import default_store_root
+from encore.sources.workspace import default_store_root, materialize
 
 
 def chart_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,11 +61,11 @@ def refresh_chart_results(spark: SparkSession, rows: DataFrame, store: ResultSto
     """Rebuild all five chart result tables from one scan of the chart rows.
 
     The rows are tagged per job, aggregated and ranked once; the small ranked
-    result is checkpointed to the shared folder so the five writes do not
+    result is written once to the shared folder so the five writes do not
     rescan the history. Returns (table_name, row_count) read back from the store.
     """
     jobs = cr.all_chart_jobs(year)
-    winners = cr.rank_chart_jobs(rows, jobs).checkpoint(eager=True)
+    winners = cr.rank_chart_jobs(rows, jobs).transform(materialize)
     for job in jobs:
         store.write(cr.job_result(winners, job), job.table)
     counts = [store.read(spark, job.table).groupBy().count()

@@ -11,7 +11,7 @@ from encore.operators import chart_documents as cd
 from encore.schemas import DAILY_CHART_TABLE
 from encore.sources.store import ResultStore, write_dated_snapshot
 from encore.sources.tables import chart_payloads
-from encore.sources.workspace import default_store_root, ensure_checkpoint_dir
+from encore.sources.workspace import default_store_root, ensure_checkpoint_dir, materialize
 
 GLOBAL_CHART = "regional-global-daily"
 CHART_COLUMNS = ["chart_id", "chart_date", "Rank", "Artist", "TrackName"]
@@ -43,11 +43,11 @@ def ingest_day(spark: SparkSession, docs: DataFrame, chart_date: str | dt.date,
                snapshot_path: str) -> DataFrame:
     """Replace the current daily chart table with one day's entries and write that day's snapshot.
 
-    The day's entries are checkpointed first; when there are none the job
+    The day's entries are written to the shared folder first; when there are none the job
     fails before writing anything, so the previous chart stays in place.
     """
     ensure_checkpoint_dir(spark)
-    rows = day_entries(docs, chart_date).checkpoint(eager=True)
+    rows = day_entries(docs, chart_date).transform(materialize)
     if rows.isEmpty():
         raise EmptyChartError(f"no chart entries for {chart_date}")
     store.write(rows, DAILY_CHART_TABLE)
@@ -58,7 +58,7 @@ def ingest_day(spark: SparkSession, docs: DataFrame, chart_date: str | dt.date,
 def backfill(spark: SparkSession, docs: DataFrame, snapshot_path: str) -> DataFrame:
     """Write a dated snapshot for every chart day from its latest good fetch; returns the entries."""
     ensure_checkpoint_dir(spark)
-    rows = cd.chart_entries(docs).select(*CHART_COLUMNS).checkpoint(eager=True)
+    rows = cd.chart_entries(docs).select(*CHART_COLUMNS).transform(materialize)
     write_dated_snapshot(rows, snapshot_path)
     return rows
 
@@ -84,7 +84,7 @@ def merge_documents(spark: SparkSession, docs: DataFrame, table_path: str) -> Da
         newest = both.groupBy(*cd.KEY).agg(F.max("fetched_at").alias("fetched_at"))
         incoming = both.join(newest, [*cd.KEY, "fetched_at"], "left_semi").dropDuplicates(
             [*cd.KEY, "Rank", "fetched_at"])
-    merged = incoming.checkpoint(eager=True)
+    merged = incoming.transform(materialize)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("chart_date", "chart_id").parquet(table_path))
     return spark.read.parquet(table_path).select(*CHART_COLUMNS, "fetched_at")

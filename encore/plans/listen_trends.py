@@ -13,7 +13,7 @@ from encore.operators.ranking import top_n_per_group
 from encore.operators.sessions import sessionize, transitions
 from encore.plans.listens import decoded_messages, listen_events
 from encore.sources.tables import track_catalog
-from encore.sources.workspace import ensure_checkpoint_dir
+from encore.sources.workspace import ensure_checkpoint_dir, materialize
 
 
 def _not_nan_avg(c: str) -> F.Column:
@@ -173,14 +173,14 @@ def heavy_hitter_tracks(spark: SparkSession, tables_dir: str, support: float = 0
     """Tracks holding at least `support` of all messages that name a track.
 
     One pass over the messages: per-track counts are aggregated map-side and
-    checkpointed to the shared folder; the total is the sum of those counts.
+    written to the shared folder; the total is the sum of those counts.
     Counts are exact, so they satisfy any over-estimate bound.
     """
     ensure_checkpoint_dir(spark)
     counts = (decoded_messages(spark, tables_dir, ["track_id"])
               .where(F.col("track_id").isNotNull())
               .groupBy("track_id").agg(F.count(F.lit(1)).alias("listens_est"))
-              .checkpoint(eager=True))
+              .transform(materialize))
     total = counts.agg(F.sum("listens_est")).first()[0] or 0
     return counts.where(F.col("listens_est") >= F.lit(support * total))
 
@@ -195,7 +195,7 @@ def co_listened_track_pairs(spark: SparkSession, tables_dir: str, min_users: int
     e = listen_events(spark, tables_dir, ["user_id", "track_id"])
     ensure_checkpoint_dir(spark)
     listened = (e.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull())
-                .select("user_id", "track_id").distinct().checkpoint(eager=True))
+                .select("user_id", "track_id").distinct().transform(materialize))
     reach = listened.groupBy("track_id").agg(F.count(F.lit(1)).alias("users"))
     popular = reach.where(F.col("users") >= min_users)
     kept = listened.join(popular.select("track_id"), "track_id", "left_semi")

@@ -23,6 +23,7 @@ from encore.operators import events as ev
 from encore.operators.joins import broadcast_if_small
 from encore.schemas import EVENT_FIELD_NAMES, EVENT_SCHEMA
 from encore.sources.messages import Topic
+from encore.sources.workspace import materialize
 
 PROCESSED_SCHEMA = T.StructType([*EVENT_SCHEMA.fields,
                                  T.StructField("processing_timestamp_utc", T.TimestampType())])
@@ -190,7 +191,7 @@ def _upsert_by_key(batch: DataFrame, path: str, key: list[str], buckets: int) ->
         kept = (stored.join(touched, "bucket", "left_semi")
                 .join(incoming.select(*key), key, "left_anti"))
         incoming = incoming.unionByName(kept.select(*incoming.columns))
-    incoming = incoming.checkpoint(eager=True)
+    incoming = incoming.transform(materialize)
     (incoming.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
 
