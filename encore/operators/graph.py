@@ -21,17 +21,23 @@ def connected_components(membership: DataFrame, node: str, group: str, max_round
 
     `membership` holds (node, group) rows; two nodes are linked when they share
     a group. Each round is one job: a group takes the smallest label of its
-    nodes, a node the smallest label of its groups, and the node's previous
-    label rides along so the round also tells whether anything changed.
+    nodes, a node the smallest label of its groups, then jumps to the label of
+    that label (labels are node names, so this halves long chains and the
+    rounds grow with the logarithm of the component's diameter). The node's
+    previous label rides along so the round also tells whether anything changed.
     """
     m = materialize(membership.select(node, group).distinct(), "components_membership")
     labels = materialize(m.select(node).distinct().withColumn("label", F.col(node)), "components_labels")
     for _ in range(max_rounds):
         ml = m.join(labels, node)
         group_label = ml.groupBy(group).agg(F.min("label").alias("g"))
+        step = (ml.join(group_label, group).groupBy(node)
+                .agg(F.min("g").alias("label"), F.min("label").alias("old")))
+        hop = step.select(F.col(node).alias("label"), F.col("label").alias("hop"))
         new = materialize(
-            ml.join(group_label, group).groupBy(node)
-            .agg(F.min("g").alias("label"), F.min("label").alias("old")), "components_labels")
+            step.join(hop, "label", "left")
+            .select(node, F.least("label", F.coalesce("hop", "label")).alias("label"), "old"),
+            "components_labels")
         labels = new.select(node, "label")
         if new.where(F.col("label") != F.col("old")).isEmpty():
             break
