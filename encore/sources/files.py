@@ -50,6 +50,21 @@ def write_chart_csv(df: DataFrame, path: str, files: int | None = None) -> None:
      .option("emptyValue", "").csv(path))
 
 
+def read_listen_csv(spark: SparkSession, path: str | list[str], header: list[str]) -> DataFrame:
+    """Listen-export CSV files: lines with more fields than `header` are skipped, short ones padded.
+
+    Files are read as text lines and split with the quote-aware field splitter,
+    so a line whose extra field is empty still counts as too long (a CSV
+    reader cannot tell that field from a missing one). Header lines and empty
+    lines are skipped; empty fields become null; all values stay text, and
+    `normalize_listens` types them.
+    """
+    from encore.operators.export_lines import fields_by_header
+
+    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    return fields_by_header(lines, header)
+
+
 def read_track_catalog_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The track catalog from a CSV dump, rows with a null name dropped, duplicates kept."""
     return (spark.read.options(**CSV_READ_OPTIONS).csv(path)

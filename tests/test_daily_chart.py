@@ -110,3 +110,24 @@ def test_movers_and_artists(docs):
     assert artists[:3] == [("c1", D1, 1, 1, "Ann", "spotify:artist:Ann"),
                            ("c1", D1, 1, 2, None, "spotify:artist:None"),
                            ("c1", D1, 1, 3, "Bo", "spotify:artist:Bo")]
+
+
+def test_landed_documents_read_with_fixed_schema(spark, docs, scratch_dir):
+    import json
+
+    from encore.sources.files import read_chart_payload_files
+
+    root = os.path.join(scratch_dir, "landed_docs")
+    good = [r for r in docs.collect() if r["payload"] is not None]
+    for i, r in enumerate(good):
+        folder = os.path.join(root, f"chart_id={r['chart_id']}", f"chart_date={r['chart_date']}")
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, f"fetch-{i}.json"), "w", encoding="utf-8") as fh:
+            json.dump(r["payload"].asDict(recursive=True), fh, indent=2)
+    landed = read_chart_payload_files(spark, root)
+    assert landed.count() == len(good)
+    got = sorted(tuple(x) for x in cd.flatten_entries(
+        cd.latest_good_fetch(landed.where(F.col("chart_id") == "c2"))).select(*dc.CHART_COLUMNS).collect())
+    assert got == []
+    c1 = landed.where((F.col("chart_id") == "c1") & (F.col("chart_date") == D1))
+    assert sorted(r["Artist"] for r in cd.chart_entries(c1).collect()) == ["", "Ann, Bo"]

@@ -65,3 +65,28 @@ def _rows(pdf):
 def test_replay_matches_pandas_reader(spark, sf001):
     ours = el.export_events(listen_lines(spark, sf001)).toPandas()
     assert _rows(ours) == _rows(_pandas_replay(spark, sf001))
+
+
+def test_csv_reader_and_normaliser_match_the_line_parser(spark, sf001, scratch_dir):
+    from encore.sources.files import read_listen_csv
+
+    pdf = listen_lines(spark, sf001).toPandas().sort_values(["file_name", "line_no"])
+    folder = os.path.join(scratch_dir, "listen_csv")
+    os.makedirs(folder, exist_ok=True)
+    header = None
+    for i, (_, g) in enumerate(pdf.groupby("file_name")):
+        with open(os.path.join(folder, f"{i}.csv"), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(g["line"]) + "\n")
+        header = g["line"].iloc[0].split(",")
+    got = el.normalize_listens(read_listen_csv(spark, folder, header)).toPandas()
+    assert _rows(got) == _rows(el.export_events(listen_lines(spark, sf001)).toPandas())
+
+
+def test_csv_reader_edge_cases(spark, scratch_dir):
+    from encore.sources.files import read_listen_csv
+
+    path = os.path.join(scratch_dir, "ragged.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('a,b,c\n1,2,3\n4,5\n6,7,8,9\n10,"x ""y"", z",11\n12,13,14,\n')
+    got = sorted(tuple(r) for r in read_listen_csv(spark, path, ["a", "b", "c"]).collect())
+    assert got == [("1", "2", "3"), ("10", 'x "y", z', "11"), ("4", "5", None)]
