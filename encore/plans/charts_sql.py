@@ -298,3 +298,16 @@ r(src, lbl) AS (SELECT src, dst FROM e UNION SELECT r.src, e.dst FROM r JOIN e O
 c AS (SELECT src AS artist_id, min(lbl) AS component_id FROM r GROUP BY src)
 SELECT artist_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM c
 """
+
+CHART_FETCH_FRESHNESS_SQL = """
+WITH d AS (
+  SELECT chart_id, chart_date, count(*) AS fetches,
+         count(*) FILTER (WHERE len(payload.chartEntryViewResponses[1].entries) > 0) AS good_fetches,
+         min(fetched_at) FILTER (WHERE len(payload.chartEntryViewResponses[1].entries) > 0) AS first_good_fetch
+  FROM chart_payloads GROUP BY chart_id, chart_date)
+SELECT *, (epoch(first_good_fetch) - epoch(CAST(chart_date + 1 AS TIMESTAMPTZ))) / 3600.0 AS hours_after_day_end,
+       CASE WHEN first_good_fetch IS NULL THEN 'missing'
+            WHEN (epoch(first_good_fetch) - epoch(CAST(chart_date + 1 AS TIMESTAMPTZ))) / 3600.0 > 24 THEN 'late'
+            ELSE 'on_time' END AS status
+FROM d
+"""

@@ -137,3 +137,25 @@ def merge_daily_chart_history(spark: SparkSession, tables_dir: str) -> DataFrame
     from encore.sources.workspace import fresh_dir
 
     return merge_documents(spark, chart_payloads(spark, tables_dir), fresh_dir(spark, "chart_history_table"))
+
+
+def fetch_freshness(docs: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """Per chart and day: fetch counts, the first good fetch, and on_time / late / missing.
+
+    Lateness counts from the end of the chart day (midnight UTC after it).
+    """
+    day_end = F.timestamp_seconds((F.unix_date("chart_date") + F.lit(1)) * F.lit(86400))
+    good = cd.is_good("payload")
+    per_day = (docs.groupBy("chart_id", "chart_date")
+               .agg(F.count(F.lit(1)).alias("fetches"),
+                    F.count(F.when(good, 1)).alias("good_fetches"),
+                    F.min(F.when(good, F.col("fetched_at"))).alias("first_good_fetch")))
+    hours = (F.unix_micros("first_good_fetch") - F.unix_micros(day_end)) / F.lit(3_600_000_000.0)
+    return (per_day.withColumn("hours_after_day_end", hours)
+            .withColumn("status", F.when(F.col("first_good_fetch").isNull(), F.lit("missing"))
+                        .when(F.col("hours_after_day_end") > F.lit(late_after_hours), F.lit("late"))
+                        .otherwise(F.lit("on_time"))))
+
+
+def chart_fetch_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fetch_freshness(chart_payloads(spark, tables_dir))
