@@ -7,6 +7,7 @@ executor or a restarted driver finds its state again.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,17 @@ STORE_CONF = "spark.encore.store"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`; fails when it is unset."""
+    """The shared folder named by `spark.checkpoint.dir`.
+
+    On a cluster it must be set. In local mode, where one machine runs
+    everything, a fresh temporary folder is used when it is unset.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="encore-local-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     return path.rstrip("/")
