@@ -140,3 +140,40 @@ def test_dedupe_and_hourly_streams_equal_batch_across_restart(spark, scratch_dir
               .count().collect())
     stored = spark.read.parquet(hh).select("window_start", "track_id", "listens").collect()
     assert sorted(map(tuple, stored), key=repr) == sorted(map(tuple, hourly), key=repr)
+
+
+def test_feed_restart_neither_loses_nor_repeats(spark, scratch_dir):
+    base = os.path.join(scratch_dir, "stream6")
+    landed = os.path.join(base, "landed")
+    catalog = spark.createDataFrame([("t1", "One")], "track_id string, track_name string")
+    source = Topic(name="in", fmt="parquet", path=landed)
+    feed, ckpt = os.path.join(base, "feed"), os.path.join(base, "ckpt")
+
+    def drain():
+        processed = ls.process_listen_stream(read_message_stream(spark, source))
+        ls.run_to_end(lambda: ls.append_feed(processed, catalog, feed, ls.StreamRun(ckpt, {"availableNow": True})))
+
+    land(spark, landed, [msg(1, "t1", 1), msg(2, "t2", 2)])
+    drain()
+    time.sleep(1.1)
+    land(spark, landed, [msg(3, "t1", 3)])
+    drain()
+    drain()
+    rows = sorted((r["track_id"], r["track_name"]) for r in spark.read.parquet(feed).collect())
+    assert rows == [("t1", "One"), ("t1", "One"), ("t2", None)]
+
+
+def test_sink_error_fails_the_query(spark, scratch_dir):
+    import pytest
+
+    base = os.path.join(scratch_dir, "stream7")
+    landed = os.path.join(base, "landed")
+    land(spark, landed, [msg(1, "t1", 1)])
+    blocker = os.path.join(base, "not_a_folder")
+    with open(blocker, "w") as fh:
+        fh.write("a file where the sink folder should be")
+    processed = ls.process_listen_stream(read_message_stream(spark, Topic(name="in", fmt="parquet", path=landed)))
+    topic = Topic(name="out", fmt="text", path=os.path.join(blocker, "out"))
+    with pytest.raises(Exception):
+        ls.run_to_end(lambda: ls.publish_processed(processed, topic,
+                                                   ls.StreamRun(os.path.join(base, "ck"), {"availableNow": True})))
