@@ -54,7 +54,7 @@ def co_membership_edges(membership: DataFrame, node: str, group: str) -> DataFra
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 300,
-             check_every: int = 5) -> DataFrame:
+             check_every: int = 10) -> DataFrame:
     """(node, degree, score): the PageRank fixed point over an undirected edge list.
 
     `edges` holds both directions of each link. Every node has a neighbour, so
