@@ -1,4 +1,4 @@
-"""Reference SQL for the chart-history jobs, written for DuckDB over the landed tables.
+"""Expected results of the chart-history jobs, stated in SQL for DuckDB over the landed tables.
 
 Tests run each statement and compare it with the Spark job row for row.
 """

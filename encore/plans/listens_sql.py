@@ -1,4 +1,4 @@
-"""Reference SQL for the listen-message jobs, written for DuckDB over the landed tables.
+"""Expected results of the listen-message jobs, stated in SQL for DuckDB over the landed tables.
 
 DuckDB decodes the messages with its own JSON functions. Its reader rejects
 bare NaN, so NaN number tokens are first rewritten into a marker string and
