@@ -8,21 +8,21 @@ same view works over a freshly computed result or a stored table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.text import thousands, two_decimals
 from encore.operators import chart_rankings as cr
+from encore.operators.ids import ordered_ids
 from encore.plans.charts import chart_rows
 from encore.schemas import ALL_COUNTRIES
 
 
 def country_options_of(top_genres: DataFrame) -> DataFrame:
     """`All Countries` as option 1, then each distinct country in binary order."""
-    countries = top_genres.where(F.col("country").isNotNull()).select("country").distinct()
-    numbered = countries.select(
-        (F.row_number().over(Window.orderBy("country")) + F.lit(1)).cast("bigint").alias("option_no"),
-        F.col("country").alias("option"))
+    countries = top_genres.where(F.col("country").isNotNull()).select("country")
+    numbered = ordered_ids(countries, "country", "i").select(
+        (F.col("i") + F.lit(2)).cast("bigint").alias("option_no"), F.col("country").alias("option"))
     first = top_genres.sparkSession.createDataFrame([(1, ALL_COUNTRIES)], "option_no bigint, option string")
     return first.unionByName(numbered)
 

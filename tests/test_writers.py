@@ -36,3 +36,24 @@ def test_replay_publishes_one_message_per_kept_line(spark, sf001, scratch_dir):
     assert published.count() == events.count()
     back = decode_events(published)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, events.collect()), key=repr)
+
+
+def test_refresh_replaces_all_five_tables(spark, sf001, scratch_dir):
+    from encore.operators import chart_rankings as cr
+    from encore.schemas import CHART_COLUMNS
+
+    store = ResultStore(os.path.join(scratch_dir, "refresh"))
+    rows = charts.chart_rows(spark, sf001)
+    counts = {r["table_name"]: r["row_count"] for r in charts.refresh_chart_results(spark, rows, store).collect()}
+    assert set(counts) == {"top_songs_all_time", "top_song_2020", "top_genre_all_time",
+                           "top_artist_per_genre", "energy_per_country"}
+    for job in cr.all_chart_jobs():
+        stored = store.read(spark, job.table)
+        expected = cr.run_chart_job(rows, job)
+        assert stored.columns == expected.columns
+        assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+        assert counts[job.table] == expected.count()
+    empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in CHART_COLUMNS))
+    counts = {r["table_name"]: r["row_count"] for r in charts.refresh_chart_results(spark, empty, store).collect()}
+    assert set(counts.values()) == {0}
+    assert store.read(spark, "top_songs_all_time").columns == ["country", "track_name", "uri", "total_streams"]
