@@ -94,3 +94,12 @@ def test_empty_input_gives_empty_result(spark):
     empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in CHART_COLUMNS))
     for job in cr.all_chart_jobs():
         assert cr.run_chart_job(empty, job).count() == 0
+
+
+def test_results_ignore_row_order_and_partitioning(spark, sf001):
+    from encore.plans.charts import chart_rows
+
+    rows = chart_rows(spark, sf001)
+    shuffled = rows.repartition(7).orderBy(F.rand(seed=3)).repartition(3)
+    for job in cr.all_chart_jobs():
+        assert collect(cr.run_chart_job(rows, job)) == collect(cr.run_chart_job(shuffled, job))
