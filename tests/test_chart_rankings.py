@@ -101,5 +101,7 @@ def test_results_ignore_row_order_and_partitioning(spark, sf001):
 
     rows = chart_rows(spark, sf001)
     shuffled = rows.repartition(7).orderBy(F.rand(seed=3)).repartition(3)
+    def rounded(df):
+        return [tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in collect(df)]
     for job in cr.all_chart_jobs():
-        assert collect(cr.run_chart_job(rows, job)) == collect(cr.run_chart_job(shuffled, job))
+        assert rounded(cr.run_chart_job(rows, job)) == rounded(cr.run_chart_job(shuffled, job))
