@@ -22,11 +22,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.operators.ids import ordered_ids
+from encore.operators.ids import order_preserving_ids
 from encore.sources.workspace import materialize
 
 GRID_DIMS = 3
 ROWS_PER_CELL = 32
+# Grids with at most this many cells per side are searched whole in one round.
+COARSE_GRID = 5
 
 
 def _distance(features: Sequence[str]) -> Column:
@@ -38,7 +40,7 @@ def k_nearest(vectors: DataFrame, key: str, features: Sequence[str], k: int = 10
     grid = list(features[:GRID_DIMS])
     spark = vectors.sparkSession
     empty = spark.createDataFrame([], f"{key} string, neighbour_no int, neighbour_id string, distance double")
-    ids = materialize(ordered_ids(vectors, key, "__id"), "knn_ids")
+    ids = materialize(order_preserving_ids(vectors, key, "__id"), "knn_ids")
     vectors = materialize(vectors.select(key, *features).join(ids, key).select("__id", *features), "knn_vectors")
     stats = vectors.agg(F.count(F.lit(1)).alias("n"),
                         *[F.min(f).alias(f"lo_{f}") for f in grid],
@@ -99,13 +101,17 @@ def k_nearest(vectors: DataFrame, key: str, features: Sequence[str], k: int = 10
         """Cells needed so that every face of the block is at least `distance` away."""
         return F.least(F.greatest(F.ceil(distance / F.lit(min_width)).cast("int"), F.lit(1)), F.lit(per_dim - 1))
 
-    # Estimate the radius most rows need from a fixed 1-in-16 sample searched at radius 1.
-    sample = search(cells.where(F.pmod(F.xxhash64("__id"), F.lit(16)) == 0), F.lit(1), "knn_sample")
-    needed = (sample.where(F.col("neighbour_no") == 1)
-              .select(F.when(F.col("found") >= F.lit(wanted), radius_for(F.col("kth")))
-                      .otherwise(F.lit(per_dim - 1)).alias("need"))
-              .agg(F.percentile_approx("need", 0.9)).first()[0])
-    start = int(needed or 1)
+    if per_dim <= COARSE_GRID:
+        # A grid this coarse has too few cells to prune: search every cell at once.
+        start = per_dim - 1
+    else:
+        # Estimate the radius most rows need from a fixed 1-in-16 sample searched at radius 1.
+        sample = search(cells.where(F.pmod(F.xxhash64("__id"), F.lit(16)) == 0), F.lit(1), "knn_sample")
+        needed = (sample.where(F.col("neighbour_no") == 1)
+                  .select(F.when(F.col("found") >= F.lit(wanted), radius_for(F.col("kth")))
+                          .otherwise(F.lit(per_dim - 1)).alias("need"))
+                  .agg(F.percentile_approx("need", 0.9)).first()[0])
+        start = int(needed or 1)
     found = []
     top = search(cells, F.lit(start), "knn_round")
     while True:
@@ -116,6 +122,8 @@ def k_nearest(vectors: DataFrame, key: str, features: Sequence[str], k: int = 10
                   .select(F.col("q_id").alias("__id"),
                           F.when(F.col("found") >= F.lit(wanted), radius_for(F.col("kth")))
                           .otherwise(F.lit(per_dim - 1)).alias("next_r")))
+        if start >= per_dim - 1:
+            break
         open_q = materialize(cells.join(reopen, "__id"), "knn_open")
         if open_q.isEmpty():
             break
