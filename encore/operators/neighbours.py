@@ -35,7 +35,8 @@ def _distance(features: Sequence[str]) -> Column:
     return F.sqrt(reduce(lambda a, b: a + b, [F.pow(F.col(f"q_{f}") - F.col(f), 2) for f in features]))
 
 
-def k_nearest(vectors: DataFrame, key: str, features: Sequence[str], k: int = 10) -> DataFrame:
+def k_nearest(vectors: DataFrame, key: str, features: Sequence[str], k: int = 10,
+              rows_per_cell: int = ROWS_PER_CELL, coarse_grid: int = COARSE_GRID) -> DataFrame:
     """(key, neighbour_no, neighbour_id, distance): the k closest other rows, ties by neighbour_id."""
     grid = list(features[:GRID_DIMS])
     spark = vectors.sparkSession
@@ -48,7 +49,7 @@ def k_nearest(vectors: DataFrame, key: str, features: Sequence[str], k: int = 10
     n = stats["n"]
     if n < 2:
         return empty
-    per_dim = max(1, round((n / ROWS_PER_CELL) ** (1.0 / len(grid))))
+    per_dim = max(1, round((n / rows_per_cell) ** (1.0 / len(grid))))
     width = {f: max((stats[f"hi_{f}"] - stats[f"lo_{f}"]) / per_dim, 1e-12) for f in grid}
     wanted = min(k, n - 1)
     cell_cols = [f"c{i}" for i in range(len(grid))]
@@ -101,7 +102,7 @@ def k_nearest(vectors: DataFrame, key: str, features: Sequence[str], k: int = 10
         """Cells needed so that every face of the block is at least `distance` away."""
         return F.least(F.greatest(F.ceil(distance / F.lit(min_width)).cast("int"), F.lit(1)), F.lit(per_dim - 1))
 
-    if per_dim <= COARSE_GRID:
+    if per_dim <= coarse_grid:
         # A grid this coarse has too few cells to prune: search every cell at once.
         start = per_dim - 1
     else:

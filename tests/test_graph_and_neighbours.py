@@ -101,3 +101,27 @@ def test_k_nearest_is_exact_with_clusters_duplicates_and_outliers(spark):
         assert [n for n, _, _ in have] == list(range(1, 11))
         assert [b for _, b, _ in have] == [b for b, _ in want]
         assert all(math.isclose(d, e, abs_tol=1e-12) for (_, _, d), (_, e) in zip(have, want))
+
+
+def test_k_nearest_multi_round_path_is_exact(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.uniform(0, 1, size=(6, 5))
+    pts = np.clip(centres[rng.integers(0, 6, 1500)] + rng.normal(0, 0.08, size=(1500, 5)), 0, 1)
+    pts[:40] = rng.uniform(0, 1, size=(40, 5))  # scattered outliers need wide blocks
+    ids = [f"x{i:05d}" for i in range(len(pts))]
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in zip(ids, pts)],
+                               "id string, a double, b double, c double, d double, e double")
+    got = {}
+    for r in k_nearest(df, "id", ["a", "b", "c", "d", "e"], k=10, rows_per_cell=2, coarse_grid=3).collect():
+        got.setdefault(r["id"], {})[r["neighbour_no"]] = (r["neighbour_id"], r["distance"])
+    order = np.array(ids)
+    for start in range(0, len(pts), 300):
+        block = pts[start:start + 300]
+        dist = np.sqrt(((block[:, None, :] - pts[None, :, :]) ** 2).sum(axis=2))
+        for j, row in enumerate(dist):
+            me = start + j
+            row[me] = np.inf
+            best = np.lexsort((order, row))[:10]
+            have = got[ids[me]]
+            assert [have[n][0] for n in range(1, 11)] == [ids[b] for b in best]
+            assert all(math.isclose(have[n + 1][1], row[b], abs_tol=1e-12) for n, b in enumerate(best))
