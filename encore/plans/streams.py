@@ -71,6 +71,6 @@ def watermarked_hourly_listens(spark: SparkSession, tables_dir: str) -> DataFram
     base, run = _run(spark, "watermarked_hourly_listens")
     decoded = ls.process_listen_stream(ls.message_stream(spark, tables_dir))
     path = f"{base}/hourly"
-    ls.run_to_end(lambda: ls._start(ls.watermarked_hourly(decoded).writeStream.outputMode("append")
+    ls.run_to_end(lambda: ls.start_query(ls.watermarked_hourly(decoded).writeStream.outputMode("append")
                                     .format("parquet"), run, path))
     return spark.read.parquet(path)

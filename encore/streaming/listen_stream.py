@@ -44,7 +44,8 @@ class StreamRun:
     query_name: str | None = None
 
 
-def _start(writer, run: StreamRun, path: str | None = None) -> StreamingQuery:
+def start_query(writer, run: StreamRun, path: str | None = None) -> StreamingQuery:
+    """Start a stream writer with the run's checkpoint folder, trigger and name."""
     writer = writer.option("checkpointLocation", run.checkpoint).trigger(**run.trigger)
     if run.query_name:
         writer = writer.queryName(run.query_name)
@@ -67,8 +68,8 @@ def publish_processed(processed: DataFrame, topic: Topic, run: StreamRun) -> Str
     values = ev.encode_events(processed, [*EVENT_FIELD_NAMES, "processing_timestamp_utc"])
     writer = values.writeStream.outputMode("append")
     if topic.fmt == "kafka":
-        return _start(writer.format("kafka").options(**topic.options).option("topic", topic.name), run)
-    return _start(writer.format(topic.fmt), run, topic.path)
+        return start_query(writer.format("kafka").options(**topic.options).option("topic", topic.name), run)
+    return start_query(writer.format(topic.fmt), run, topic.path)
 
 
 def batch_counts(query: StreamingQuery, name: str = BATCH_METRIC) -> list[tuple[int, int]]:
@@ -100,7 +101,7 @@ def append_feed(processed: DataFrame, catalog: DataFrame, path: str, run: Stream
     """Append the live feed to a table; the catalog lookup is a stream-static join."""
     names = broadcast_if_small(ev.track_name_dimension(catalog).select("track_id", "track_name"))
     rows = feed_rows(processed, names)
-    return _start(rows.writeStream.outputMode("append").format("parquet"), run, path)
+    return start_query(rows.writeStream.outputMode("append").format("parquet"), run, path)
 
 
 def latest_track(processed: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def keep_latest(processed: DataFrame, path: str, run: StreamRun) -> StreamingQue
     def replace(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
 
-    return _start(latest_track(processed).writeStream.outputMode("complete").foreachBatch(replace), run)
+    return start_query(latest_track(processed).writeStream.outputMode("complete").foreachBatch(replace), run)
 
 
 def archive_rows(processed_or_decoded: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def archive_rows(processed_or_decoded: DataFrame) -> DataFrame:
 def archive_events(decoded: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append decoded events to a table partitioned by event_date, exactly once per message."""
     rows = archive_rows(decoded)
-    return _start(rows.writeStream.outputMode("append").format("parquet").partitionBy("event_date"), run, path)
+    return start_query(rows.writeStream.outputMode("append").format("parquet").partitionBy("event_date"), run, path)
 
 
 def watermarked_hourly(decoded: DataFrame, delay: str = "2 hours") -> DataFrame:
@@ -214,7 +215,7 @@ def upsert_stream(rows: DataFrame, path: str, key: list[str], run: StreamRun, bu
     def write(batch: DataFrame, _batch_id: int) -> None:
         _upsert_by_key(batch, path, key, buckets)
 
-    return _start(rows.writeStream.outputMode("update").foreachBatch(write), run)
+    return start_query(rows.writeStream.outputMode("update").foreachBatch(write), run)
 
 
 def hourly_listens_stream(decoded: DataFrame) -> DataFrame:

@@ -100,7 +100,7 @@ def test_finalised_window_takes_no_later_arrivals(spark, scratch_dir):
     decoded = ls.process_listen_stream(read_message_stream(spark, source, max_files_per_trigger=1))
     out = os.path.join(base, "hourly")
     run_ = ls.StreamRun(os.path.join(base, "ck"), {"availableNow": True})
-    ls.run_to_end(lambda: ls._start(ls.watermarked_hourly(decoded).writeStream.outputMode("append")
+    ls.run_to_end(lambda: ls.start_query(ls.watermarked_hourly(decoded).writeStream.outputMode("append")
                                     .format("parquet"), run_, out))
     rows = [r for r in spark.read.parquet(out).collect() if r["window_start"] == T0 and r["track_id"] == "t1"]
     # Emitted once, when event time passed 15:00; the resent event 2 counts once and
