@@ -27,12 +27,42 @@ def decoded_messages(spark: SparkSession, tables_dir: str,
     return ev.decode_events(messages, keep=MESSAGE_POSITION, fields=fields)
 
 
+EVENTS_TABLE_CONF = "spark.encore.eventsTable"
+
+
 def listen_events(spark: SparkSession, tables_dir: str, fields: Sequence[str]) -> DataFrame:
-    """One row per distinct event: the earliest-landed copy's wanted fields, plus copies."""
+    """One row per distinct event: the earliest-landed copy's wanted fields, plus copies.
+
+    When `spark.encore.eventsTable` names a table written by `build_event_table`,
+    the events are read from it (only the wanted columns); otherwise the
+    messages are decoded and deduplicated here.
+    """
     wanted = list(dict.fromkeys(["event_id", *fields]))
+    table = spark.conf.get(EVENTS_TABLE_CONF, None)
+    if table:
+        derived = (["event_ts"] if "created_at" in wanted else []) + (["city"] if "place_geojson" in wanted else [])
+        base = ["event_id", "log_partition", "log_offset", "ingest_ts"]
+        cols = list(dict.fromkeys([*base, *[f for f in wanted if f != "event_id"], "copies", *derived]))
+        return spark.read.parquet(table).select(*cols)
     return ev.dedupe_events(decoded_messages(spark, tables_dir, wanted), wanted)
 
 
+def build_event_table(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Decode and deduplicate every message once into a table partitioned by event date.
+
+    Every event job can then read it (set `spark.encore.eventsTable` to `path`)
+    and scan only the columns it needs, instead of parsing the JSON again.
+    Events without a readable time go to the `event_date=null` partition.
+    """
+    from encore.functions.time import utc_date
+
+    fields = list(ev.EVENT_FIELD_NAMES)
+    events = ev.dedupe_events(decoded_messages(spark, tables_dir, fields), fields)
+    events.withColumn("event_date", utc_date("event_ts")).write.mode("overwrite").partitionBy(
+        "event_date").parquet(path)
+    return spark.read.parquet(path)
+
+
 def decode_listen_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded_messages(spark, tables_dir, [
         "event_id", "user_id", "track_id", "created_at", "place_geojson",

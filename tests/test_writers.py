@@ -57,3 +57,22 @@ def test_refresh_replaces_all_five_tables(spark, sf001, scratch_dir):
     counts = {r["table_name"]: r["row_count"] for r in charts.refresh_chart_results(spark, empty, store).collect()}
     assert set(counts.values()) == {0}
     assert store.read(spark, "top_songs_all_time").columns == ["country", "track_name", "uri", "total_streams"]
+
+
+def test_event_table_serves_the_event_jobs(spark, sf001, scratch_dir):
+    from encore.plans import listen_trends
+
+    path = os.path.join(scratch_dir, "events_table")
+    listens.build_event_table(spark, sf001, path)
+    jobs = [listens.dedupe_listen_events, listen_trends.hourly_track_listens, listen_trends.listening_sessions,
+            listen_trends.top_tracks_per_city, listen_trends.hashtag_counts, listen_trends.user_taste_profile]
+    def rows(df):
+        return sorted((tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in df.collect()), key=repr)
+
+    direct = {job.__name__: rows(job(spark, sf001)) for job in jobs}
+    spark.conf.set(listens.EVENTS_TABLE_CONF, path)
+    try:
+        for job in jobs:
+            assert rows(job(spark, sf001)) == direct[job.__name__]
+    finally:
+        spark.conf.unset(listens.EVENTS_TABLE_CONF)
