@@ -18,11 +18,17 @@ def credits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def artist_collaboration_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities of artists linked by shared credits on a charting track: each artist's
+    component (its smallest artist id) and size.
+    """
     ensure_checkpoint_dir(spark)
     return connected_components(credits(spark, tables_dir), "artist_id", "uri")
 
 
 def artist_influence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of artists over co-credit links (damping 0.85), with each linked artist's number
+    of collaborators.
+    """
     ensure_checkpoint_dir(spark)
     edges = co_membership_edges(credits(spark, tables_dir), "artist_id", "uri")
     return pagerank(edges).select(F.col("node").alias("artist_id"), "degree", "score")

@@ -33,6 +33,7 @@ def _day(c: str) -> Column:
 
 
 def chart_longevity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country and track: days on the chart, best position, first and last chart day."""
     return (_positioned(chart_rows(spark, tables_dir))
             .groupBy("country", "uri")
             .agg(F.count_distinct("chart_date").alias("days_on_chart"),
@@ -54,6 +55,9 @@ def _country_days(daily: DataFrame) -> DataFrame:
 
 
 def chart_position_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day position change of each track in each country's chart, and whether the chart
+    existed the day before.
+    """
     ensure_checkpoint_dir(spark)
     daily = _daily_positions(chart_rows(spark, tables_dir)).transform(materialize)
     w = Window.partitionBy("country", "uri").orderBy("d")
@@ -69,6 +73,7 @@ def chart_position_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_chart_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracks on a country's chart on a day when they were absent the day before (the chart existing then)."""
     rows = _positioned(chart_rows(spark, tables_dir))
     ensure_checkpoint_dir(spark)
     daily = rows.groupBy("country", "chart_date", "uri").agg(
@@ -87,6 +92,7 @@ def _daily_streams(rows: DataFrame) -> DataFrame:
 
 
 def daily_streams_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily stream totals per country with a trailing seven-calendar-day sum."""
     daily = _daily_streams(chart_rows(spark, tables_dir))
     w = (Window.partitionBy("country").orderBy(F.unix_date(_day("chart_date")))
          .rangeBetween(-6, Window.currentRow))
@@ -94,6 +100,7 @@ def daily_streams_per_country(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def weekday_stream_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average daily streams per country by ISO weekday."""
     daily = _daily_streams(chart_rows(spark, tables_dir))
     iso_weekday = (F.pmod(F.dayofweek(_day("chart_date")) + F.lit(5), F.lit(7)) + F.lit(1)).cast("int")
     return (daily.groupBy("country", iso_weekday.alias("weekday"))
@@ -102,6 +109,7 @@ def weekday_stream_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_genre_matrix(spark: SparkSession, tables_dir: str,
                          genres: Sequence[str] = DEFAULT_GENRES) -> DataFrame:
+    """Streams per country split into columns for chosen genres (pop, rap, latin, rock, edm) and the rest."""
     kept = chart_rows(spark, tables_dir).where(top_genre_job().keep()).withColumn(
         "s", streams_as_long("streams"))
     listed = F.col("artist_genre").isin(*genres)
@@ -112,12 +120,16 @@ def country_genre_matrix(spark: SparkSession, tables_dir: str,
 
 
 def release_year_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams and distinct tracks per country by the release year of the tracks."""
     rows = _streamed(chart_rows(spark, tables_dir)).where(F.col("release_date").rlike(r"\A[0-9]{4}"))
     return (rows.groupBy("country", F.substring("release_date", 1, 4).cast("int").alias("release_year"))
             .agg(F.sum("s").alias("streams"), F.count_distinct("uri").alias("tracks")))
 
 
 def artist_country_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per artist: the countries and chart days it charted in (outside the worldwide chart) and
+    its best position.
+    """
     rows = chart_rows(spark, tables_dir).where(
         F.col("artist_id").startswith("spotify:artist") & F.col("country").isNotNull()
         & ~is_numeric_text("country") & (F.col("country") != F.lit("Global")))
@@ -149,12 +161,14 @@ def country_chart_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def chart_history_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart rows exported more than once (all columns equal), with their number of copies."""
     rows = chart_rows(spark, tables_dir)
     return (rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 
 def country_stream_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total streams, chart rows and chart days per country over the whole history."""
     return (_streamed(chart_rows(spark, tables_dir)).groupBy("country")
             .agg(F.sum("s").alias("total_streams"), F.count(F.lit(1)).alias("chart_rows"),
                  F.count_distinct("chart_date").alias("chart_days")))

@@ -22,30 +22,37 @@ def chart_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_song_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most-streamed (track, uri) per country over the whole history; the all-time top-songs result."""
     return cr.top_song_per_country(chart_rows(spark, tables_dir))
 
 
 def top_song_by_release_year(spark: SparkSession, tables_dir: str, year: int = 2020) -> DataFrame:
+    """Most-streamed track name per country among tracks released in the given year (default 2020)."""
     return cr.top_song_by_release_year(chart_rows(spark, tables_dir), year)
 
 
 def top_genre_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most-streamed genre per country over the whole history; the all-time top-genre result."""
     return cr.top_genre_per_country(chart_rows(spark, tables_dir))
 
 
 def top_artist_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most-streamed artist per genre over all countries; the result the dashboard's artist view reads."""
     return cr.top_artist_per_genre(chart_rows(spark, tables_dir))
 
 
 def audio_profile_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean danceability and energy per country, one vote per chart row; the energy-per-country result."""
     return cr.audio_profile_per_country(chart_rows(spark, tables_dir))
 
 
 def top_songs_per_country_top10(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The n (default ten) most-streamed tracks per country, ranked."""
     return cr.top_songs_per_country(chart_rows(spark, tables_dir), n)
 
 
 def chart_row_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart rows the all-time top-song job rejects, unchanged, with the first reason that applies."""
     return cr.quarantine_top_song_rows(chart_rows(spark, tables_dir))
 
 

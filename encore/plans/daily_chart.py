@@ -105,12 +105,14 @@ def ingest_daily_chart(spark: SparkSession, tables_dir: str, chart_date: str | d
 
 
 def backfill_daily_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated snapshots of every chart and day from its latest usable fetch, written as CSV per date."""
     store = _store(spark)
     return backfill(spark, chart_payloads(spark, tables_dir), store.path("daily_chart_snapshots"))
 
 
 def daily_chart_by_rank(spark: SparkSession, tables_dir: str, chart_date: str | dt.date | None = None,
                         chart_id: str = GLOBAL_CHART) -> DataFrame:
+    """One chart of one day (default: the global chart, latest usable day), numbered by ascending rank."""
     docs = chart_payloads(spark, tables_dir).where(F.col("chart_id") == F.lit(chart_id))
     day = chart_date or latest_good_date(docs)
     if day is None:
@@ -119,14 +121,17 @@ def daily_chart_by_rank(spark: SparkSession, tables_dir: str, chart_date: str |
 
 
 def chart_entry_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per credited artist of every chart entry, numbered in listed order."""
     return cd.entry_artists(cd.chart_entries(chart_payloads(spark, tables_dir), extra=True))
 
 
 def chart_movers_from_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five biggest climbers of each fetched chart, by the previous rank the chart reports."""
     return cd.biggest_climbers(cd.chart_entries(chart_payloads(spark, tables_dir), extra=True))
 
 
 def chart_payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched chart documents that yield no entries, with the reason (null payload, no responses, no entries)."""
     docs = chart_payloads(spark, tables_dir)
     return (docs.select("chart_id", "chart_date", "fetched_at", cd.document_problem("payload").alias("reason"))
             .where(F.col("reason").isNotNull()))
@@ -158,4 +163,5 @@ def fetch_freshness(docs: DataFrame, late_after_hours: int = 24) -> DataFrame:
 
 
 def chart_fetch_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per chart and day: fetches landed, the first usable one, and whether it was on time, late or missing."""
     return fetch_freshness(chart_payloads(spark, tables_dir))

@@ -59,20 +59,25 @@ def country_energy_view_of(profile: DataFrame, country: str = ALL_COUNTRIES) ->
 
 
 def country_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country picker entries: 'All Countries' first, then the countries of the top-genre result in binary order."""
     return country_options_of(cr.top_genre_per_country(chart_rows(spark, tables_dir)))
 
 
 def genre_artist_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-artist totals at artist level and summed per genre, for the sunburst view."""
     return genre_artist_rollup_of(cr.top_artist_per_genre(chart_rows(spark, tables_dir)))
 
 
 def country_top_song_view(spark: SparkSession, tables_dir: str, country: str = ALL_COUNTRIES) -> DataFrame:
+    """Dashboard card: a country's (or every country's) all-time top song with a thousands-separated total."""
     return country_top_song_view_of(cr.top_song_per_country(chart_rows(spark, tables_dir)), country)
 
 
 def country_genre_view(spark: SparkSession, tables_dir: str, country: str = ALL_COUNTRIES) -> DataFrame:
+    """Dashboard card: a country's (or every country's) top genre with a thousands-separated stream total."""
     return country_genre_view_of(cr.top_genre_per_country(chart_rows(spark, tables_dir)), country)
 
 
 def country_energy_view(spark: SparkSession, tables_dir: str, country: str = ALL_COUNTRIES) -> DataFrame:
+    """Dashboard card: a country's (or every country's) mean danceability and energy with two-decimal labels."""
     return country_energy_view_of(cr.audio_profile_per_country(chart_rows(spark, tables_dir)), country)

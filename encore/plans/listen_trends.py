@@ -21,6 +21,7 @@ def _not_nan_avg(c: str) -> F.Column:
 
 
 def hourly_track_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listens per track in tumbling UTC hours, each event counted once."""
     e = listen_events(spark, tables_dir, ["track_id", "created_at"])
     return (e.where(F.col("track_id").isNotNull() & F.col("event_ts").isNotNull())
             .groupBy(hour_start("event_ts").alias("window_start"), "track_id")
@@ -32,6 +33,7 @@ def _genre_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trending_genres_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listens per city and catalog genre in UTC hours, ranked within each city and hour."""
     e = listen_events(spark, tables_dir, ["track_id", "created_at", "place_geojson"])
     counts = (e.where(F.col("city").isNotNull() & F.col("track_id").isNotNull()
                       & F.col("event_ts").isNotNull())
@@ -43,6 +45,7 @@ def trending_genres_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rising_local_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly listens per country and artist next to the week before, with the growth ratio."""
     e = listen_events(spark, tables_dir, ["artist_id", "created_at", "place_geojson"])
     weekly = (e.withColumn("country_code", place("place_geojson")["country_code"])
               .where(F.col("artist_id").isNotNull() & F.col("event_ts").isNotNull()
@@ -58,6 +61,7 @@ def rising_local_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def genre_battle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each catalog genre's daily share of listens."""
     e = listen_events(spark, tables_dir, ["track_id", "created_at"])
     counts = (e.where(F.col("event_ts").isNotNull() & F.col("track_id").isNotNull())
               .join(_genre_dimension(spark, tables_dir), "track_id")
@@ -67,12 +71,14 @@ def genre_battle(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listening_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user sessions split by more than 30 minutes of silence: span, events and distinct tracks."""
     e = listen_events(spark, tables_dir, ["user_id", "track_id", "created_at"])
     return sessionize(e.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
                       .select("user_id", "event_ts", "track_id"))
 
 
 def track_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often listeners go from one track to the next within 30 minutes, and how many listeners do."""
     e = listen_events(spark, tables_dir, ["user_id", "track_id", "created_at"])
     return transitions(e.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull()
                                & F.col("event_ts").isNotNull())
@@ -80,6 +86,7 @@ def track_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_taste_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listener: events and the mean danceability, energy, valence and tempo of what they played."""
     feats = ["music_danceability", "music_energy", "music_valence", "music_tempo"]
     e = listen_events(spark, tables_dir, ["user_id", *feats])
     return (e.where(F.col("user_id").isNotNull()).groupBy("user_id")
@@ -88,6 +95,7 @@ def user_taste_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hashtag (case-insensitive): events naming it and total mentions."""
     e = listen_events(spark, tables_dir, ["tweet_text_entities"])
     per_event = (e.select("event_id", F.explode(hashtags("tweet_text_entities")).alias("tag"))
                  .where(F.col("tag").isNotNull())
@@ -98,6 +106,7 @@ def hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_mix_per_time_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each tweet language among events per time zone."""
     e = listen_events(spark, tables_dir, ["time_zone", "tweet_language"])
     counts = (e.where(F.col("time_zone").isNotNull())
               .groupBy("time_zone", "tweet_language").agg(F.count(F.lit(1)).alias("events")))
@@ -105,6 +114,7 @@ def language_mix_per_time_zone(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def daily_audio_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: events and the mean energy, danceability and valence of what was played."""
     e = listen_events(spark, tables_dir, ["created_at", "music_energy", "music_danceability", "music_valence"])
     return (e.where(F.col("event_ts").isNotNull())
             .groupBy(utc_date("event_ts").alias("day"))
@@ -115,6 +125,7 @@ def daily_audio_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_tracks_per_city(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The five most-played tracks per city, with catalog names."""
     e = listen_events(spark, tables_dir, ["track_id", "place_geojson"])
     counts = (e.where(F.col("city").isNotNull() & F.col("track_id").isNotNull())
               .groupBy("city", "track_id").agg(F.count(F.lit(1)).alias("listens")))
@@ -127,6 +138,7 @@ def top_tracks_per_city(spark: SparkSession, tables_dir: str, n: int = 5) -> Dat
 
 
 def peak_listening_hour_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per place country code: the UTC hour with the most events, its count and the total."""
     e = listen_events(spark, tables_dir, ["created_at", "place_geojson"])
     hourly = (e.withColumn("country_code", place("place_geojson")["country_code"])
               .where(F.col("event_ts").isNotNull() & F.col("country_code").isNotNull())
@@ -140,6 +152,7 @@ def peak_listening_hour_per_country(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def weekly_listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly cohorts: of the listeners first seen in a week, how many are active in each later week."""
     e = listen_events(spark, tables_dir, ["user_id", "created_at"])
     active = (e.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
               .select("user_id", week_start("event_ts").alias("week")).distinct())
@@ -154,6 +167,7 @@ def weekly_listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def listen_geo_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and distinct listeners per one-degree cell of the event's point coordinates."""
     e = listen_events(spark, tables_dir, ["user_id", "coordinates_geojson"])
     return (e.withColumn("cell", point_cells("coordinates_geojson"))
             .where(F.col("cell").isNotNull())
@@ -213,6 +227,7 @@ def co_listened_track_pairs(spark: SparkSession, tables_dir: str, min_users: int
 
 
 def charts_joined_with_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per track present in both: chart days, countries and best position next to listens and listeners."""
     from encore.plans.charts import chart_rows
     from encore.functions.text import is_whole_number
 
@@ -246,6 +261,7 @@ def track_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_tracks(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each track, the ten tracks nearest in seven audio features (exact Euclidean order)."""
     from encore.operators.neighbours import k_nearest
 
     ensure_checkpoint_dir(spark)

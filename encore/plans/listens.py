@@ -15,6 +15,7 @@ from encore.functions.json import place
 from encore.functions.time import event_time
 from encore.operators import events as ev
 from encore.operators.joins import broadcast_if_small
+from encore.sources.store import ResultStore
 from encore.sources.tables import listen_messages, spread_thin_scan, track_catalog
 
 MESSAGE_POSITION = ["log_partition", "log_offset", "ingest_ts"]
@@ -64,12 +65,16 @@ def build_event_table(spark: SparkSession, tables_dir: str, path: str) -> DataFr
 
 
 def decode_listen_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed message decoded with the fixed event schema, with its topic position."""
     return decoded_messages(spark, tables_dir, [
         "event_id", "user_id", "track_id", "created_at", "place_geojson",
         "music_danceability", "music_energy", "music_mode"])
 
 
 def dedupe_listen_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per event id: the earliest-landed copy's fields, its event time and city, and its
+    copy count.
+    """
     events = listen_events(spark, tables_dir,
                            ["user_id", "track_id", "artist_id", "created_at", "place_geojson"])
     return events.select("event_id", "log_partition", "log_offset", "user_id", "track_id",
@@ -77,10 +82,14 @@ def dedupe_listen_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def track_name_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One catalog name per track id (the smallest) and how many distinct names it has."""
     return ev.track_name_dimension(track_catalog(spark, tables_dir))
 
 
 def attach_track_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed message's track id with its catalog name; duplicate catalog rows never
+    multiply messages.
+    """
     decoded = decoded_messages(spark, tables_dir, ["track_id"]).drop("ingest_ts")
     named = ev.attach_track_names(decoded, track_catalog(spark, tables_dir))
     return named.select("log_partition", "log_offset", "track_id", "track_name")
@@ -100,10 +109,12 @@ def late_events(decoded: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
 
 
 def late_event_report(spark: SparkSession, tables_dir: str, threshold_seconds: int = 3600) -> DataFrame:
+    """Messages that landed more than an hour after their event time, with the lateness in seconds."""
     return late_events(decoded_messages(spark, tables_dir, ["event_id", "created_at"]), threshold_seconds)
 
 
 def located_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose place has a name: city, country code and event time."""
     decoded = decoded_messages(spark, tables_dir, ["event_id", "track_id", "created_at", "place_geojson"])
     p = place("place_geojson")
     return (decoded.withColumn("p", p)
@@ -121,6 +132,7 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
 
 
 def malformed_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that cannot be decoded into an event, with the reason."""
     messages = spread_thin_scan(listen_messages(spark, tables_dir), ["log_partition", "log_offset"])
     return quarantine_messages(messages)
 
@@ -137,6 +149,7 @@ def unknown_tracks(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def unknown_track_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Track ids that messages name but the catalog lacks: messages, events and first sighting."""
     return unknown_tracks(decoded_messages(spark, tables_dir, ["event_id", "track_id"]),
                           track_catalog(spark, tables_dir))
 
@@ -156,10 +169,12 @@ def catalog_conflicts_of(catalog: DataFrame) -> DataFrame:
 
 
 def catalog_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Track ids listed more than once in the catalog: how many listings, names, genres and exact repeats."""
     return catalog_conflicts_of(track_catalog(spark, tables_dir))
 
 
-def write_message_quarantine(spark: SparkSession, messages: DataFrame, store, name: str = "message_quarantine") -> DataFrame:
+def write_message_quarantine(spark: SparkSession, messages: DataFrame, store: ResultStore,
+                             name: str = "message_quarantine") -> DataFrame:
     """Store the messages that cannot be decoded in their own table and return that table."""
     store.write(quarantine_messages(messages), name)
     return store.read(spark, name)

@@ -43,6 +43,7 @@ def micro_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def now_playing_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the live feed stream: track id (or 'Unknown Track'), catalog name and UTC time of day."""
     base, run = _run(spark, "now_playing_feed")
     processed = ls.process_listen_stream(ls.message_stream(spark, tables_dir))
     path = f"{base}/feed"
@@ -51,6 +52,7 @@ def now_playing_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_now_playing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the processing stream and keep the single most recently received track."""
     base, run = _run(spark, "latest_now_playing")
     processed = ls.process_listen_stream(ls.message_stream(spark, tables_dir))
     path = f"{base}/latest"
@@ -59,6 +61,7 @@ def latest_now_playing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listen_event_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the archive stream: decoded events appended to a table partitioned by event date."""
     base, run = _run(spark, "listen_event_archive")
     decoded = ls.process_listen_stream(ls.message_stream(spark, tables_dir))
     path = f"{base}/archive"
@@ -68,6 +71,7 @@ def listen_event_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def watermarked_hourly_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the watermarked stream: hourly listens per track, final two hours after each window ends."""
     base, run = _run(spark, "watermarked_hourly_listens")
     decoded = ls.process_listen_stream(ls.message_stream(spark, tables_dir))
     path = f"{base}/hourly"
