@@ -229,3 +229,31 @@ def hourly_listens_stream(decoded: DataFrame) -> DataFrame:
               .where(F.col("track_id").isNotNull() & F.col("event_ts").isNotNull()))
     return (events.groupBy(hour_start("event_ts").alias("window_start"), "track_id")
             .agg(F.count(F.lit(1)).alias("listens")))
+
+
+def trending_genres_stream(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Listens per (hour, city, catalog genre), each event counted once, updated as they arrive.
+
+    The genre of a track is its smallest catalog genre; the catalog is a
+    static dimension, broadcast after its size is checked. Rank the stored
+    counts with `rank_trending_genres`.
+    """
+    from encore.functions.json import place
+
+    genres = broadcast_if_small(ev.track_genre_dimension(catalog))
+    events = (decoded.where(F.col("event_id").isNotNull())
+              .dropDuplicates(["event_id"])
+              .withColumn("event_ts", event_time("created_at"))
+              .withColumn("city", place("place_geojson")["name"])
+              .where(F.col("city").isNotNull() & F.col("track_id").isNotNull() & F.col("event_ts").isNotNull()))
+    return (events.join(genres, "track_id")
+            .groupBy(hour_start("event_ts").alias("window_start"), "city", "genre")
+            .agg(F.count(F.lit(1)).alias("listens")))
+
+
+def rank_trending_genres(counts: DataFrame) -> DataFrame:
+    """Number the genres of each (hour, city) by listens, most first, ties by genre."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("window_start", "city").orderBy(F.col("listens").desc(), F.col("genre"))
+    return counts.select("window_start", "city", "genre", "listens").withColumn("rank", F.row_number().over(w))

@@ -177,3 +177,18 @@ def test_sink_error_fails_the_query(spark, scratch_dir):
     with pytest.raises(Exception):
         ls.run_to_end(lambda: ls.publish_processed(processed, topic,
                                                    ls.StreamRun(os.path.join(base, "ck"), {"availableNow": True})))
+
+
+def test_trending_genres_stream_equals_batch(spark, sf001, scratch_dir):
+    from encore.plans.listen_trends import trending_genres_per_city
+    from encore.sources.tables import track_catalog
+
+    base = os.path.join(scratch_dir, "stream8")
+    out = os.path.join(base, "trending")
+    decoded = ls.process_listen_stream(ls.message_stream(spark, sf001))
+    counts = ls.trending_genres_stream(decoded, track_catalog(spark, sf001))
+    ls.run_to_end(lambda: ls.upsert_stream(counts, out, ["window_start", "city", "genre"],
+                                           ls.StreamRun(os.path.join(base, "ck"), {"availableNow": True})))
+    got = ls.rank_trending_genres(spark.read.parquet(out)).collect()
+    expected = trending_genres_per_city(spark, sf001).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, expected), key=repr)
