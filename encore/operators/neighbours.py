@@ -17,6 +17,7 @@ candidates is cheap and ties still break by the key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,8 +45,8 @@ def k_nearest(vectors: DataFrame, key: str, features: Sequence[str], k: int = 10
     ids = materialize(order_preserving_ids(vectors, key, "__id"), "knn_ids")
     vectors = materialize(vectors.select(key, *features).join(ids, key).select("__id", *features), "knn_vectors")
     stats = vectors.agg(F.count(F.lit(1)).alias("n"),
-                        *[F.min(f).alias(f"lo_{f}") for f in grid],
-                        *[F.max(f).alias(f"hi_{f}") for f in grid]).first()
+                        *[F.min(f).alias(f"lo_{f}") for f in features],
+                        *[F.max(f).alias(f"hi_{f}") for f in features]).first()
     n = stats["n"]
     if n < 2:
         return empty
@@ -106,13 +107,13 @@ def k_nearest(vectors: DataFrame, key: str, features: Sequence[str], k: int = 10
         # A grid this coarse has too few cells to prune: search every cell at once.
         start = per_dim - 1
     else:
-        # Estimate the radius most rows need from a fixed 1-in-16 sample searched at radius 1.
-        sample = search(cells.where(F.pmod(F.xxhash64("__id"), F.lit(16)) == 0), F.lit(1), "knn_sample")
-        needed = (sample.where(F.col("neighbour_no") == 1)
-                  .select(F.when(F.col("found") >= F.lit(wanted), radius_for(F.col("kth")))
-                          .otherwise(F.lit(per_dim - 1)).alias("need"))
-                  .agg(F.percentile_approx("need", 0.9)).first()[0])
-        start = int(needed or 1)
+        # Start from the radius that would hold k rows if they were spread evenly over the
+        # data's extent; rows in sparser regions get their own wider search afterwards.
+        extent = [max(stats[f"hi_{f}"] - stats[f"lo_{f}"], 1e-12) for f in features]
+        d = len(features)
+        ball = math.pi ** (d / 2) / math.gamma(d / 2 + 1)
+        expected = (wanted * math.prod(extent) / (ball * n)) ** (1.0 / d)
+        start = max(1, min(per_dim - 1, math.ceil(expected / min_width)))
     found = []
     top = search(cells, F.lit(start), "knn_round")
     while True:
