@@ -1,23 +1,26 @@
 """Exact k-nearest neighbours by Euclidean distance, without comparing all pairs.
 
-Rows are placed in a grid over the first three feature dimensions. In round
-r each still-open row is compared only with rows in the cells at most r
-steps away in every grid dimension. Any row outside that block lies beyond
-one of the block's faces, so it is farther away than the query's distance to
-the nearest face (faces at the edge of the data have nothing beyond them).
-When the k-th nearest candidate found is within that margin the answer is
-exact and the row is closed. Open rows go to the next round with r doubled; once the block covers
-the whole occupied grid every row closes. Cell sizes follow the data so a
-cell holds a few dozen rows, which keeps the compared pairs linear in rows.
-
-Rows are handled by dense numeric ids given in key order, so sorting
+Rows are placed in a grid over the first three feature dimensions, with
+cells sized so each holds a few dozen rows. A row is compared only with the
+rows in the cells at most r steps away in every grid dimension. Any row
+outside that block lies beyond one of the block's faces, so it is farther
+away than the query's distance to the nearest face (faces at the edge of the
+data have nothing beyond them). When the k-th nearest candidate found is
+within that margin the answer is exact and the row is closed.
+
+The first search uses the radius that would hold k rows if they were spread
+evenly; each row still open then searches once more with a block wide enough
+for the k-th distance it already has, which always closes it. Grids too
+coarse to prune are searched whole in one round.
+
+Rows are handled by numeric ids that follow the key's order, so sorting
 candidates is cheap and ties still break by the key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
