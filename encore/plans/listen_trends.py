@@ -266,3 +266,11 @@ def similar_tracks(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
 
     ensure_checkpoint_dir(spark)
     return k_nearest(track_vectors(spark, tables_dir), "track_id", SIMILARITY_FEATURES, k)
+
+
+def listener_city_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city: the share of events from each listener language (a null language is its own group)."""
+    e = listen_events(spark, tables_dir, ["user_language", "place_geojson"])
+    counts = (e.where(F.col("city").isNotNull())
+              .groupBy("city", "user_language").agg(F.count(F.lit(1)).alias("events")))
+    return counts.withColumn("share", F.col("events") / F.sum("events").over(Window.partitionBy("city")))

@@ -350,3 +350,9 @@ r AS (SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY distance, neig
 SELECT track_id, CAST(neighbour_no AS INTEGER) AS neighbour_no, neighbour_id, distance FROM r
 WHERE neighbour_no <= 10
 """
+
+LISTENER_CITY_MIX_SQL = f"""
+WITH {EVENTS_CTE},
+c AS (SELECT city, user_language, count(*) AS events FROM events WHERE city IS NOT NULL GROUP BY ALL)
+SELECT city, user_language, events, events / sum(events) OVER (PARTITION BY city) AS share FROM c
+"""
