@@ -10,6 +10,8 @@ recomputes one round.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,13 +55,16 @@ def co_membership_edges(membership: DataFrame, node: str, group: str) -> DataFra
     return a.join(b, group).where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 300,
-             check_every: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, cut_every: int = 10) -> DataFrame:
     """(node, degree, score): the PageRank fixed point over an undirected edge list.
 
     `edges` holds both directions of each link. Every node has a neighbour, so
-    no rank leaks; scores sum to 1. Iterates until the L1 change between two
-    checked rounds falls below `tol`.
+    no rank leaks and scores sum to 1. Each round shrinks the L1 distance to
+    the fixed point by the damping factor, and it starts at most 2 away, so
+    after ceil(log(tol / 2) / log(damping)) rounds every score is within `tol`
+    of the fixed point; that many rounds run, with no convergence checks.
+    Scores are written to the shared folder every `cut_every` rounds to keep
+    the lineage short.
     """
     deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("degree")).transform(materialize)
     n = deg.count()
@@ -68,19 +73,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_ro
     out_edges = edges.join(deg, "src").select("src", "dst", (F.lit(1.0) / F.col("degree")).alias("w"))
     out_edges = out_edges.transform(materialize)
     base = (1.0 - damping) / n
-    scores = deg.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("score")).transform(materialize)
-    last_checked = scores
-    for i in range(1, max_rounds + 1):
+    rounds = math.ceil(math.log(tol / 2.0) / math.log(damping))
+    scores = deg.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("score"))
+    for i in range(1, rounds + 1):
         contrib = (out_edges.join(scores, out_edges["src"] == scores["node"])
                    .groupBy("dst").agg(F.sum(F.col("score") * F.col("w")).alias("s")))
         scores = contrib.select(F.col("dst").alias("node"),
                                 (F.lit(base) + F.lit(damping) * F.col("s")).alias("score"))
-        if i % check_every == 0:
+        if i % cut_every == 0:
             scores = scores.transform(materialize)
-            delta = (scores.join(last_checked.withColumnRenamed("score", "old"), "node")
-                     .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0])
-            last_checked = scores
-            if delta is not None and delta < tol:
-                break
     return (scores.join(deg.withColumnRenamed("src", "node"), "node")
             .select("node", "degree", "score"))
