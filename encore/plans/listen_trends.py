@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from encore.functions.json import hashtags, place, point_cells
 from encore.functions.time import hour_start, utc_date, utc_hour, week_start
 from encore.operators import events as ev
+from encore.operators.cooccurrence import co_listen_pairs
 from encore.operators.joins import broadcast_if_small
 from encore.operators.ranking import top_n_per_group
 from encore.operators.sessions import sessionize, transitions
@@ -199,31 +200,17 @@ def heavy_hitter_tracks(spark: SparkSession, tables_dir: str, support: float = 0
     return counts.where(F.col("listens_est") >= F.lit(support * total))
 
 
-def co_listened_track_pairs(spark: SparkSession, tables_dir: str, min_users: int = 3) -> DataFrame:
-    """Track pairs with at least `min_users` common listeners, with their Jaccard index.
-
-    Tracks with fewer than `min_users` listeners cannot qualify and are
-    dropped before the pair join. The join is on user_id; adaptive execution
-    splits a hot user's partition across tasks.
-    """
-    e = listen_events(spark, tables_dir, ["user_id", "track_id"])
+def listened_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (user_id, track_id) of the events, written once to the shared folder."""
     ensure_checkpoint_dir(spark)
-    listened = (e.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull())
-                .select("user_id", "track_id").distinct().transform(materialize))
-    reach = listened.groupBy("track_id").agg(F.count(F.lit(1)).alias("users"))
-    popular = reach.where(F.col("users") >= min_users)
-    kept = listened.join(popular.select("track_id"), "track_id", "left_semi")
-    a = kept.select("user_id", F.col("track_id").alias("track_a"))
-    b = kept.select("user_id", F.col("track_id").alias("track_b"))
-    pairs = (a.join(b, "user_id").where(F.col("track_a") < F.col("track_b"))
-             .groupBy("track_a", "track_b").agg(F.count(F.lit(1)).alias("common_users"))
-             .where(F.col("common_users") >= min_users))
-    ra = popular.select(F.col("track_id").alias("track_a"), F.col("users").alias("users_a"))
-    rb = popular.select(F.col("track_id").alias("track_b"), F.col("users").alias("users_b"))
-    return (pairs.join(ra, "track_a").join(rb, "track_b")
-            .select("track_a", "track_b", "common_users",
-                    (F.col("common_users") / (F.col("users_a") + F.col("users_b") - F.col("common_users")))
-                    .alias("jaccard")))
+    e = listen_events(spark, tables_dir, ["user_id", "track_id"])
+    return (e.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull())
+            .select("user_id", "track_id").distinct().transform(materialize))
+
+
+def co_listened_track_pairs(spark: SparkSession, tables_dir: str, min_users: int = 3) -> DataFrame:
+    """Track pairs with at least `min_users` common listeners, with their Jaccard index."""
+    return co_listen_pairs(listened_pairs(spark, tables_dir), min_users)
 
 
 def charts_joined_with_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
