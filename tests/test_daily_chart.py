@@ -131,3 +131,14 @@ def test_landed_documents_read_with_fixed_schema(spark, docs, scratch_dir):
     assert got == []
     c1 = landed.where((F.col("chart_id") == "c1") & (F.col("chart_date") == D1))
     assert sorted(r["Artist"] for r in cd.chart_entries(c1).collect()) == ["", "Ann, Bo"]
+
+
+def test_chart_by_rank_and_default_ingest_day(spark, sf001):
+    rows = dc.daily_chart_by_rank(spark, sf001, chart_id="regional-ch-daily").collect()
+    assert rows and [r["row_no"] for r in rows] == list(range(1, len(rows) + 1))
+    ranks = [r["Rank"] for r in sorted(rows, key=lambda r: r["row_no"])]
+    assert ranks == sorted(ranks)
+    assert dc.daily_chart_by_rank(spark, sf001, chart_id="no-such-chart").count() == 0
+    ingested = dc.ingest_daily_chart(spark, sf001)
+    days = {r["chart_date"] for r in ingested.select("chart_date").distinct().collect()}
+    assert len(days) == 1 and ingested.count() > 0
