@@ -51,11 +51,16 @@ def country_genre_view_of(top_genres: DataFrame, country: str = ALL_COUNTRIES) -
         "country", "genre", "total_streams", thousands("total_streams").alias("streams_text"))
 
 
-def country_energy_view_of(profile: DataFrame, country: str = ALL_COUNTRIES) -> DataFrame:
+def country_energy_view_of(profile: DataFrame, country: str = ALL_COUNTRIES,
+                           metric: str | None = None) -> DataFrame:
+    """Mean danceability and energy with two-decimal labels; `metric` keeps just one of them."""
+    metrics = [metric] if metric else ["danceability", "energy"]
+    unknown = set(metrics) - {"danceability", "energy"}
+    if unknown:
+        raise ValueError(f"unknown metric {sorted(unknown)}")
     return _pick(profile, country).select(
-        "country", "avg_danceability", "avg_energy",
-        two_decimals("avg_danceability").alias("danceability_text"),
-        two_decimals("avg_energy").alias("energy_text"))
+        "country", *[f"avg_{m}" for m in metrics],
+        *[two_decimals(f"avg_{m}").alias(f"{m}_text") for m in metrics])
 
 
 def country_options(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,3 +105,20 @@ def test_results_ignore_row_order_and_partitioning(spark, sf001):
         return [tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in collect(df)]
     for job in cr.all_chart_jobs():
         assert rounded(cr.run_chart_job(rows, job)) == rounded(cr.run_chart_job(shuffled, job))
+
+
+def test_dashboard_views(rows):
+    from encore.plans import dashboard as d
+
+    profile = cr.audio_profile_per_country(rows)
+    one = d.country_energy_view_of(profile, "France").collect()
+    assert [tuple(r) for r in one] == [("France", 0.625, 0.5, "0.62", "0.50")]
+    assert d.country_energy_view_of(profile, "Nowhere").count() == 0
+    assert d.country_energy_view_of(profile, metric="energy").columns == ["country", "avg_energy", "energy_text"]
+    songs = d.country_top_song_view_of(cr.top_song_per_country(rows), "Japan").collect()
+    assert [tuple(r) for r in songs] == [("Japan", "Delta", 70, "70")]
+    options = [tuple(r) for r in d.country_options_of(cr.top_genre_per_country(rows)).orderBy("option_no").collect()]
+    assert options == [(1, "All Countries"), (2, "Chile"), (3, "France"), (4, "Japan")]
+    rollup = sorted((r["level"], r["genre"], r["artist"] or "", r["total_streams"])
+                    for r in d.genre_artist_rollup_of(cr.top_artist_per_genre(rows)).collect())
+    assert ("genre", "pop", "", 500) in rollup and ("artist", "pop", "Ed", 500) in rollup
