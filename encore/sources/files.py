@@ -22,23 +22,45 @@ CSV_READ_OPTIONS = {
 }
 
 
+def file_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """(file, header): the first line of every file under `path`, found on the executors.
+
+    The first line is the earliest row of the split that starts at offset 0.
+    """
+    lines = (spark.read.text(path)
+             .select(F.input_file_name().alias("file"), F.input_file_block_start().alias("start"),
+                     F.monotonically_increasing_id().alias("row"), F.col("value").alias("line")))
+    return lines.where(F.col("start") == 0).groupBy("file").agg(F.min_by("line", "row").alias("header"))
+
+
 def read_chart_csv(spark: SparkSession, path: str | list[str], columns: list[str] | None = None,
                    multi_line: bool = False) -> DataFrame:
     """Chart rows from CSV files with a header, every column nullable text.
 
-    Columns are chosen by header name, so the files may hold them in any
-    order and carry extra columns. An empty field reads as null; nothing is
-    trimmed, typed or dropped, so repeated rows stay repeated.
+    Columns are chosen by each file's own header, so files may hold them in
+    different orders and carry extra columns: files are grouped by header
+    layout (a handful of layouts, listed with their files) and each group is
+    read by name. An empty field reads as null; nothing is trimmed, typed or
+    dropped, so repeated rows stay repeated.
     """
     wanted = columns or CHART_COLUMNS
-    raw = (spark.read.options(**CSV_READ_OPTIONS)
-           .option("multiLine", "true" if multi_line else "false")
-           .csv(path))
-    present = set(raw.columns)
-    return raw.select([
-        (F.nullif(F.col(f"`{c}`"), F.lit("")) if c in present else F.lit(None).cast("string")).alias(c)
-        for c in wanted
-    ])
+    layouts = (file_headers(spark, path).groupBy("header")
+               .agg(F.collect_list("file").alias("files")).collect())
+    groups = [path] if len(layouts) <= 1 else [row["files"] for row in layouts]
+    parts = []
+    for files in groups:
+        raw = (spark.read.options(**CSV_READ_OPTIONS)
+               .option("multiLine", "true" if multi_line else "false")
+               .csv(files))
+        present = set(raw.columns)
+        parts.append(raw.select([
+            (F.nullif(F.col(f"`{c}`"), F.lit("")) if c in present else F.lit(None).cast("string")).alias(c)
+            for c in wanted
+        ]))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def write_chart_csv(df: DataFrame, path: str, files: int | None = None) -> None:

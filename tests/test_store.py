@@ -26,3 +26,14 @@ def test_csv_export_round_trip_keeps_text_exact(spark, scratch_dir):
     back = read_chart_csv(spark, path, columns=["a", "b", "c", "d"])
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(
         [("0100", " 5 ", 'say "hi", ok', None), ("1e3", None, "x\ty", "z")], key=repr)
+
+
+def test_csv_files_with_different_column_orders(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "mixed_orders")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "part-1.csv"), "w", encoding="utf-8") as fh:
+        fh.write('a,b,c\n1,2,3\n4,"x, ""y""",\n')
+    with open(os.path.join(folder, "part-2.csv"), "w", encoding="utf-8") as fh:
+        fh.write("c,a,extra,b\n30,10,zz,20\n")
+    got = sorted(map(tuple, read_chart_csv(spark, folder, columns=["a", "b", "c"]).collect()), key=repr)
+    assert got == sorted([("1", "2", "3"), ("4", 'x, "y"', None), ("10", "20", "30")], key=repr)
