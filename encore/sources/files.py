@@ -63,10 +63,10 @@ def read_chart_csv(spark: SparkSession, path: str | list[str], columns: list[str
     return out
 
 
-def write_chart_csv(df: DataFrame, path: str, files: int | None = None) -> None:
+def write_chart_csv(df: DataFrame, path: str, files: int | None = None, mode: str = "overwrite") -> None:
     """Write rows as CSV with a header; nulls become empty fields, inner quotes are doubled."""
     out = df.repartition(files) if files else df
-    (out.write.mode("overwrite")
+    (out.write.mode(mode)
      .option("header", "true").option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("emptyValue", "").csv(path))
