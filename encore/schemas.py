@@ -95,6 +95,9 @@ EXPORT_TO_EVENT = {
     "key": "music_key",
 }
 
+# Columns of a listen-export file, in their usual order.
+EXPORT_COLUMNS = [*EXPORT_TO_EVENT, "source_app"]
+
 # Whole-field tokens that a listen export uses for a missing value.
 MISSING_TOKENS = [
     "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",

@@ -72,19 +72,25 @@ def write_chart_csv(df: DataFrame, path: str, files: int | None = None, mode: st
      .option("emptyValue", "").csv(path))
 
 
-def read_listen_csv(spark: SparkSession, path: str | list[str], header: list[str]) -> DataFrame:
-    """Listen-export CSV files: lines with more fields than `header` are skipped, short ones padded.
-
-    Files are read as text lines and split with the quote-aware field splitter,
-    so a line whose extra field is empty still counts as too long (a CSV
-    reader cannot tell that field from a missing one). Header lines and empty
-    lines are skipped; empty fields become null; all values stay text, and
+def read_listen_csv(spark: SparkSession, path: str | list[str], header: list[str] | None = None) -> DataFrame:
+    """Listen-export CSV files: lines with more fields than their header are skipped, short ones padded.
+
+    Files are read as text lines and split with the quote-aware field
+    splitter, so a line whose extra field is empty still counts as too long
+    (a CSV reader cannot tell that field from a missing one). Each file's own
+    first line is its header, unless `header` gives one for all files; the
+    columns returned are the given header, or the export's usual columns.
+    Empty lines give no row; empty fields become null; values stay text, and
     `normalize_listens` types them.
     """
-    from encore.operators.export_lines import fields_by_header
-
-    lines = spark.read.text(path).select(F.col("value").alias("line"))
-    return fields_by_header(lines, header)
+    from encore.operators.export_lines import fields_by_file_header, fields_by_header
+    from encore.schemas import EXPORT_COLUMNS
+
+    if header is not None:
+        lines = spark.read.text(path).select(F.col("value").alias("line"))
+        return fields_by_header(lines, header)
+    lines = spark.read.text(path).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
+    return fields_by_file_header(lines, file_headers(spark, path), EXPORT_COLUMNS)
 
 
 def read_track_catalog_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:

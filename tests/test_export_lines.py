@@ -78,8 +78,9 @@ def test_csv_reader_and_normaliser_match_the_line_parser(spark, sf001, scratch_d
         with open(os.path.join(folder, f"{i}.csv"), "w", encoding="utf-8") as fh:
             fh.write("\n".join(g["line"]) + "\n")
         header = g["line"].iloc[0].split(",")
-    got = el.normalize_listens(read_listen_csv(spark, folder, header)).toPandas()
-    assert _rows(got) == _rows(el.export_events(listen_lines(spark, sf001)).toPandas())
+    expected = _rows(el.export_events(listen_lines(spark, sf001)).toPandas())
+    assert _rows(el.normalize_listens(read_listen_csv(spark, folder, header)).toPandas()) == expected
+    assert _rows(el.normalize_listens(read_listen_csv(spark, folder)).toPandas()) == expected
 
 
 def test_csv_reader_edge_cases(spark, scratch_dir):
