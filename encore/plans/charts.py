@@ -13,7 +13,7 @@ from encore.operators import chart_rankings as cr
 from encore.schemas import CHART_COLUMNS
 from encore.sources.store import ResultStore
 from encore.sources.tables import chart_history
-from encore.sources.workspace import default_store_root, materialize
+from encore.sources.workspace import default_store_root, ensure_checkpoint_dir, materialize
 
 
 def chart_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,8 +86,15 @@ def refresh_chart_results(spark: SparkSession, rows: DataFrame, store: ResultSto
 
 def chart_results_refresh(spark: SparkSession, tables_dir: str, store: ResultStore | None = None) -> DataFrame:
     """Refresh the five result tables from the landed chart history into the default store."""
-    from encore.sources.workspace import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     store = store or ResultStore(default_store_root(spark))
     return refresh_chart_results(spark, chart_rows(spark, tables_dir), store)
+
+
+def refresh_chart_results_from_export(spark: SparkSession, export_path: str, store: ResultStore,
+                                      year: int = 2020) -> DataFrame:
+    """Rebuild the five result tables from chart-history CSV files, read once as text by header name."""
+    from encore.sources.files import read_chart_csv
+
+    ensure_checkpoint_dir(spark)
+    return refresh_chart_results(spark, read_chart_csv(spark, export_path), store, year)

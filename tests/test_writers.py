@@ -76,3 +76,17 @@ def test_event_table_serves_the_event_jobs(spark, sf001, scratch_dir):
             assert rows(job(spark, sf001)) == direct[job.__name__]
     finally:
         spark.conf.unset(listens.EVENTS_TABLE_CONF)
+
+
+def test_refresh_from_csv_export(spark, sf001, scratch_dir):
+    from encore.sources.files import write_chart_csv
+
+    export = os.path.join(scratch_dir, "export_for_refresh")
+    write_chart_csv(charts.chart_rows(spark, sf001), export, files=3)
+    store = ResultStore(os.path.join(scratch_dir, "refresh_csv"))
+    got = {r["table_name"]: r["row_count"] for r in
+           charts.refresh_chart_results_from_export(spark, export, store).collect()}
+    expected = {r["table_name"]: r["row_count"] for r in
+                charts.refresh_chart_results(spark, charts.chart_rows(spark, sf001),
+                                             ResultStore(os.path.join(scratch_dir, "refresh_parquet"))).collect()}
+    assert got == expected
