@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from encore.plans import charts, exports, listens
 from encore.sources.messages import Topic
 from encore.sources.store import ResultStore
@@ -86,7 +88,10 @@ def test_refresh_from_csv_export(spark, sf001, scratch_dir):
     store = ResultStore(os.path.join(scratch_dir, "refresh_csv"))
     got = {r["table_name"]: r["row_count"] for r in
            charts.refresh_chart_results_from_export(spark, export, store).collect()}
+    # The export reads empty strings back as null, so compare with the table read that way.
+    rows = charts.chart_rows(spark, sf001)
+    as_read = rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in rows.columns])
     expected = {r["table_name"]: r["row_count"] for r in
-                charts.refresh_chart_results(spark, charts.chart_rows(spark, sf001),
+                charts.refresh_chart_results(spark, as_read,
                                              ResultStore(os.path.join(scratch_dir, "refresh_parquet"))).collect()}
     assert got == expected
