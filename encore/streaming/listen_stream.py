@@ -73,7 +73,13 @@ def publish_processed(processed: DataFrame, topic: Topic, run: StreamRun) -> Str
 
 
 def batch_counts(query: StreamingQuery, name: str = BATCH_METRIC) -> list[tuple[int, int]]:
-    """(batch_id, records) of every reported micro-batch that held at least one message."""
+    """(batch_id, records) of every reported micro-batch that held at least one message.
+
+    Reads the query's recent progress, which keeps the last
+    `spark.sql.streaming.numRecentProgressUpdates` batches (100 by default);
+    a query that runs for longer should be read while it runs, or from a
+    `StreamingQueryListener`.
+    """
     out = {}
     for progress in query.recentProgress:
         metrics = progress.get("observedMetrics") or {}
