@@ -42,11 +42,27 @@ def _from_kafka(df: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("value"))
 
 
+def kafka_read_options(topic: Topic, starting_offsets: str = "latest", spread: int | None = None,
+                       batch: bool = False) -> dict[str, str]:
+    """Options for subscribing to a Kafka topic: a stream never fails on lost offsets."""
+    opts = {**topic.options, "subscribe": topic.name,
+            "startingOffsets": "earliest" if batch else starting_offsets}
+    if not batch:
+        opts["failOnDataLoss"] = "false"
+    if spread:
+        opts["minPartitions"] = str(spread)
+    return opts
+
+
+def kafka_write_options(topic: Topic) -> dict[str, str]:
+    """Options for publishing unkeyed messages to a Kafka topic."""
+    return {**topic.options, "topic": topic.name}
+
+
 def read_messages(spark: SparkSession, topic: Topic) -> DataFrame:
     """All messages of a topic as a batch DataFrame."""
     if topic.fmt == "kafka":
-        return _from_kafka(spark.read.format("kafka").options(**topic.options)
-                           .option("subscribe", topic.name).option("startingOffsets", "earliest").load())
+        return _from_kafka(spark.read.format("kafka").options(**kafka_read_options(topic, batch=True)).load())
     return spark.read.format(topic.fmt).schema(LANDED_MESSAGE_SCHEMA).load(topic.path)
 
 
@@ -59,12 +75,8 @@ def read_message_stream(spark: SparkSession, topic: Topic, max_files_per_trigger
     file would otherwise feed to one task, are hash-spread by topic position.
     """
     if topic.fmt == "kafka":
-        reader = (spark.readStream.format("kafka").options(**topic.options)
-                  .option("subscribe", topic.name).option("startingOffsets", starting_offsets)
-                  .option("failOnDataLoss", "false"))
-        if spread:
-            reader = reader.option("minPartitions", str(spread))
-        return _from_kafka(reader.load())
+        opts = kafka_read_options(topic, starting_offsets, spread)
+        return _from_kafka(spark.readStream.format("kafka").options(**opts).load())
     reader = spark.readStream.format(topic.fmt).schema(LANDED_MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -76,6 +88,6 @@ def publish_messages(df: DataFrame, topic: Topic) -> None:
     """Append the `value` column of a batch DataFrame to a topic, one message per row."""
     values = df.select(F.col("value").cast("string").alias("value"))
     if topic.fmt == "kafka":
-        values.write.format("kafka").options(**topic.options).option("topic", topic.name).save()
+        values.write.format("kafka").options(**kafka_write_options(topic)).save()
     else:
         values.write.mode("append").format(topic.fmt).save(topic.path)

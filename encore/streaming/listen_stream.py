@@ -22,7 +22,7 @@ from encore.functions.time import event_time, hour_start, utc_date
 from encore.operators import events as ev
 from encore.operators.joins import broadcast_if_small
 from encore.schemas import EVENT_FIELD_NAMES, EVENT_SCHEMA
-from encore.sources.messages import Topic
+from encore.sources.messages import Topic, kafka_write_options
 from encore.sources.workspace import materialize
 
 PROCESSED_SCHEMA = T.StructType([*EVENT_SCHEMA.fields,
@@ -68,7 +68,7 @@ def publish_processed(processed: DataFrame, topic: Topic, run: StreamRun) -> Str
     values = ev.encode_events(processed, [*EVENT_FIELD_NAMES, "processing_timestamp_utc"])
     writer = values.writeStream.outputMode("append")
     if topic.fmt == "kafka":
-        return start_query(writer.format("kafka").options(**topic.options).option("topic", topic.name), run)
+        return start_query(writer.format("kafka").options(**kafka_write_options(topic)), run)
     return start_query(writer.format(topic.fmt), run, topic.path)
 
 
