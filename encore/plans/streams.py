@@ -63,7 +63,7 @@ def latest_now_playing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listen_event_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the archive stream: decoded events appended to a table partitioned by event date."""
     base, run = _run(spark, "listen_event_archive")
-    decoded = ls.process_listen_stream(ls.message_stream(spark, tables_dir))
+    decoded = ls.process_listen_stream(ls.message_stream(spark, tables_dir, spread=False))
     path = f"{base}/archive"
     ls.run_to_end(lambda: ls.archive_events(decoded, path, run))
     return spark.read.parquet(path).select(

@@ -173,11 +173,17 @@ def landed_topic(tables_dir: str, name: str = "listen_messages") -> Topic:
     return Topic(name=name, fmt="parquet", path=f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
-def message_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def message_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
+                   spread: bool = True) -> DataFrame:
+    """The landed topic as a stream; `spread` hash-spreads decoding over all task slots.
+
+    Jobs whose cost is writing many date partitions rather than decoding read
+    it unspread, so each batch writes fewer, larger files.
+    """
     from encore.sources.messages import read_message_stream
 
     return read_message_stream(spark, landed_topic(tables_dir), max_files_per_trigger,
-                               spread=spark.sparkContext.defaultParallelism)
+                               spread=spark.sparkContext.defaultParallelism if spread else None)
 
 
 def _upsert_by_key(batch: DataFrame, path: str, key: list[str], buckets: int) -> None:
