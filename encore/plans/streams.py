@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.operators import events as ev
 from encore.sources.messages import Topic
 from encore.sources.tables import track_catalog
 from encore.sources.workspace import fresh_dir
@@ -52,12 +53,13 @@ def now_playing_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_now_playing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the processing stream and keep the single most recently received track."""
+    """Run the processing stream and keep the single most recently received track, with its catalog name."""
     base, run = _run(spark, "latest_now_playing")
     processed = ls.process_listen_stream(ls.message_stream(spark, tables_dir))
     path = f"{base}/latest"
     ls.run_to_end(lambda: ls.keep_latest(processed, path, run))
-    return spark.read.parquet(path)
+    names = ev.track_name_dimension(track_catalog(spark, tables_dir)).select("track_id", "track_name")
+    return spark.read.parquet(path).join(names, "track_id", "left")
 
 
 def listen_event_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
