@@ -16,8 +16,11 @@ def _col(c: str | Column) -> Column:
 
 
 def json_member(c: str | Column, schema: str) -> Column:
-    """Parse a JSON object text into a struct of the wanted members; anything else is null."""
-    return F.from_json(_col(c), schema, {"mode": "PERMISSIVE"})
+    """Parse a JSON object text into a struct of the wanted members; anything else is null.
+
+    Strict JSON: single-quoted (Python-literal) text does not count as an object.
+    """
+    return F.from_json(_col(c), schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
 def place(c: str | Column) -> Column:
