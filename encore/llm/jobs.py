@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import jaccard_join, line_quality, packing, quality_rules, secret_scan, source_mixing, url_rules
+from encore.llm import (
+    jaccard_join,
+    line_quality,
+    nearest_vectors,
+    packing,
+    quality_rules,
+    secret_scan,
+    source_mixing,
+    surrogates,
+    url_rules,
+)
 from encore.sources.tables import read_table
 
 #: Example page rules: (host, path, action).
@@ -73,3 +83,15 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near duplicates."""
     return jaccard_join.document_groups(read_table(spark, tables_dir, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest_vectors.nearest_vectors(read_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with surrogates in place of personal data. `spark.encore.surrogateKey` sets the secret key."""
+    key = spark.conf.get("spark.encore.surrogateKey", "encore")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key)
