@@ -13,6 +13,7 @@ from encore.llm import (
     nearest_vectors,
     packing,
     quality_rules,
+    repeated_passages,
     secret_scan,
     source_mixing,
     surrogates,
@@ -95,3 +96,16 @@ def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> Dat
     key = spark.conf.get("spark.encore.surrogateKey", "encore")
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, key)
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how much of it repeats text found elsewhere, and a digest of the rest."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = repeated_passages.repeated_passages(docs).select(
+        "doc_id", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    body = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    whole = docs.select("doc_id", F.length(body).cast("long").alias("n_bytes"), F.sha2(body, 256).alias("whole"))
+    return whole.join(cut, "doc_id", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept_sha256", "whole").alias("kept_sha256"))

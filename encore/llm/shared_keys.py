@@ -31,7 +31,8 @@ def shared_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Keys], size
     """(owner, shared, common): the slots of each owner whose key occurs at least twice, or `common` times.
 
     `keys_of` gives (owners, slots, keys) of a batch, equally long; an owner is a
-    document's id and a slot any number from 0 that the caller knows a key by.
+    document's id and a slot any number from 0 that the caller knows a key by; a
+    key with slot -1 counts but is not reported.
     An owner may come in several rows, and one without a shared key has none.
     Buckets are four times the session's shuffle partitions, so partitions that
     fit into memory make buckets that do. `sized_by` names the text or binary
@@ -82,9 +83,10 @@ def shared_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Keys], size
         _, group = np.unique(keys, return_inverse=True)
         times = np.bincount(group, counts)[group] if len(keys) else np.zeros(0)
         shared = (times >= 2) & (slots >= 0)
-        known = column("known_owners", "<i8")
+        known, known_slots = column("known_owners", "<i8"), column("known_slots", "<i4")
+        known, known_slots = known[known_slots >= 0], known_slots[known_slots >= 0]
         owners = np.concatenate([owners[shared], known])
-        slots = np.concatenate([slots[shared], column("known_slots", "<i4")])
+        slots = np.concatenate([slots[shared], known_slots])
         often = np.concatenate([times[shared] >= common, np.ones(len(known), dtype=bool)])
         order = np.argsort(owners, kind="stable")
         owners, slots, often = owners[order], slots[order], often[order]
