@@ -30,6 +30,8 @@ from encore.sources.workspace import materialize
 
 #: A shingle is common when so many different sets have it in their prefix.
 COMMON = 48
+#: Bits of a set's sketch; a bit is set when some shingle falls on it.
+SKETCH = 512
 
 
 def prefix_size(n: int) -> int:
@@ -64,8 +66,8 @@ def _set_prefixes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nda
             np.concatenate([*sets, np.zeros(0, dtype=np.uint64)]))
 
 
-def signatures(shingles: np.ndarray, shared: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Rare shared prefix shingles, and pairs of common ones.
+def signatures(shingles: np.ndarray, shared: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rare shared prefix shingles, and fingerprints of pairs of common ones.
 
     Two sets alike share at least m = `least_shared` prefix shingles. Dealt into
     fewer than m classes by fingerprint, two of them meet in one class, so only
@@ -75,8 +77,8 @@ def signatures(shingles: np.ndarray, shared: np.ndarray, common: np.ndarray) ->
     rare, often = shingles[np.setdiff1d(shared, common)], np.sort(shingles[common])
     most = least_shared(len(shingles)) - 1
     if most < 1:
-        return np.concatenate([rare, often])
-    found = [rare]
+        return rare, often
+    found = [often[:0]]
     for classes in (1 << (most.bit_length() - 1), 1 << most.bit_length()):
         kind = mix(often) % np.uint64(classes)
         order = np.argsort(kind, kind="stable")
@@ -86,29 +88,53 @@ def signatures(shingles: np.ndarray, shared: np.ndarray, common: np.ndarray) ->
             if not same.any():
                 break
             found.append(mix(mix(members[:-gap][same]) + members[gap:][same] + np.uint64(classes)))
-    return np.unique(np.concatenate(found))
+    return rare, np.unique(np.concatenate(found))
+
+
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Eight numbers whose bits tell where the set's shingles fall."""
+    bits = np.zeros(SKETCH, dtype=bool)
+    bits[(shingles >> np.uint64(11)) % np.uint64(SKETCH)] = True
+    return np.packbits(bits).view(np.int64)
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        sets = [s.astype("<u8").tobytes() for s in shingle_sets(batch.column("text"))]
+        found = shingle_sets(batch.column("text"))
+        sets = [s.astype("<u8").tobytes() for s in found]
         yield pa.record_batch([batch.column("doc_id"), pa.array([len(s) // 8 for s in sets], pa.int64()),
                                pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
-                               pa.array(sets, pa.binary())], ["doc_id", "n", "digest", "shingles"])
+                               pa.array([sketch(s) for s in found], pa.list_(pa.int64())), pa.array(sets, pa.binary())],
+                              ["doc_id", "n", "digest", "sketch", "shingles"])
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per signature. `rare` is 1 for a single shingle; `often` counts the set's common prefix shingles."""
     for batch in slices(batches, "shingles"):
-        keys = [signatures(s, np.array(shared), np.array(common, dtype=np.int64)) for s, shared, common in
-                zip(_stored_sets(batch), batch.column("shared").to_pylist(), batch.column("common").to_pylist(), strict=True)]
-        sizes = [len(k) for k in keys]
-        yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)),
+        common = [np.array(c, dtype=np.int64) for c in batch.column("common").to_pylist()]
+        keys = [signatures(s, np.array(shared), c) for s, shared, c in
+                zip(_stored_sets(batch), batch.column("shared").to_pylist(), common, strict=True)]
+        sizes = [len(rare) + len(pairs) for rare, pairs in keys]
+        rare = [np.arange(n) < len(single) for n, (single, _) in zip(sizes, keys, strict=True)]
+        yield pa.record_batch([pa.array(np.concatenate([x for k in keys for x in k]).view(np.int64)),
                                pa.array(np.repeat(batch.column("doc_id").to_numpy(), sizes)),
-                               pa.array(np.repeat(batch.column("n").to_numpy(), sizes))], ["key", "doc_id", "n"])
+                               pa.array(np.repeat(batch.column("n").to_numpy(), sizes)),
+                               pa.array(np.concatenate(rare).astype(np.int32)),
+                               pa.array(np.repeat([len(c) for c in common], sizes).astype(np.int32))],
+                              ["key", "doc_id", "n", "rare", "often"])
 
 
 def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The (a, b) of `pairs` whose whole sets are alike."""
+    """The (a, b) of `pairs` whose whole sets are alike.
+
+    Sets alike differ in at most a seventh of their summed sizes, and in no more
+    bits of their sketches than that. Only pairs that pass this are compared whole.
+    """
+    one = sets.select(F.col("doc_id").alias("a"), F.col("n").alias("of_a"), F.col("sketch").alias("bits_a"))
+    two = sets.select(F.col("doc_id").alias("b"), F.col("n").alias("of_b"), F.col("sketch").alias("bits_b"))
+    differing = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(SKETCH // 64)), F.lit(0))
+    pairs = materialize(pairs.join(one, "a").join(two, "b").where(7 * differing <= F.col("of_a") + F.col("of_b"))
+                        .select("a", "b"), "likely_pairs")
     a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
 
@@ -143,7 +169,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     open_docs = (found.groupBy("owner").agg(F.sum(F.size("shared")).alias("times"), F.min(F.array_min("shared")).alias("need"))
                  .where("times >= need").select(F.col("owner").alias("doc_id")).transform(materialize, "open_documents"))
     sets = materialize(docs.join(open_docs, "doc_id").mapInArrow(
-        _shingles, "doc_id long, n long, digest binary, shingles binary").where("n > 0"), "shingle_sets")
+        _shingles, "doc_id long, n long, digest binary, sketch array<long>, shingles binary").where("n > 0"), "shingle_sets")
     copies = materialize(sets.select("doc_id", "digest").join(
         sets.groupBy("digest").agg(F.min("doc_id").alias("first")), "digest").select("doc_id", "first", "digest"), "equal_sets")
     firsts = copies.where("doc_id = first").select("doc_id", "digest").distinct()
@@ -151,7 +177,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     slots = slots_of_owners(shared_keys(sets, _set_prefixes, "shingles", COMMON)).withColumnRenamed("owner", "doc_id")
     signed = materialize(sets.join(slots, "doc_id").where(F.size("shared") >= 1 + F.floor(F.ceil(F.col("n") * 0.75) / 12))
-                         .mapInArrow(_signed, "key long, doc_id long, n long"), "signatures")
+                         .mapInArrow(_signed, "key long, doc_id long, n long, rare int, often int"), "signatures")
     # Eight different orders choose the leaders, so that a group does not hang on one of its members.
     lead = F.min_by(F.struct("doc_id", "n"), F.xxhash64(F.pmod("key", F.lit(8)), "doc_id")).alias("lead")
     leaders = signed.groupBy("key").agg(lead, F.count(F.lit(1)).alias("sets")).where("sets > 1").select("key", "lead")
@@ -164,8 +190,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = signed.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
     split = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
     placed = materialize(placed.join(split, "key"), "open_signatures")
-    other = placed.select("key", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
-    rest = (placed.withColumnRenamed("doc_id", "a").join(other, "key").where(f"group < other and {fits}").select("a", "b").distinct())
+    other = placed.select("key", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("often").alias("also"),
+                          F.col("group").alias("other"))
+    # Sets alike share enough prefix shingles: the rare ones that met here, and at most all common ones.
+    rest = (placed.withColumnRenamed("doc_id", "a").join(other, "key").where(f"group < other and {fits}")
+            .groupBy("a", "b").agg(F.sum("rare").alias("met"), F.first(F.least("often", "also")).alias("may"),
+                                   F.first(F.greatest("n", "m")).alias("n"))
+            .where("met + may >= 1 + floor(ceil(n * 0.75) / 12)").select("a", "b"))
     links = links.union(materialize(_alike(rest, sets), "more_links"))
     same = copies.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     return _groups(materialize(links.union(same), "all_links")).withColumnRenamed("group", "component_id")

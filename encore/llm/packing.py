@@ -46,7 +46,7 @@ class WordTokenizer:
     the punctuation after them; every other word is encoded as a text of its own.
     """
 
-    MOST_WORDS = 1_500_000
+    MOST_WORDS = 600_000
     _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
     def __init__(self, path: str):
