@@ -46,8 +46,10 @@ def lenient_long(c: str | Column) -> Column:
     NaN, infinity, other text and values beyond 64 bits give null.
     """
     trimmed = F.regexp_replace(_col(c), r"\A\s+|\s+\z", "")
+    # Plain decimals never pass through a double, which is exact up to 2^53 only.
     as_double = F.when(trimmed.rlike(SIGNED_NUMBER), trimmed.try_cast("double"))
-    return as_double.try_cast("bigint")
+    return F.when(trimmed.rlike(r"\A[+-]?\d+(\.\d*)?\z"), F.substring_index(trimmed, ".", 1).try_cast("bigint")).otherwise(
+        F.when(F.abs(as_double) < float(2**63), as_double.try_cast("bigint")))
 
 
 def thousands(c: str | Column) -> Column:

@@ -30,7 +30,7 @@ from encore.schemas import (
 )
 
 _CORRUPT = "_unreadable"
-_CORRUPT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_CORRUPT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 _TYPED_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField(_CORRUPT, T.StringType())])
 _TEXT_SCHEMA = T.StructType([*EVENT_TEXT_SCHEMA.fields, T.StructField(_CORRUPT, T.StringType())])
 # Reads no field at all: flags only text that is not one complete JSON object.

@@ -43,6 +43,8 @@ def connected_components(membership: DataFrame, node: str, group: str, max_round
         labels = new.select(node, "label")
         if new.where(F.col("label") != F.col("old")).isEmpty():
             break
+    else:
+        raise RuntimeError(f"components still changed after {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(node, F.col("label").alias("component_id"), "component_size")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import chart_documents as cd
 from encore.schemas import DAILY_CHART_TABLE
-from encore.sources.store import ResultStore, write_dated_snapshot
+from encore.sources.store import ResultStore, stored_rows, write_dated_snapshot
 from encore.sources.tables import chart_payloads
 from encore.sources.workspace import default_store_root, ensure_checkpoint_dir, materialize
 
@@ -73,10 +73,7 @@ def merge_documents(spark: SparkSession, docs: DataFrame, table_path: str) -> Da
     """
     ensure_checkpoint_dir(spark)
     incoming = cd.chart_entries(docs).select(*CHART_COLUMNS, "fetched_at")
-    try:
-        stored = spark.read.parquet(table_path)
-    except Exception:  # first batch: nothing stored yet
-        stored = None
+    stored = stored_rows(spark, table_path)
     if stored is not None:
         touched = incoming.select(*cd.KEY).distinct()
         current = stored.join(touched, cd.KEY, "left_semi").select(*CHART_COLUMNS, "fetched_at")

@@ -43,12 +43,12 @@ def _from_kafka(df: DataFrame) -> DataFrame:
 
 
 def kafka_read_options(topic: Topic, starting_offsets: str = "latest", spread: int | None = None,
-                       batch: bool = False) -> dict[str, str]:
-    """Options for subscribing to a Kafka topic: a stream never fails on lost offsets."""
+                       batch: bool = False, skip_lost: bool = False) -> dict[str, str]:
+    """Options for subscribing to a Kafka topic. A stream fails on lost offsets unless `skip_lost` says to go on."""
     opts = {**topic.options, "subscribe": topic.name,
             "startingOffsets": "earliest" if batch else starting_offsets}
     if not batch:
-        opts["failOnDataLoss"] = "false"
+        opts["failOnDataLoss"] = "false" if skip_lost else "true"
     if spread:
         opts["minPartitions"] = str(spread)
     return opts

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _PATH_FORMATS = {"parquet", "orc", "json", "csv", "text", "delta"}
@@ -49,3 +50,13 @@ def write_dated_snapshot(df: DataFrame, path: str, date_column: str = "chart_dat
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .partitionBy(date_column)
      .csv(path))
+
+
+def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None if nothing is there yet. Any other read error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

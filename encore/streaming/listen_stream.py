@@ -23,6 +23,7 @@ from encore.operators import events as ev
 from encore.operators.joins import broadcast_if_small
 from encore.schemas import EVENT_FIELD_NAMES, EVENT_SCHEMA
 from encore.sources.messages import Topic, kafka_write_options
+from encore.sources.store import stored_rows
 from encore.sources.workspace import materialize
 
 PROCESSED_SCHEMA = T.StructType([*EVENT_SCHEMA.fields,
@@ -195,10 +196,7 @@ def _upsert_by_key(batch: DataFrame, path: str, key: list[str], buckets: int) ->
     """
     spark = batch.sparkSession
     incoming = batch.withColumn("bucket", F.pmod(F.hash(*key), F.lit(buckets)))
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:  # first batch: no table yet
-        stored = None
+    stored = stored_rows(spark, path)
     if stored is not None:
         touched = incoming.select("bucket").distinct()
         kept = (stored.join(touched, "bucket", "left_semi")
