@@ -118,20 +118,22 @@ def k_nearest(vectors: DataFrame, key: str, features: Sequence[str], k: int = 10
         expected = (wanted * math.prod(extent) / (ball * n)) ** (1.0 / d)
         start = max(1, min(per_dim - 1, math.ceil(expected / min_width)))
     found = []
+    searched = cells
     top = search(cells, F.lit(start), "knn_round")
     while True:
         found.append(top.where("closed").select("q_id", "neighbour_no", "n_id", "distance"))
-        # Each open row searches again with a block wide enough for the k-th distance it
-        # already has (or everything when it found fewer than k), so it closes next time.
-        reopen = (top.where(~F.col("closed") & (F.col("neighbour_no") == 1))
-                  .select(F.col("q_id").alias("__id"),
-                          F.when(F.col("found") >= F.lit(wanted), radius_for(F.col("kth")))
-                          .otherwise(F.lit(per_dim - 1)).alias("next_r")))
+        # Each open row searches again, at least one cell further than before: as far as the
+        # k-th distance it already has, or everywhere when it found fewer than k, even none.
+        first = top.where("neighbour_no = 1").select(F.col("q_id").alias("__id"), "closed", "found", "kth", "r")
+        further = F.least(F.greatest(radius_for(F.col("kth")), F.col("r") + 1), F.lit(per_dim - 1))
+        reopen = (searched.select("__id").join(first, "__id", "left").where(~F.coalesce("closed", F.lit(False)))
+                  .select("__id", F.when(F.col("found") >= F.lit(wanted), further).otherwise(F.lit(per_dim - 1)).alias("next_r")))
         if start >= per_dim - 1:
             break
         open_q = materialize(cells.join(reopen, "__id"), "knn_open")
         if open_q.isEmpty():
             break
+        searched = open_q
         top = search(open_q, F.greatest(F.col("next_r"), F.lit(start + 1)), "knn_round")
     result = reduce(lambda a, b: a.unionByName(b), found)
     q_keys = ids.select(F.col(key).alias(key), F.col("__id").alias("q_id"))

@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 
 from encore.operators.graph import co_membership_edges, connected_components, pagerank
 from encore.operators.neighbours import k_nearest
@@ -125,3 +126,16 @@ def test_k_nearest_multi_round_path_is_exact(spark):
             have = got[ids[me]]
             assert [have[n][0] for n in range(1, 11)] == [ids[b] for b in best]
             assert all(math.isclose(have[n + 1][1], row[b], abs_tol=1e-12) for n, b in enumerate(best))
+
+
+def test_k_nearest_keeps_isolated_rows_and_ends_on_regular_points(spark):
+    points = [(a / 10, b / 10, c / 10) for a in range(6) for b in range(6) for c in range(4)] + [(40.0, 40.0, 40.0)]
+    rows = [(f"t{i:04d}", *p) for i, p in enumerate(points)]
+    df = spark.createDataFrame(rows, "id string, x double, y double, z double")
+    got = {}
+    for r in k_nearest(df, "id", ["x", "y", "z"], k=8, rows_per_cell=0.2, coarse_grid=1).collect():
+        got.setdefault(r["id"], []).append(r["distance"])
+    assert len(got) == len(points)
+    for (key, *p) in rows:
+        want = sorted(math.dist(p, q) for other, *q in rows if other != key)[:8]
+        assert sorted(got[key]) == pytest.approx(want)
