@@ -33,8 +33,6 @@ _CORRUPT = "_unreadable"
 _CORRUPT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 _TYPED_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField(_CORRUPT, T.StringType())])
 _TEXT_SCHEMA = T.StructType([*EVENT_TEXT_SCHEMA.fields, T.StructField(_CORRUPT, T.StringType())])
-# Reads no field at all: flags only text that is not one complete JSON object.
-_OBJECT_PROBE = T.StructType([T.StructField(_CORRUPT, T.StringType())])
 
 
 def _text(value: str | Column) -> Column:
@@ -43,9 +41,27 @@ def _text(value: str | Column) -> Column:
 
 
 def is_json_object(value: str | Column = "value") -> Column:
-    """True when the text is one complete JSON object (NaN number tokens allowed)."""
-    probe = F.from_json(_text(value), _OBJECT_PROBE, _CORRUPT_OPTIONS)
-    return probe.isNotNull() & probe[_CORRUPT].isNull()
+    """True when the text is one complete JSON object and nothing more (NaN number tokens allowed).
+
+    The JSON parser ignores what follows the first value. So the text is read as
+    the first of two array items, and the second, marked by the text's own hash,
+    must come right after it.
+    """
+    text = _text(value)
+    mark = F.xxhash64(text).cast("string")
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"'), mark, F.lit('"}]')),
+                        "array<struct<_end:string>>", {"allowSingleQuotes": "false"})
+    alone = (F.size(items) == 2) & F.get(items, F.lit(0)).isNotNull() & (F.get(items, F.lit(1))["_end"] == mark)
+    return F.coalesce(alone, F.lit(False))
+
+
+def _field(typed: Column, text: Column, name: str) -> Column:
+    """One decoded field. The parser also takes quoted NaN and infinities for numbers; here they are null."""
+    if name not in MUSIC_DOUBLE_FIELDS:
+        return typed[name]
+    odd = F.isnan(typed[name]) | (F.abs(typed[name]) == F.lit(float("inf")))
+    quoted = text.rlike(rf'(?<!\\)"{name}"\s*:\s*"')
+    return F.when(odd, F.when(~quoted, typed[name])).otherwise(typed[name])
 
 
 def _typed_schema(fields: Sequence[str] | None) -> T.StructType:
@@ -61,12 +77,13 @@ def decoded_struct(value: str | Column = "value", fields: Sequence[str] | None =
 
     Only the listed fields are converted (all 23 by default); the parser skips
     the others, such as nested place objects a job never reads. A mistyped
-    field makes the parser flag the row while still returning the other
-    fields; a truncated document may return fields read before the cut. Only
-    flagged rows pay for a second check that tells the two apart.
+    field is null by itself; a truncated document may give the fields before
+    the cut, which the check for one whole object turns into null.
     """
+    names = list(fields) if fields is not None else EVENT_FIELD_NAMES
     typed = F.from_json(_text(value), _typed_schema(fields), _CORRUPT_OPTIONS)
-    return F.when(typed.isNotNull() & (typed[_CORRUPT].isNull() | is_json_object(value)), typed)
+    checked = F.transform(F.array(typed), lambda t: F.struct(*[_field(t, _text(value), f).alias(f) for f in names]))
+    return F.when(is_json_object(value), F.get(checked, F.lit(0)))
 
 
 def decode_events(messages: DataFrame, value: str = "value", keep: Sequence[str] = (),
@@ -79,11 +96,10 @@ def decode_events(messages: DataFrame, value: str = "value", keep: Sequence[str]
     into the filter and runs it twice.
     """
     parsed = messages.select(*keep, F.col(value).cast("string").alias("__value"),
+                             is_json_object(value).alias("__whole"),
                              F.from_json(F.col(value).cast("string"), _typed_schema(fields),
                                          _CORRUPT_OPTIONS).alias("__typed"))
-    typed = F.col("__typed")
-    valid = typed.isNotNull() & (typed[_CORRUPT].isNull() | is_json_object("__value"))
-    row = F.struct(*[F.when(valid, typed[f]).alias(f) for f in fields])
+    row = F.struct(*[F.when(F.col("__whole"), _field(F.col("__typed"), F.col("__value"), f)).alias(f) for f in fields])
     return parsed.select(*keep, F.inline(F.array(row)))
 
 

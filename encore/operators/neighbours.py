@@ -10,8 +10,7 @@ within that margin the answer is exact and the row is closed.
 
 The first search uses the radius that would hold k rows if they were spread
 evenly; each row still open then searches once more with a block wide enough
-for the k-th distance it already has, which always closes it. Grids too
-coarse to prune are searched whole in one round.
+for the k-th distance it already has, and further still until it is closed.
 
 Rows are handled by numeric ids that follow the key's order, so sorting
 candidates is cheap and ties still break by the key.
@@ -31,8 +30,6 @@ from encore.sources.workspace import materialize
 
 GRID_DIMS = 3
 ROWS_PER_CELL = 32
-# Grids with at most this many cells per side are searched whole in one round.
-COARSE_GRID = 5
 
 
 def _distance(features: Sequence[str]) -> Column:
@@ -40,7 +37,7 @@ def _distance(features: Sequence[str]) -> Column:
 
 
 def k_nearest(vectors: DataFrame, key: str, features: Sequence[str], k: int = 10,
-              rows_per_cell: int = ROWS_PER_CELL, coarse_grid: int = COARSE_GRID) -> DataFrame:
+              rows_per_cell: float = ROWS_PER_CELL) -> DataFrame:
     """(key, neighbour_no, neighbour_id, distance): the k closest other rows, ties by neighbour_id."""
     grid = list(features[:GRID_DIMS])
     spark = vectors.sparkSession
@@ -90,11 +87,8 @@ def k_nearest(vectors: DataFrame, key: str, features: Sequence[str], k: int = 10
         pairs = (q.join(cells, cell_cols).where(F.col("q_id") != F.col("__id"))
                  .select("q_id", "r", "margin", F.col("__id").alias("n_id"), _distance(features).alias("distance")))
         order = Window.partitionBy("q_id").orderBy("distance", "n_id")
-        # Written as "rank - 1 < k" rather than "rank <= k": with hundreds of
-        # candidates per row, a partial limit before the shuffle costs a full
-        # extra sort and saves little.
-        top = (pairs.withColumn("neighbour_no", F.row_number().over(order))
-               .where(F.col("neighbour_no") - F.lit(1) < F.lit(wanted)))
+        # Every task keeps its own k best per row before they are shuffled.
+        top = pairs.withColumn("neighbour_no", F.row_number().over(order)).where(F.col("neighbour_no") <= F.lit(wanted))
         per_q = Window.partitionBy("q_id")
         top = (top.withColumn("found", F.count(F.lit(1)).over(per_q))
                .withColumn("kth", F.max("distance").over(per_q)))
@@ -106,17 +100,13 @@ def k_nearest(vectors: DataFrame, key: str, features: Sequence[str], k: int = 10
         """Cells needed so that every face of the block is at least `distance` away."""
         return F.least(F.greatest(F.ceil(distance / F.lit(min_width)).cast("int"), F.lit(1)), F.lit(per_dim - 1))
 
-    if per_dim <= coarse_grid:
-        # A grid this coarse has too few cells to prune: search every cell at once.
-        start = per_dim - 1
-    else:
-        # Start from the radius that would hold k rows if they were spread evenly over the
-        # data's extent; rows in sparser regions get their own wider search afterwards.
-        extent = [max(stats[f"hi_{f}"] - stats[f"lo_{f}"], 1e-12) for f in features]
-        d = len(features)
-        ball = math.pi ** (d / 2) / math.gamma(d / 2 + 1)
-        expected = (wanted * math.prod(extent) / (ball * n)) ** (1.0 / d)
-        start = max(1, min(per_dim - 1, math.ceil(expected / min_width)))
+    # Start from the radius that would hold k rows if they were spread evenly over the
+    # data's extent; rows in sparser regions get their own wider search afterwards.
+    extent = [max(stats[f"hi_{f}"] - stats[f"lo_{f}"], 1e-12) for f in features]
+    d = len(features)
+    ball = math.pi ** (d / 2) / math.gamma(d / 2 + 1)
+    expected = (wanted * math.prod(extent) / (ball * n)) ** (1.0 / d)
+    start = max(1, min(per_dim - 1, math.ceil(expected / min_width)))
     found = []
     searched = cells
     top = search(cells, F.lit(start), "knn_round")

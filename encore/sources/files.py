@@ -8,6 +8,8 @@ quote, so a title holding commas or quotes never shifts the columns.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,8 @@ def read_chart_csv(spark: SparkSession, path: str | list[str], columns: list[str
     wanted = columns or CHART_COLUMNS
     layouts = (file_headers(spark, path).groupBy("header")
                .agg(F.collect_list("file").alias("files")).collect())
-    groups = [path] if len(layouts) <= 1 else [row["files"] for row in layouts]
+    # Spark reports file names as encoded URIs, and reads them as plain paths.
+    groups = [path] if len(layouts) <= 1 else [[unquote(f) for f in row["files"]] for row in layouts]
     parts = []
     for files in groups:
         raw = (spark.read.options(**CSV_READ_OPTIONS)
@@ -103,7 +106,8 @@ def read_chart_payload_files(spark: SparkSession, path: str | list[str]) -> Data
     """Landed chart documents, one JSON document per file, with the fixed nested schema.
 
     Files are expected under `chart_id=<id>/chart_date=<yyyy-MM-dd>/` folders;
-    partition discovery turns those into columns.
+    partition discovery turns those into columns. A document was fetched when
+    its file was written, so the later of two fetches of a day can be told.
     """
     docs = (spark.read.schema(CHART_PAYLOAD_SCHEMA)
             .option("multiLine", "true").option("mode", "PERMISSIVE")
@@ -112,6 +116,6 @@ def read_chart_payload_files(spark: SparkSession, path: str | list[str]) -> Data
     return docs.select(
         F.col("chart_id").cast("string").alias("chart_id"),
         F.col("chart_date").cast("date").alias("chart_date"),
-        F.current_timestamp().alias("fetched_at"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.when(F.col("chartEntryViewResponses").isNotNull(), payload).alias("payload"),
     )

@@ -42,6 +42,12 @@ def _from_kafka(df: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("value"))
 
 
+def _from_text(df: DataFrame) -> DataFrame:
+    """Published text lines have no topic position; they count as landed when their file was written."""
+    return df.select(F.lit(None).cast("int").alias("log_partition"), F.lit(None).cast("bigint").alias("log_offset"),
+                     F.col("_metadata.file_modification_time").alias("ingest_ts"), "value")
+
+
 def kafka_read_options(topic: Topic, starting_offsets: str = "latest", spread: int | None = None,
                        batch: bool = False, skip_lost: bool = False) -> dict[str, str]:
     """Options for subscribing to a Kafka topic. A stream fails on lost offsets unless `skip_lost` says to go on."""
@@ -63,6 +69,8 @@ def read_messages(spark: SparkSession, topic: Topic) -> DataFrame:
     """All messages of a topic as a batch DataFrame."""
     if topic.fmt == "kafka":
         return _from_kafka(spark.read.format("kafka").options(**kafka_read_options(topic, batch=True)).load())
+    if topic.fmt == "text":
+        return _from_text(spark.read.text(topic.path))
     return spark.read.format(topic.fmt).schema(LANDED_MESSAGE_SCHEMA).load(topic.path)
 
 
@@ -77,10 +85,13 @@ def read_message_stream(spark: SparkSession, topic: Topic, max_files_per_trigger
     if topic.fmt == "kafka":
         opts = kafka_read_options(topic, starting_offsets, spread)
         return _from_kafka(spark.readStream.format("kafka").options(**opts).load())
-    reader = spark.readStream.format(topic.fmt).schema(LANDED_MESSAGE_SCHEMA)
+    reader = spark.readStream.format(topic.fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.load(topic.path)
+    if topic.fmt == "text":
+        stream = _from_text(reader.load(topic.path))
+        return stream.repartition(spread) if spread else stream
+    stream = reader.schema(LANDED_MESSAGE_SCHEMA).load(topic.path)
     return stream.repartition(spread, "log_partition", "log_offset") if spread else stream
 
 

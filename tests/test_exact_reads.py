@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from encore.functions.text import lenient_long
-from encore.operators.events import is_json_object
+from encore.operators.cooccurrence import co_listen_pairs
+from encore.operators.events import decode_events, is_json_object, message_problem
+from encore.sources.files import read_chart_csv
+from encore.sources.messages import Topic, publish_messages, read_messages
 from encore.sources.store import stored_rows
 
 
@@ -28,3 +34,49 @@ def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
     (tmp_path / "broken" / "part-0.parquet").write_text("not a Parquet file")
     with pytest.raises(Exception, match="(?i)parquet|footer"):
         stored_rows(spark, str(tmp_path / "broken"))
+
+
+def test_text_around_one_object_is_not_an_event(spark):
+    good = ['{"event_id":"a"}', ' {"event_id":"a","x":{"y":[1]}} ', '{"event_id":"a","_end":5}']
+    bad = ['{"event_id":"a"} x', '{"event_id":"a"}{"event_id":"b"}', '{"event_id":"a"},{"event_id":"b"}', '{"event_id":"a"}]',
+           '{"event_id":"a"}}', '[{"event_id":"a"}]', '{"event_id":"a"', "null", "5", "", None]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(good + bad)], "i int, value string")
+    decoded = decode_events(rows, keep=["i"], fields=["event_id"]).orderBy("i")
+    assert [r["event_id"] for r in decoded.collect()] == ["a"] * len(good) + [None] * len(bad)
+
+
+def test_quoted_numbers_are_no_numbers(spark):
+    texts = ['"NaN"', '"Infinity"', '"0.5"', "0.5", "NaN"]
+    rows = spark.createDataFrame([(i, f'{{"music_energy": {v}}}') for i, v in enumerate(texts)], "i int, value string")
+    found = [r["music_energy"] for r in decode_events(rows, keep=["i"], fields=["music_energy"]).orderBy("i").collect()]
+    assert found[:4] == [None, None, None, 0.5] and math.isnan(found[4])
+    assert [r[0] for r in rows.orderBy("i").select(message_problem("value")).collect()] == ["bad_type"] * 3 + [None] * 2
+
+
+def test_busiest_listeners_count_without_making_pairs(spark):
+    """One listener played everything; every pair's count must still include them."""
+    plays = {("bot", t) for t in range(30)} | {(f"u{u}", t) for u in range(12) for t in range(30) if (u * t) % 5 == u % 3}
+    listened = spark.createDataFrame([(u, f"t{t:02}") for u, t in plays], "user_id string, track_id string")
+    by_track = {}
+    for u, t in plays:
+        by_track.setdefault(f"t{t:02}", set()).add(u)
+    for least in (1, 2, 3):
+        want = {(a, b, len(by_track[a] & by_track[b])) for a in by_track for b in by_track
+                if a < b and len(by_track[a] & by_track[b]) >= least}
+        assert {tuple(r)[:3] for r in co_listen_pairs(listened, least).collect()} == want
+
+
+def test_published_text_topic_reads_back(spark, scratch_dir):
+    topic = Topic("processed", fmt="text", path=f"{scratch_dir}/text_topic")
+    publish_messages(spark.createDataFrame([('{"event_id":"a"}',)], "value string"), topic)
+    [row] = read_messages(spark, topic).collect()
+    assert row["value"] == '{"event_id":"a"}' and row["log_offset"] is None and row["ingest_ts"] is not None
+
+
+def test_chart_files_of_two_layouts_under_a_folder_with_a_space(spark, scratch_dir):
+    folder = Path(scratch_dir) / "my export+1"
+    folder.mkdir()
+    (folder / "a.csv").write_text("country,streams\nCL,5\n")
+    (folder / "b.csv").write_text("streams,country\n7,PE\n")
+    rows = read_chart_csv(spark, str(folder), ["country", "streams"]).collect()
+    assert {tuple(r) for r in rows} == {("CL", "5"), ("PE", "7")}

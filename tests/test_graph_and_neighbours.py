@@ -113,7 +113,7 @@ def test_k_nearest_multi_round_path_is_exact(spark):
     df = spark.createDataFrame([(i, *map(float, p)) for i, p in zip(ids, pts)],
                                "id string, a double, b double, c double, d double, e double")
     got = {}
-    for r in k_nearest(df, "id", ["a", "b", "c", "d", "e"], k=10, rows_per_cell=2, coarse_grid=3).collect():
+    for r in k_nearest(df, "id", ["a", "b", "c", "d", "e"], k=10, rows_per_cell=2).collect():
         got.setdefault(r["id"], {})[r["neighbour_no"]] = (r["neighbour_id"], r["distance"])
     order = np.array(ids)
     for start in range(0, len(pts), 300):
@@ -133,7 +133,7 @@ def test_k_nearest_keeps_isolated_rows_and_ends_on_regular_points(spark):
     rows = [(f"t{i:04d}", *p) for i, p in enumerate(points)]
     df = spark.createDataFrame(rows, "id string, x double, y double, z double")
     got = {}
-    for r in k_nearest(df, "id", ["x", "y", "z"], k=8, rows_per_cell=0.2, coarse_grid=1).collect():
+    for r in k_nearest(df, "id", ["x", "y", "z"], k=8, rows_per_cell=0.2).collect():
         got.setdefault(r["id"], []).append(r["distance"])
     assert len(got) == len(points)
     for (key, *p) in rows:
