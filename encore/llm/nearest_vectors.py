@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from encore.sources.workspace import materialize
 
-#: Vectors that the tree is fitted on at most; every vector is indexed.
-SAMPLE = 20_000
+#: Vectors that the tree is fitted on at most; every vector is indexed. They set the number of leaves, and with it
+#: how many leaves a search visits; larger tables have fuller leaves, which are compared in blocks.
+SAMPLE = 5_000
 #: Queries whose true neighbours calibrate the search at most.
 CALIBRATION = 200
 BRANCHES = 8
