@@ -9,10 +9,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "spark.encore.store"
+#: Drops the shuffle files of a query once it has ended.
+_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -56,9 +60,26 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
 
     Like `checkpoint()` this cuts the lineage, so later steps and lost
     executors never recompute the plan; unlike an eager reliable checkpoint
-    it computes the plan only once, and later reads prune columns.
+    it computes the plan only once, and later reads prune columns. The shuffle
+    files behind the stored rows are dropped at once.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    before = spark.conf.get(_CLEANUP_CONF, None)
+    spark.conf.set(_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP_CONF)
+        else:
+            spark.conf.set(_CLEANUP_CONF, before)
+    stored = spark.read.parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove the files of a frame that `materialize` returned, once nothing reads it any more."""
+    path = stored.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(stored))
+    path.getFileSystem(stored.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
