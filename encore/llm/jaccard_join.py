@@ -6,8 +6,10 @@ prefix, the more shingles must be shared, and this does the work:
 
 1. Documents that share too few prefix shingles with all others are done.
 2. Equal sets count once from here on.
-3. A rare prefix shingle is a signature by itself. Common ones, of passages that
-   many documents quote, are signatures only two by two.
+3. From here on, common shingles, of passages that many documents quote, come
+   last in the order, so few prefixes hold any. A rare prefix shingle is a
+   signature by itself; common ones are signatures only two by two. A set of
+   which less than 3/4 occurs elsewhere is done.
 4. Sets with a common signature are compared: first each with one leading set,
    which joins groups of many copies without comparing all their pairs, then
    all pairs that still lie in different groups.
@@ -26,9 +28,9 @@ from pyspark.sql import functions as F
 from encore.llm.shared_keys import shared_keys, slots_of_owners
 from encore.llm.texts import mix, shingle_sets, slices
 from encore.operators.graph import connected_components
-from encore.sources.workspace import materialize
+from encore.sources.workspace import discard, materialize
 
-#: A shingle is common when so many different sets have it in their prefix.
+#: A shingle is common when so many different sets have it.
 COMMON = 48
 #: Bits of a set's sketch; a bit is set when some shingle falls on it.
 SKETCH = 512
@@ -58,37 +60,45 @@ def _stored_sets(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [np.frombuffer(s, dtype="<u8") for s in batch.column("shingles").to_pylist()]
 
 
-def _set_prefixes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    sets = [s[:prefix_size(len(s))] for s in _stored_sets(batch)]
+def _set_shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All shingles of stored sets; the slot is a shingle's place in its set."""
+    sets = _stored_sets(batch)
     sizes = [len(s) for s in sets]
-    return (np.repeat(batch.column("doc_id").to_numpy(), sizes),
+    return (np.repeat(batch.column("set_id").to_numpy(), sizes),
             np.concatenate([*(np.arange(n, dtype=np.int32) for n in sizes), np.zeros(0, dtype=np.int32)]),
             np.concatenate([*sets, np.zeros(0, dtype=np.uint64)]))
 
 
-def signatures(shingles: np.ndarray, shared: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rare shared prefix shingles, and fingerprints of pairs of common ones.
+def signatures(shingles: np.ndarray, shared: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Rare shared prefix shingles, fingerprints of pairs of common ones, and how many common ones the prefix holds.
 
-    Two sets alike share at least m = `least_shared` prefix shingles. Dealt into
-    fewer than m classes by fingerprint, two of them meet in one class, so only
-    pairs within a class are needed. The number of classes is the power of two
-    below m and the next one, as the other set's may be one step higher.
+    Two sets alike share at least m = `least_shared` prefix shingles. A prefix
+    with fewer common ones therefore shares a rare one with every set alike and
+    needs no pairs. Otherwise, when m common ones are dealt into fewer than m
+    classes by fingerprint, two of them meet in one class, so only pairs within a
+    class are needed. The number of classes is the power of two below m and the
+    next one, as the other set's may be one step higher.
     """
-    rare, often = shingles[np.setdiff1d(shared, common)], np.sort(shingles[common])
+    kind = np.zeros(len(shingles), dtype=np.int8)
+    kind[shared], kind[common] = 1, 2
+    prefix = np.argsort(kind == 2, kind="stable")[:prefix_size(len(shingles))]
+    rare, often = shingles[prefix[kind[prefix] == 1]], shingles[prefix[kind[prefix] == 2]]
     most = least_shared(len(shingles)) - 1
+    if len(often) <= most:
+        return rare, often[:0], len(often)
     if most < 1:
-        return rare, often
+        return rare, often, len(often)
     found = [often[:0]]
     for classes in (1 << (most.bit_length() - 1), 1 << most.bit_length()):
-        kind = mix(often) % np.uint64(classes)
-        order = np.argsort(kind, kind="stable")
-        members, kind = often[order], kind[order]
+        part = mix(often) % np.uint64(classes)
+        order = np.argsort(part, kind="stable")
+        members, part = often[order], part[order]
         for gap in range(1, len(members)):
-            same = kind[gap:] == kind[:-gap]
+            same = part[gap:] == part[:-gap]
             if not same.any():
                 break
             found.append(mix(mix(members[:-gap][same]) + members[gap:][same] + np.uint64(classes)))
-    return rare, np.unique(np.concatenate(found))
+    return rare, np.unique(np.concatenate(found)), len(often)
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -102,25 +112,26 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         found = shingle_sets(batch.column("text"))
         sets = [s.astype("<u8").tobytes() for s in found]
+        digests = [hashlib.blake2b(s, digest_size=16).digest() for s in sets]
         yield pa.record_batch([batch.column("doc_id"), pa.array([len(s) // 8 for s in sets], pa.int64()),
-                               pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
+                               pa.array([int.from_bytes(d[:8], "little", signed=True) for d in digests], pa.int64()),
+                               pa.array(digests, pa.binary()),
                                pa.array([sketch(s) for s in found], pa.list_(pa.int64())), pa.array(sets, pa.binary())],
-                              ["doc_id", "n", "digest", "sketch", "shingles"])
+                              ["doc_id", "n", "set_id", "digest", "sketch", "shingles"])
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per signature. `rare` is 1 for a single shingle; `often` counts the set's common prefix shingles."""
     for batch in slices(batches, "shingles"):
-        common = [np.array(c, dtype=np.int64) for c in batch.column("common").to_pylist()]
-        keys = [signatures(s, np.array(shared), c) for s, shared, c in
-                zip(_stored_sets(batch), batch.column("shared").to_pylist(), common, strict=True)]
-        sizes = [len(rare) + len(pairs) for rare, pairs in keys]
-        rare = [np.arange(n) < len(single) for n, (single, _) in zip(sizes, keys, strict=True)]
-        yield pa.record_batch([pa.array(np.concatenate([x for k in keys for x in k]).view(np.int64)),
+        slots = [[np.array(s, dtype=np.int64) for s in batch.column(c).to_pylist()] for c in ("shared", "common")]
+        keys = [signatures(*own) for own in zip(_stored_sets(batch), *slots, strict=True)]
+        sizes = [len(rare) + len(pairs) for rare, pairs, _ in keys]
+        rare = [np.arange(n) < len(single) for n, (single, _, _) in zip(sizes, keys, strict=True)]
+        yield pa.record_batch([pa.array(np.concatenate([x for k in keys for x in k[:2]]).view(np.int64)),
                                pa.array(np.repeat(batch.column("doc_id").to_numpy(), sizes)),
                                pa.array(np.repeat(batch.column("n").to_numpy(), sizes)),
                                pa.array(np.concatenate(rare).astype(np.int32)),
-                               pa.array(np.repeat([len(c) for c in common], sizes).astype(np.int32))],
+                               pa.array(np.repeat([often for _, _, often in keys], sizes).astype(np.int32))],
                               ["key", "doc_id", "n", "rare", "often"])
 
 
@@ -168,15 +179,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = shared_keys(docs, _document_prefixes, "text")
     open_docs = (found.groupBy("owner").agg(F.sum(F.size("shared")).alias("times"), F.min(F.array_min("shared")).alias("need"))
                  .where("times >= need").select(F.col("owner").alias("doc_id")).transform(materialize, "open_documents"))
-    sets = materialize(docs.join(open_docs, "doc_id").mapInArrow(
-        _shingles, "doc_id long, n long, digest binary, sketch array<long>, shingles binary").where("n > 0"), "shingle_sets")
-    copies = materialize(sets.select("doc_id", "digest").join(
-        sets.groupBy("digest").agg(F.min("doc_id").alias("first")), "digest").select("doc_id", "first", "digest"), "equal_sets")
+    all_sets = materialize(docs.join(open_docs, "doc_id").mapInArrow(
+        _shingles, "doc_id long, n long, set_id long, digest binary, sketch array<long>, shingles binary").where("n > 0"), "shingle_sets")
+    copies = materialize(all_sets.select("doc_id", "digest").join(
+        all_sets.groupBy("digest").agg(F.min("doc_id").alias("first")), "digest").select("doc_id", "first", "digest"), "equal_sets")
     firsts = copies.where("doc_id = first").select("doc_id", "digest").distinct()
-    sets = materialize(sets.join(firsts, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]).drop("digest"), "distinct_sets")
+    sets = materialize(all_sets.join(firsts, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]).drop("digest"), "distinct_sets")
+    discard(all_sets)
 
-    slots = slots_of_owners(shared_keys(sets, _set_prefixes, "shingles", COMMON)).withColumnRenamed("owner", "doc_id")
-    signed = materialize(sets.join(slots, "doc_id").where(F.size("shared") >= 1 + F.floor(F.ceil(F.col("n") * 0.75) / 12))
+    slots = slots_of_owners(shared_keys(sets, _set_shingles, "shingles", COMMON)).withColumnRenamed("owner", "set_id")
+    signed = materialize(sets.join(slots, "set_id").where(4 * F.size("shared") >= 3 * F.col("n"))
                          .mapInArrow(_signed, "key long, doc_id long, n long, rare int, often int"), "signatures")
     # Eight different orders choose the leaders, so that a group does not hang on one of its members.
     lead = F.min_by(F.struct("doc_id", "n"), F.xxhash64(F.pmod("key", F.lit(8)), "doc_id")).alias("lead")
