@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from encore.llm.texts import slices
 
 #: Fingerprints that a task gathers before it sends them on.
-GATHERED = 1 << 20
+GATHERED = 1 << 19
 _FOUND = "owner long, shared array<int>, common array<int>"
 _COLUMNS = ("keys", "owners", "slots", "counts")
 _TYPES = {"keys": "<u8", "owners": "<i8", "slots": "<i4", "counts": "<i4"}
