@@ -46,7 +46,7 @@ class WordTokenizer:
     the punctuation after them; every other word is encoded as a text of its own.
     """
 
-    MOST_WORDS = 600_000
+    MOST_WORDS = 300_000
     _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
     def __init__(self, path: str):
@@ -119,7 +119,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _tokenizer(tokenizer)
-        for batch in slices(batches, most=4 << 20):
+        for batch in slices(batches, most=2 << 20):
             ids, bounds = coder.encode(batch.column("text"))
             rows = []
             for doc_id, first, last in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:], strict=True):
