@@ -77,7 +77,9 @@ def signatures(shingles: np.ndarray, shared: np.ndarray, common: np.ndarray) ->
     needs no pairs. Otherwise, when m common ones are dealt into fewer than m
     classes by fingerprint, two of them meet in one class, so only pairs within a
     class are needed. The number of classes is the power of two below m and the
-    next one, as the other set's may be one step higher.
+    next one, as the other set's may be one step higher. With m = 1 a single
+    common shingle is a signature too, and all pairs are one class: sets one step
+    higher sign common shingles in pairs only.
     """
     kind = np.zeros(len(shingles), dtype=np.int8)
     kind[shared], kind[common] = 1, 2
@@ -86,10 +88,9 @@ def signatures(shingles: np.ndarray, shared: np.ndarray, common: np.ndarray) ->
     most = least_shared(len(shingles)) - 1
     if len(often) <= most:
         return rare, often[:0], len(often)
-    if most < 1:
-        return rare, often, len(often)
-    found = [often[:0]]
-    for classes in (1 << (most.bit_length() - 1), 1 << most.bit_length()):
+    found = [often[:0] if most else often]
+    for step in range(max(most.bit_length() - 1, 0), most.bit_length() + 1):
+        classes = 1 << step
         part = mix(often) % np.uint64(classes)
         order = np.argsort(part, kind="stable")
         members, part = often[order], part[order]
