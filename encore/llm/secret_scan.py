@@ -3,8 +3,9 @@
 Known forms come from three patterns. Everything else is found by the Shannon
 entropy of a window that slides over each candidate string: the window's
 character counts, and with them the entropy, are updated by one character in
-and one out. Every character class has its own window and threshold, because
-sixteen hex digits can never look as random as sixty-four base-64 characters.
+and one out. Every character class has its own window, and a threshold that
+nearly all random strings of that class and length reach, because sixteen hex
+digits can never look as random as sixty-four base-64 characters.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +27,18 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 #: Every access key, hex string and random-looking string lies in such a run; words of a text seldom do.
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+_PIECE = re.compile(r"[A-Za-z0-9]{20,}")
 
-#: Character class -> (characters, window, least entropy in bits), from the narrowest class to the widest.
+#: A run or part of one that is shorter is no random-looking string.
+SHORTEST = 20
+#: Character class -> (characters, how many a random string draws from, window), from the narrowest class to the widest.
+#: Strings of one case may be base 32.
 CLASSES = {
-    "hex": (re.compile(r"[0-9a-fA-F-]+"), 20, 3.0),
-    "letters_digits": (re.compile(r"[A-Za-z0-9]+"), 24, 4.0),
-    "base64": (re.compile(r"[A-Za-z0-9+/_=-]+"), 28, 4.2),
+    "hex": (re.compile(r"[0-9a-fA-F-]+"), 16, 20),
+    "lower_digits": (re.compile(r"[a-z0-9]+"), 32, 24),
+    "upper_digits": (re.compile(r"[A-Z0-9]+"), 32, 24),
+    "letters_digits": (re.compile(r"[A-Za-z0-9]+"), 62, 24),
+    "base64": (re.compile(r"[A-Za-z0-9+/_=-]+"), 64, 28),
 }
 #: Random-looking strings that are no secrets: UUIDs, plain numbers, words joined by dashes or underscores, paths.
 ALLOWED = (
@@ -43,10 +51,27 @@ ALLOWED = (
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 
 
+@cache
+def least_entropy(size: int, window: int) -> float:
+    """Bits that about 99 of 100 windows of random characters, out of `size`, reach.
+
+    This is the mean less two and a half standard deviations. Character counts are
+    taken as Poisson numbers whose sum is the window's length.
+    """
+    mean = window / size
+    n = np.arange(window + 1)
+    chance = np.exp(n * math.log(mean) - mean - np.array([math.lgamma(k + 1) for k in n]))
+    bits = n * np.log2(np.maximum(n, 1))
+    expected = chance @ bits
+    spread = size * (chance @ bits**2 - expected**2 - (chance @ (bits * n) - expected * mean) ** 2 / mean)
+    return math.log2(window) - (size * expected + 2.5 * math.sqrt(spread)) / window
+
+
 def random_spans(word: str) -> Iterator[tuple[int, int]]:
     """The parts of a candidate string that windows of enough entropy cover."""
-    window, least = next((w, e) for chars, w, e in CLASSES.values() if chars.fullmatch(word))
+    size, window = next((k, w) for chars, k, w in CLASSES.values() if chars.fullmatch(word))
     window = min(window, len(word))
+    least = least_entropy(size, window)
     counts: dict[str, int] = {}
     total = 0.0  # sum of n * log2(n) over the window's character counts n
     start = end = None
@@ -68,6 +93,27 @@ def random_spans(word: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def random_parts(word: str, known: list[tuple[int, int]], allowed: re.Pattern) -> list[tuple[int, int]]:
+    """The random-looking parts of a candidate string outside its `known` spans, by start and apart from each other.
+
+    What lies between two known spans is judged as a whole and, as a key may follow
+    a plain prefix, also piece by piece between signs.
+    """
+    found, at = [], 0
+    for start, end in [*sorted(known), (len(word), len(word))]:
+        if start - at >= SHORTEST and not allowed.fullmatch(word, at, start):
+            pieces = {(at, start), *(m.span() for m in _PIECE.finditer(word, at, start))}
+            found += [(a + x, a + y) for a, b in pieces if not allowed.fullmatch(word, a, b) for x, y in random_spans(word[a:b])]
+        at = max(at, end)
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(found):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(end, merged[-1][1])
+        else:
+            merged.append((start, end))
+    return merged
+
+
 def find_secrets(text: str | None, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start and then by kind; positions count code points."""
     text = text or ""
@@ -81,7 +127,7 @@ def find_secrets(text: str | None, allowed: re.Pattern) -> list[tuple[str, int,
         spans += known
         near = covered[(covered[:, 0] < found.end()) & (covered[:, 1] > at)].tolist() + [s[1:] for s in known]
         if not allowed.fullmatch(word):
-            spans += [("entropy", at + start, at + end) for start, end in random_spans(word)
+            spans += [("entropy", at + start, at + end) for start, end in random_parts(word, [], allowed)
                       if not any(a < at + end and at + start < b for a, b in near)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
