@@ -127,8 +127,8 @@ def find_secrets(text: str | None, allowed: re.Pattern) -> list[tuple[str, int,
         spans += known
         near = covered[(covered[:, 0] < found.end()) & (covered[:, 1] > at)].tolist() + [s[1:] for s in known]
         if not allowed.fullmatch(word):
-            spans += [("entropy", at + start, at + end) for start, end in random_parts(word, [], allowed)
-                      if not any(a < at + end and at + start < b for a, b in near)]
+            inside = [(max(a - at, 0), min(b - at, len(word))) for a, b in near]
+            spans += [("entropy", at + start, at + end) for start, end in random_parts(word, inside, allowed)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
@@ -148,8 +148,8 @@ def scan_secrets(docs: DataFrame, text: str = "text", allowed: tuple[str, ...] =
     """All columns of `docs`, and `secrets`: the (kind, start, end) of every secret in the text.
 
     Spans count code points, the end excluded, and are sorted by start and then
-    by kind. Known forms are always reported; a random-looking string is left out
-    when it overlaps one of them or matches an `allowed` pattern as a whole. A null
+    by kind. Known forms are always reported; of a random-looking string, what lies
+    outside them is, unless it matches an `allowed` pattern as a whole. A null
     or empty text has no secrets. Rows are scanned one by one, so repeated rows
     give repeated results and an empty table an empty one.
     """
