@@ -20,11 +20,21 @@ from encore.sources.workspace import materialize
 
 _FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία")
 _MALE = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Κύριος")
+_ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)"
+#: What may stand between two digits of a phone number, and where a number without a plus sign may start.
+_GAP = r"[ \u00A0.()/-]{0,3}"
+_START = r"(?<![\p{L}\p{N}.,+/-])"
+_DATE = r"(?:\d{4}[./-]\d{1,2}[./-]\d{1,2}|\d{1,2}[./-]\d{1,2}[./-]\d{4})(?!\d)"
+_COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 PATTERN = "|".join((
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
-    r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
-    r"\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3}[ -]?\d{3,4}(?!\d)",
-    r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
+    r"(?<![\d.])" + _ADDRESS,
+    # With a country code: ten more digits after a 1, 8 to 15 in all elsewhere; an address or a card may follow.
+    rf"(?:\+|{_START}00)(?:1(?:{_GAP}\d){{10}}|(?!1)\d(?:{_GAP}(?!(?<!\d){_ADDRESS})\d){{7,14}})(?!\d)",
+    r"(?<!\d)\d{4}(?:(?:[ .-]?\d{4}){2}[ .-]?\d{1,7}|[ .-]?\d{6}[ .-]?\d{4,5})(?!\d)",
+    # Without one: 9 to 12 digits in groups of two or more, or ten and more at once as they are dialled.
+    rf"{_START}(?!{_DATE})(?=\(?\d(?:{_GAP}\d){{8,11}}(?!{_GAP}\d))\(?\d{{2,5}}(?:[ \u00A0.()/-]{{1,3}}\d{{2,}}){{1,5}}(?![\p{{L}}\d:])",
+    rf"{_START}(?:0[1-9]\d{{8,9}}|[2-9]\d\d[2-9]\d{{6}})(?![\p{{L}}\d])",
     r"(?<!\p{L})(?:" + "|".join(_FEMALE + _MALE) + r")\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
 ))
 
@@ -43,14 +53,16 @@ _NAMES = {
 
 
 def kind_of(entity: Column) -> Column:
-    return (F.when(F.contains(entity, F.lit("@")), "email").when(F.startswith(entity, F.lit("+")), "phone")
-            .when(entity.rlike(r"^\d{1,3}\."), "address").when(entity.rlike(r"^\d"), "card").otherwise("name"))
+    return (F.when(F.contains(entity, F.lit("@")), "email").when(entity.rlike(r"^(?:\+|\(|00)"), "phone")
+            .when(entity.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), "address").when(entity.rlike(r"^(?:\d\D*){13}"), "card")
+            .when(entity.rlike(r"^\d"), "phone").otherwise("name"))
 
 
 def identity(entity: Column) -> Column:
     """What two ways of writing the same entity have in common: a number's digits, a name's surname."""
     kind = kind_of(entity)
-    return F.concat_ws(":", kind, F.when(kind.isin("phone", "card"), F.regexp_replace(entity, r"\D", ""))
+    return F.concat_ws(":", kind, F.when(kind == "phone", F.regexp_replace(F.regexp_replace(entity, r"^00", "+"), r"\(0\)|[^\d+]", ""))
+                       .when(kind == "card", F.regexp_replace(entity, r"\D", ""))
                        .when(kind == "name", F.substring_index(entity, " ", -1)).otherwise(F.lower(entity)))
 
 
@@ -90,7 +102,7 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     name = F.when(F.size(words) > 2, F.concat_ws(" ", title, given, family)).otherwise(F.concat_ws(" ", title, family))
     domain = F.lower(F.substring_index(entity, "@", -1))
     host = F.translate(F.substring(F.sha2(F.concat_ws(":", F.lit(key), domain), 256), 1, 10), "0123456789", "ghijklmnop")
-    country = F.regexp_extract(entity, r"^\+(?:1|7|\d{2,3})(?=\D|\d{7})", 0)
+    country = F.regexp_extract(entity, rf"^(?:(?:\+|00){_COUNTRY}(?:[ .-]?\(0\))?|\(?0)", 0)
     return (F.when(kind == "email", F.concat(_reshaped(F.substring_index(entity, "@", 1), code), F.lit("@"), host, F.lit(".example.com")))
             .when(kind == "address", F.concat_ws(".", *[_number(code, i, 256) for i in range(4)]))
             .when(kind == "phone", F.concat(country, _reshaped(F.substring(entity, F.length(country) + 1, F.length(entity)), code)))
