@@ -97,8 +97,13 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     def pick(options: tuple[str, ...], from_code: Column, at: int) -> Column:
         return F.element_at(F.array(*map(F.lit, options)), _number(from_code, at, len(options)) + 1)
 
+    def syllables(from_code: Column, count: Column) -> Column:
+        """So many syllables of the script; each attempt takes one more, so free names never run out."""
+        parts = by_script(lambda _, __, parts: F.array(*map(F.lit, parts)))
+        return F.array_join(F.transform(F.sequence(F.lit(1), count), lambda i: F.element_at(parts, _number(from_code, (i - 1) % 32, 16) + 1)), "")
+
     given = by_script(lambda women, men, _: F.when(female, pick(women, given_code, 0)).otherwise(pick(men, given_code, 0)))
-    family = F.initcap(by_script(lambda _, __, parts: F.concat(*[pick(parts, code, i) for i in range(4)])))
+    family = F.initcap(syllables(code, attempt + 4))
     name = F.when(F.size(words) > 2, F.concat_ws(" ", title, given, family)).otherwise(F.concat_ws(" ", title, family))
     domain = F.lower(F.substring_index(entity, "@", -1))
     host = F.translate(F.substring(F.sha2(F.concat_ws(":", F.lit(key), domain), 256), 1, 10), "0123456789", "ghijklmnop")
