@@ -66,6 +66,29 @@ def identity(entity: Column) -> Column:
                        .when(kind == "name", F.substring_index(entity, " ", -1)).otherwise(F.lower(entity)))
 
 
+def _script(entity: Column) -> Column:
+    surname = F.substring_index(entity, " ", -1)
+    return F.when(surname.rlike(r"\p{IsCyrillic}"), "cyrillic").when(surname.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
+
+
+def _female(entity: Column) -> Column:
+    return F.regexp_replace(F.substring_index(entity, " ", 1), r"\.", "").isin(*_FEMALE)
+
+
+def given_identity(entity: Column) -> Column:
+    """A person's given name with its gender and script; null without one.
+
+    Given names and surnames each get surrogates of their own, so two full names never share one.
+    """
+    words = F.split(entity, " ")
+    return F.when((kind_of(entity) == "name") & (F.size(words) > 2),
+                  F.concat_ws(":", F.lit("given"), _script(entity), _female(entity).cast("string"), F.element_at(words, -2)))
+
+
+def identities(entity: Column) -> Column:
+    return F.array_compact(F.array(identity(entity), given_identity(entity)))
+
+
 def _number(code: Column, at: Column | int, below: int) -> Column:
     """A number from four hex digits of the code."""
     return F.conv(F.substring(code, F.lit(1) + F.lit(4) * at if isinstance(at, Column) else F.lit(1 + 4 * at), F.lit(4)), 16, 10).cast("int") % below
@@ -81,15 +104,14 @@ def _reshaped(text: Column, code: Column) -> Column:
     return F.array_join(F.transform(F.split(text, ""), draw), "")
 
 
-def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The replacement of one entity; other attempts give other replacements."""
+def surrogate(entity: Column, key: str, attempt: Column, given_attempt: Column | None = None) -> Column:
+    """The replacement of one entity; other attempts give other replacements, or other given names."""
+    given_attempt = F.lit(0) if given_attempt is None else given_attempt
     kind = kind_of(entity)
     code = F.sha2(F.concat_ws(":", F.lit(key), attempt, identity(entity)), 512)
     words = F.split(entity, " ")
-    title, surname = words[0], F.element_at(words, -1)
-    script = F.when(surname.rlike(r"\p{IsCyrillic}"), "cyrillic").when(surname.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
-    female = F.regexp_replace(title, r"\.", "").isin(*_FEMALE)
-    given_code = F.sha2(F.concat_ws(":", F.lit(key), F.element_at(words, -2)), 256)
+    title, script, female = words[0], _script(entity), _female(entity)
+    given_code = F.sha2(F.concat_ws(":", F.lit(key), given_attempt, given_identity(entity)), 512)
 
     def by_script(make: object) -> Column:
         return reduce(lambda rest, s: F.when(script == s, make(*_NAMES[s])).otherwise(rest), ("cyrillic", "greek"), make(*_NAMES["latin"]))
@@ -103,6 +125,7 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
         return F.array_join(F.transform(F.sequence(F.lit(1), count), lambda i: F.element_at(parts, _number(from_code, (i - 1) % 32, 16) + 1)), "")
 
     given = by_script(lambda women, men, _: F.when(female, pick(women, given_code, 0)).otherwise(pick(men, given_code, 0)))
+    given = F.concat(given, syllables(F.reverse(given_code), given_attempt + 2))
     family = F.initcap(syllables(code, attempt + 4))
     name = F.when(F.size(words) > 2, F.concat_ws(" ", title, given, family)).otherwise(F.concat_ws(" ", title, family))
     domain = F.lower(F.substring_index(entity, "@", -1))
@@ -118,14 +141,17 @@ def redrawn(entities: DataFrame, key: str) -> DataFrame:
     """(identity, attempt) of the entities whose first surrogates collide.
 
     `entities` holds an `entity` per row. Two identities never end up with the same
-    surrogate, and no surrogate is another entity of the corpus.
+    surrogate, and no surrogate is another entity of the corpus; only a given name may be.
     """
-    known = materialize(entities.groupBy(identity(F.col("entity")).alias("identity")).agg(F.min("entity").alias("entity"))
+    given = F.startswith("identity", F.lit("given:"))
+    known = materialize(entities.select("entity", F.explode(identities(F.col("entity"))).alias("identity")).groupBy("identity").agg(F.min("entity").alias("entity"))
                         .withColumn("attempt", F.lit(0)), "entities")
     while True:
-        drawn = known.withColumn("drawn", identity(surrogate(F.col("entity"), key, F.col("attempt"))))
+        new = surrogate(F.col("entity"), key, F.when(given, 0).otherwise(F.col("attempt")), F.when(given, F.col("attempt")).otherwise(0))
+        drawn = (known.withColumn("new", new)
+                 .withColumn("drawn", F.when(given, given_identity(F.col("new"))).otherwise(identity(F.col("new")))).drop("new"))
         again = F.row_number().over(Window.partitionBy("drawn").orderBy("attempt", "identity")) > 1
-        real = known.select(F.col("identity").alias("drawn"), F.lit(True).alias("real"))
+        real = known.where(~given).select(F.col("identity").alias("drawn"), F.lit(True).alias("real"))
         checked = materialize(drawn.withColumn("again", again).join(real, "drawn", "left")
                               .withColumn("collides", F.col("again") | F.coalesce("real", F.lit(False))), "surrogates")
         if checked.where("collides").isEmpty():
@@ -147,11 +173,12 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", row_id:
     if retries.isEmpty():
         marked = marked.withColumn("_redrawn", F.lit(None).cast("map<string,int>"))
     else:
-        again = (entities.withColumn("identity", identity(F.col("entity"))).join(retries, "identity")
+        again = (entities.withColumn("identity", F.explode(identities(F.col("entity")))).join(retries, "identity")
                  .select(row_id, "identity", "attempt").distinct()
                  .groupBy(row_id).agg(F.map_from_entries(F.collect_list(F.struct("identity", "attempt"))).alias("_redrawn")))
         marked = marked.join(materialize(again, "redrawn_by_row"), row_id, "left")
-    new = F.transform("_found", lambda e: surrogate(e, key, F.coalesce(F.element_at("_redrawn", identity(e)), F.lit(0))))
+    new = F.transform("_found", lambda e: surrogate(e, key, *[F.coalesce(F.element_at("_redrawn", own), F.lit(0))
+                                                                 for own in (identity(e), given_identity(e))]))
     parts = F.split(text, PATTERN, -1)
     whole = F.when(F.size("_found") > 0, F.array_join(F.flatten(F.zip_with(
         parts, new, lambda part, entity: F.array(part, F.coalesce(entity, F.lit(""))))), "")).otherwise(F.col(text))
