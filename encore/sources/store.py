@@ -60,3 +60,14 @@ def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+
+
+def finished_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path` if a write to it has run to its end, else None.
+
+    Spark removes the `_SUCCESS` file before it replaces a table and writes it
+    after the last row, so a table left half written does not count.
+    """
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    done = mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+    return spark.read.parquet(path) if done else None
