@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.functions.json import place
+from encore.functions.json import is_json_object, place
 from encore.functions.time import event_time
 from encore.operators.joins import lookup_join
 from encore.schemas import (
@@ -40,21 +40,6 @@ def _text(value: str | Column) -> Column:
     return v.cast("string")
 
 
-def is_json_object(value: str | Column = "value") -> Column:
-    """True when the text is one complete JSON object and nothing more (NaN number tokens allowed).
-
-    The JSON parser ignores what follows the first value. So the text is read as
-    the first of two array items, and the second, marked by the text's own hash,
-    must come right after it.
-    """
-    text = _text(value)
-    mark = F.xxhash64(text).cast("string")
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"'), mark, F.lit('"}]')),
-                        "array<struct<_end:string>>", {"allowSingleQuotes": "false"})
-    alone = (F.size(items) == 2) & F.get(items, F.lit(0)).isNotNull() & (F.get(items, F.lit(1))["_end"] == mark)
-    return F.coalesce(alone, F.lit(False))
-
-
 def _field(typed: Column, text: Column, name: str) -> Column:
     """One decoded field. The parser also takes quoted NaN and infinities for numbers; here they are null."""
     if name not in MUSIC_DOUBLE_FIELDS:

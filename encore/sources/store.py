@@ -7,6 +7,7 @@ result still leaves an empty, readable table behind.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -26,9 +27,11 @@ class ResultStore:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def write(self, df: DataFrame, name: str, mode: str = "overwrite") -> None:
-        """Replace (or append to) one named table."""
+    def write(self, df: DataFrame, name: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
+        """Replace (or append to) one named table, in folders by the `partition_by` columns if there are any."""
         writer = df.write.mode(mode).format(self.fmt).options(**self.options)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         if self.fmt in _PATH_FORMATS:
             writer.save(self.path(name))
         else:
