@@ -95,17 +95,22 @@ def message_problem(value: str | Column = "value") -> Column:
     for an object without any of the 23 keys, `bad_type` when a music double
     holds something other than a JSON number.
     """
-    raw = F.from_json(_text(value), _TEXT_SCHEMA, _CORRUPT_OPTIONS)
-    typed = decoded_struct(value)
-    keys = F.json_object_keys(_text(value))
     known = F.array(*[F.lit(f) for f in EVENT_FIELD_NAMES])
-    any_raw = reduce(lambda a, b: a | b, [raw[f].isNotNull() for f in EVENT_FIELD_NAMES])
-    no_known = F.when(keys.isNotNull(), F.size(F.array_intersect(keys, known)) == 0).otherwise(~any_raw)
-    bad_double = reduce(lambda a, b: a | b,
-                        [raw[f].isNotNull() & typed[f].isNull() for f in MUSIC_DOUBLE_FIELDS])
-    return (F.when(~is_json_object(value), F.lit("not_object"))
-            .when(no_known, F.lit("no_known_fields"))
-            .when(bad_double, F.lit("bad_type")))
+
+    def problem(m: Column) -> Column:
+        raw, typed = m["raw"], m["typed"]
+        any_raw = reduce(lambda a, b: a | b, [raw[f].isNotNull() for f in EVENT_FIELD_NAMES])
+        no_known = F.when(m["keys"].isNotNull(), F.size(F.array_intersect(m["keys"], known)) == 0).otherwise(~any_raw)
+        bad_double = reduce(lambda a, b: a | b, [raw[f].isNotNull() & typed[f].isNull() for f in MUSIC_DOUBLE_FIELDS])
+        return (F.when(~m["whole"], F.lit("not_object"))
+                .when(no_known, F.lit("no_known_fields"))
+                .when(bad_double, F.lit("bad_type")))
+
+    # As the item of an array, the parsed message is named once instead of standing in every condition.
+    parsed = F.struct(F.from_json(_text(value), _TEXT_SCHEMA, _CORRUPT_OPTIONS).alias("raw"),
+                      decoded_struct(value, MUSIC_DOUBLE_FIELDS).alias("typed"),
+                      F.json_object_keys(_text(value)).alias("keys"), is_json_object(value).alias("whole"))
+    return F.get(F.transform(F.array(parsed), problem), F.lit(0))
 
 
 def encode_events(df: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELD_NAMES),

@@ -7,7 +7,7 @@ import inspect
 from collections.abc import Callable
 
 _MODULES = ["charts", "chart_trends", "dashboard", "daily_chart", "exports", "listens", "listen_trends",
-            "streams", "artist_graph", "learning"]
+            "streams", "artist_graph", "learning", "chart_totals", "chart_listens", "warehouse"]
 
 
 def jobs() -> dict[str, Callable]:

@@ -15,7 +15,8 @@ from encore.functions.text import thousands, two_decimals
 from encore.operators import chart_rankings as cr
 from encore.operators.ids import ordered_ids
 from encore.plans.charts import chart_rows
-from encore.schemas import ALL_COUNTRIES
+from encore.schemas import ALL_COUNTRIES, AUDIO_PROFILE_TABLE, TOP_GENRE_TABLE, TOP_SONGS_TABLE
+from encore.sources.store import ResultStore
 
 
 def country_options_of(top_genres: DataFrame) -> DataFrame:
@@ -86,3 +87,17 @@ def country_genre_view(spark: SparkSession, tables_dir: str, country: str = ALL_
 def country_energy_view(spark: SparkSession, tables_dir: str, country: str = ALL_COUNTRIES) -> DataFrame:
     """Dashboard card: a country's (or every country's) mean danceability and energy with two-decimal labels."""
     return country_energy_view_of(cr.audio_profile_per_country(chart_rows(spark, tables_dir)), country)
+
+
+def country_pages(spark: SparkSession, store: ResultStore) -> DataFrame:
+    """What the dashboard shows for each country, from the stored result tables alone.
+
+    One row per country of the top-genre table, without 'All Countries'; what the
+    other tables lack is null.
+    """
+    card = lambda name: F.concat(F.col(name), F.lit(" with "), thousands("total_streams"), F.lit(" streams"))
+    genres = store.read(spark, TOP_GENRE_TABLE).where(F.col("country") != ALL_COUNTRIES).select("country", card("genre").alias("genre_card"))
+    songs = store.read(spark, TOP_SONGS_TABLE).select("country", card("track_name").alias("song_card"))
+    sound = store.read(spark, AUDIO_PROFILE_TABLE).select("country", "avg_energy", "avg_danceability")
+    return (genres.join(songs, "country", "left").join(sound, "country", "left")
+            .select("country", "song_card", "genre_card", "avg_energy", "avg_danceability"))

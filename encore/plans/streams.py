@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import events as ev
-from encore.sources.messages import Topic
+from encore.plans.listens import MESSAGE_POSITION
+from encore.sources.messages import Topic, read_message_stream, read_messages
 from encore.sources.tables import track_catalog
-from encore.sources.workspace import fresh_dir
+from encore.sources.workspace import fresh_dir, materialize
 from encore.streaming import listen_stream as ls
 
 DRAIN = {"availableNow": True}
+DISTINCT_EVENT_FIELDS = ["event_id", "user_id", "track_id", "created_at"]
 
 
 def _run(spark: SparkSession, label: str) -> tuple[str, ls.StreamRun]:
@@ -39,8 +41,57 @@ def process_listen_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def micro_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the processing stream and return the record count of each of its micro-batches."""
     processed, topic, run = _processed_with_counts(spark, tables_dir)
-    query = ls.run_to_end(lambda: ls.publish_processed(processed, topic, run))
-    return spark.createDataFrame(ls.batch_counts(query), "batch_id bigint, records bigint")
+    with ls.BatchCounter(spark) as counter:
+        ls.run_to_end(lambda: ls.publish_processed(processed, topic, run))
+    return spark.createDataFrame(counter.counts(), "batch_id bigint, records bigint")
+
+
+def log_batches(spark: SparkSession, source: Topic, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Publish what has landed in `source` since the last call, and return the log of all micro-batches so far.
+
+    Checkpoint, published messages and log are kept under `root`.
+    """
+    run = ls.StreamRun(checkpoint=f"{root}/checkpoint", trigger=DRAIN)
+    published = Topic(name="processed_listens", fmt="text", path=f"{root}/published")
+    ls.run_to_end(lambda: ls.publish_and_log(read_message_stream(spark, source, files_per_batch), published, f"{root}/batches", run))
+    return ls.batch_log(spark, f"{root}/batches")
+
+
+def keep_distinct_events(spark: SparkSession, source: Topic, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Take what has landed in `source` since the last call into the table of distinct events under `root`.
+
+    The earliest copy of each event and its number of copies are kept in the
+    checkpoint, so nothing is dropped for being late.
+    """
+    run = ls.StreamRun(checkpoint=f"{root}/checkpoint", trigger=DRAIN)
+    decoded = ev.decode_events(read_message_stream(spark, source, files_per_batch), keep=MESSAGE_POSITION, fields=DISTINCT_EVENT_FIELDS)
+    rows = ls.dedupe_stream(decoded, DISTINCT_EVENT_FIELDS)
+    ls.run_to_end(lambda: ls.upsert_stream(rows, f"{root}/events", ["event_id"], run))
+    return spark.read.parquet(f"{root}/events").select("event_id", *MESSAGE_POSITION, *DISTINCT_EVENT_FIELDS[1:], "copies")
+
+
+def check_distinct_events(kept: DataFrame, source: Topic) -> DataFrame:
+    """`kept`, after comparing it with the events of one batch run over the whole topic; raises if they differ."""
+    decoded = ev.decode_events(read_messages(kept.sparkSession, source), keep=MESSAGE_POSITION, fields=DISTINCT_EVENT_FIELDS)
+    batch = materialize(ev.dedupe_events(decoded, DISTINCT_EVENT_FIELDS).select(kept.columns), "batch_events")
+    if not (kept.exceptAll(batch).isEmpty() and batch.exceptAll(kept).isEmpty()):
+        raise RuntimeError("the stream's distinct events differ from those of the batch run")
+    return kept
+
+
+def store_processed_events(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the processed messages to the topic `result`, subscribe to it and append them to the table processed_tweets.
+
+    Both streams keep their checkpoints under `root`, so a later run with the
+    same `root` takes only what is new.
+    """
+    root = root or fresh_dir(spark, "processed_events")
+    topic = Topic(name="result", fmt="text", path=f"{root}/result")
+    processed = ev.nan_to_null(ls.process_listen_stream(ls.message_stream(spark, tables_dir)))
+    ls.run_to_end(lambda: ls.publish_processed(processed, topic, ls.StreamRun(f"{root}/publisher", DRAIN)))
+    path = f"{root}/processed_tweets"
+    ls.run_to_end(lambda: ls.append_processed(read_message_stream(spark, topic), path, ls.StreamRun(f"{root}/subscriber", DRAIN)))
+    return spark.read.parquet(path)
 
 
 def now_playing_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,19 +10,20 @@ from an observed metric of the publishing query itself, with no extra pass.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from encore.functions.time import event_time, hour_start, utc_date
 from encore.operators import events as ev
 from encore.operators.joins import broadcast_if_small
 from encore.schemas import EVENT_FIELD_NAMES, EVENT_SCHEMA
-from encore.sources.messages import Topic, kafka_write_options
+from encore.sources.messages import Topic, kafka_write_options, publish_messages
 from encore.sources.store import stored_rows
 from encore.sources.workspace import materialize
 
@@ -73,20 +74,92 @@ def publish_processed(processed: DataFrame, topic: Topic, run: StreamRun) -> Str
     return start_query(writer.format(topic.fmt), run, topic.path)
 
 
-def batch_counts(query: StreamingQuery, name: str = BATCH_METRIC) -> list[tuple[int, int]]:
-    """(batch_id, records) of every reported micro-batch that held at least one message.
+class BatchCounter(StreamingQueryListener):
+    """Collects the record count of every micro-batch from query progress, over any number of batches.
 
-    Reads the query's recent progress, which keeps the last
-    `spark.sql.streaming.numRecentProgressUpdates` batches (100 by default);
-    a query that runs for longer should be read while it runs, or from a
-    `StreamingQueryListener`.
+    Use it as a context around the query's whole run; `counts` is complete once
+    the context has ended. Batches without messages are left out.
     """
-    out = {}
-    for progress in query.recentProgress:
-        metrics = progress.get("observedMetrics") or {}
-        if name in metrics and metrics[name]["records"]:
-            out[int(progress["batchId"])] = int(metrics[name]["records"])
-    return sorted(out.items())
+
+    def __init__(self, spark: SparkSession, name: str = BATCH_METRIC):
+        self._spark, self._name = spark, name
+        self._running, self._ended = set(), threading.Condition()
+        self._counts: dict[int, int] = {}
+
+    def onQueryStarted(self, event) -> None:
+        with self._ended:
+            self._running.add(str(event.runId))
+
+    def onQueryProgress(self, event) -> None:
+        metrics = event.progress.observedMetrics.get(self._name)
+        if metrics is not None and metrics["records"]:
+            self._counts[int(event.progress.batchId)] = int(metrics["records"])
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        with self._ended:
+            self._running.discard(str(event.runId))
+            self._ended.notify_all()
+
+    def __enter__(self) -> BatchCounter:
+        self._spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        # Reports arrive in order, so the one of the query's end comes last.
+        with self._ended:
+            told = self._ended.wait_for(lambda: not self._running, timeout=60)
+        self._spark.streams.removeListener(self)
+        if not told:
+            raise TimeoutError("the query's end was not reported, so batch counts may be missing")
+
+    def counts(self) -> list[tuple[int, int]]:
+        """(batch_id, records) of every micro-batch that held at least one message."""
+        return sorted(self._counts.items())
+
+
+def publish_and_log(messages: DataFrame, topic: Topic, log: str, run: StreamRun) -> StreamingQuery:
+    """Process and publish messages, and log every micro-batch's message and malformed-message counts.
+
+    The counts come from the publishing job itself. A batch's log row is stored
+    under its number, so a batch that runs again after a failure counts once; in
+    a file topic its messages replace those of the first attempt, too. A batch is
+    done only when its row is stored, so none is missing after a restart.
+    """
+    marked = messages.withColumn("malformed", ev.message_problem("value").isNotNull())
+    decoded = ev.decode_events(marked, keep=["malformed"])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation(f"batch {batch_id}")
+        counted = batch.observe(seen, F.count(F.lit(1)).alias("records"), F.count_if("malformed").alias("malformed"))
+        # Stamped here, because a new time in the stream's own plan would have all of it compiled again for every batch.
+        published = ev.encode_events(ev.stamp_processing_time(counted), [*EVENT_FIELD_NAMES, "processing_timestamp_utc"])
+        if topic.fmt == "kafka":
+            publish_messages(published, topic)
+        else:
+            published.write.mode("overwrite").format(topic.fmt).save(f"{topic.path}/batch={batch_id}")
+        found = seen.get
+        if found["records"]:
+            row = batch.sparkSession.range(0, 1, 1, 1).select(F.lit(found["records"]).alias("records"), F.lit(found["malformed"]).alias("malformed"))
+            row.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+
+    return start_query(decoded.writeStream.foreachBatch(publish), run)
+
+
+def batch_log(spark: SparkSession, log: str) -> DataFrame:
+    """(batch_id, records, malformed) of every micro-batch that `publish_and_log` has finished."""
+    columns = "batch_id long, records long, malformed long"
+    stored = stored_rows(spark, log)
+    if stored is None:
+        return spark.createDataFrame([], columns)
+    return stored.select(F.col("batch_id").cast("long").alias("batch_id"), "records", "malformed")
+
+
+def append_processed(published: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+    """Append every message of the processed topic, read as a stream, to a table of typed columns, exactly once."""
+    return start_query(decode_processed(published).writeStream.outputMode("append").format("parquet"), run, path)
 
 
 def decode_processed(published: DataFrame) -> DataFrame:

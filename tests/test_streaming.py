@@ -6,10 +6,15 @@ import datetime as dt
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from encore.operators import events as ev
+from encore.plans import streams
+from encore.plans.dashboard import country_pages
 from encore.sources.messages import LANDED_MESSAGE_SCHEMA, Topic, read_message_stream
+from encore.sources.store import ResultStore
+from encore.sources.tables import listen_messages
 from encore.streaming import listen_stream as ls
 
 T0 = dt.datetime(2024, 5, 1, 12, 0, 0)
@@ -30,7 +35,9 @@ def run(spark, base, landed, name):
     run_ = ls.StreamRun(checkpoint=os.path.join(base, f"{name}_ckpt"), trigger={"availableNow": True})
     stream = ls.count_batches(ls.process_listen_stream(
         read_message_stream(spark, Topic(name="in", fmt="parquet", path=landed))))
-    return ls.run_to_end(lambda: ls.publish_processed(stream, topic, run_)), topic
+    with ls.BatchCounter(spark) as counter:
+        ls.run_to_end(lambda: ls.publish_processed(stream, topic, run_))
+    return counter.counts(), topic
 
 
 def test_stream_equals_batch_and_restart_loses_nothing(spark, scratch_dir):
@@ -39,11 +46,11 @@ def test_stream_equals_batch_and_restart_loses_nothing(spark, scratch_dir):
     first = [msg(i, f"t{i % 3}", i) for i in range(5)] + [(0, 5, T0, "oops")]
     land(spark, landed, first)
     q1, topic = run(spark, base, landed, "p")
-    assert sum(r for _, r in ls.batch_counts(q1)) == 6
+    assert sum(r for _, r in q1) == 6
     second = [msg(i, "t9", i) for i in range(6, 9)]
     land(spark, landed, second)
     q2, _ = run(spark, base, landed, "p")
-    assert sum(r for _, r in ls.batch_counts(q2)) == 3
+    assert sum(r for _, r in q2) == 3
     published = ls.decode_processed(spark.read.text(topic.path))
     assert published.count() == 9
     assert published.where(F.col("processing_timestamp_utc").isNull()).count() == 0
@@ -59,7 +66,7 @@ def test_empty_batch_publishes_nothing(spark, scratch_dir):
     land(spark, landed, [msg(1, "t1", 1)])
     run(spark, base, landed, "p")
     q, topic = run(spark, base, landed, "p")
-    assert ls.batch_counts(q) == []
+    assert q == []
     assert spark.read.text(topic.path).count() == 1
 
 
@@ -192,3 +199,76 @@ def test_trending_genres_stream_equals_batch(spark, sf001, scratch_dir):
     got = ls.rank_trending_genres(spark.read.parquet(out)).collect()
     expected = trending_genres_per_city(spark, sf001).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, expected), key=repr)
+
+
+def test_batch_log_survives_restarts_and_repeated_batches(spark, scratch_dir):
+    base = os.path.join(scratch_dir, "batch_log")
+    source = Topic(name="in", fmt="parquet", path=os.path.join(base, "landed"))
+    os.makedirs(source.path)
+    land(spark, source.path, [msg(i, "t1", i) for i in range(5)] + [(0, 5, T0, "oops"), (0, 6, T0, None)])
+    assert [tuple(r) for r in streams.log_batches(spark, source, f"{base}/run").collect()] == [(0, 7, 2)]
+    for i in range(7, 10):
+        land(spark, source.path, [msg(i, "t2", i), (1, i, T0, '{"x": 1}')])
+    log = streams.log_batches(spark, source, f"{base}/run", files_per_batch=1)
+    assert sorted(map(tuple, log.collect())) == [(0, 7, 2), (1, 2, 1), (2, 2, 1), (3, 2, 1)]
+    # A batch whose end was not recorded in the checkpoint runs again.
+    for name in (f"{base}/run/checkpoint/commits/3", f"{base}/run/checkpoint/commits/.3.crc"):
+        os.remove(name)
+    log = streams.log_batches(spark, source, f"{base}/run", files_per_batch=1)
+    assert sorted(map(tuple, log.collect())) == [(0, 7, 2), (1, 2, 1), (2, 2, 1), (3, 2, 1)]
+    assert spark.read.text(f"{base}/run/published").count() == 13
+
+
+def test_more_batches_than_the_progress_report_keeps(spark, scratch_dir):
+    base = os.path.join(scratch_dir, "many_batches")
+    landed = os.path.join(base, "landed")
+    spark.range(12).selectExpr("0 log_partition", "id log_offset", "current_timestamp() ingest_ts", "'{}' value").repartition(12).write.parquet(landed)
+    files = len([f for f in os.listdir(landed) if f.endswith(".parquet")])
+    kept = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        stream = ls.count_batches(ls.process_listen_stream(
+            read_message_stream(spark, Topic(name="in", fmt="parquet", path=landed), max_files_per_trigger=1)))
+        with ls.BatchCounter(spark) as counter:
+            ls.run_to_end(lambda: ls.publish_processed(stream, Topic("out", "text", f"{base}/out"),
+                                                       ls.StreamRun(f"{base}/ck", {"availableNow": True})))
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", kept)
+    counts = counter.counts()
+    assert sum(n for _, n in counts) == 12 and files - 1 <= len(counts) <= files and len(counts) > 2
+
+
+def test_distinct_events_over_restarts(spark, scratch_dir):
+    base = os.path.join(scratch_dir, "distinct_events")
+    source = Topic(name="in", fmt="parquet", path=os.path.join(base, "landed"))
+    land(spark, source.path, [msg(1, "late copy", 9), msg(2, "t2", 2)])
+    streams.keep_distinct_events(spark, source, f"{base}/run")
+    land(spark, source.path, [msg(1, "t1", 1), msg(3, "t3", 3), (0, 9, T0, "oops")])
+    kept = streams.check_distinct_events(streams.keep_distinct_events(spark, source, f"{base}/run"), source)
+    assert sorted((r["event_id"], r["track_id"], r["copies"]) for r in kept.collect()) == [("1", "t1", 2), ("2", "t2", 1), ("3", "t3", 1)]
+    with pytest.raises(RuntimeError, match="differ"):
+        streams.check_distinct_events(kept.where("event_id != 2"), source)
+
+
+def test_processed_events_are_appended_once(spark, sf0001, scratch_dir):
+    root = os.path.join(scratch_dir, "processed_events")
+    for _ in range(2):
+        stored = streams.store_processed_events(spark, sf0001, root)
+        assert stored.count() == listen_messages(spark, sf0001).count()
+    assert stored.where("processing_timestamp_utc IS NULL").isEmpty()
+    columns = [c for c in stored.columns if not c.endswith("timestamp_utc")]
+    direct = ev.nan_to_null(ev.decode_events(listen_messages(spark, sf0001))).select(columns)
+    assert direct.exceptAll(stored.select(columns)).isEmpty()
+
+
+def test_country_pages_read_stored_tables_only(spark, scratch_dir):
+    store = ResultStore(os.path.join(scratch_dir, "pages"))
+    store.write(spark.createDataFrame([("X", "pop", 1234567), ("Y", "rock", 5), (None, "pop", 1), ("All Countries", "pop", 9)],
+                                      "country string, genre string, total_streams long"), "top_genre_all_time")
+    store.write(spark.createDataFrame([("X", "Echo", "u", 1000), ("Z", "Z", "u", 1)],
+                                      "country string, track_name string, uri string, total_streams long"), "top_songs_all_time")
+    store.write(spark.createDataFrame([("Y", 0.5, 0.25)], "country string, avg_danceability double, avg_energy double"), "energy_per_country")
+    pages = country_pages(spark, store)
+    assert sorted(map(tuple, pages.collect())) == [("X", "Echo with 1,000 streams", "pop with 1,234,567 streams", None, None),
+                                                   ("Y", None, "rock with 5 streams", 0.25, 0.5)]
+    assert all(store.root in f for f in pages.inputFiles())
