@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import (
+    centroid_clusters,
     jaccard_join,
     line_quality,
     nearest_vectors,
+    ngram_model,
     packing,
     quality_rules,
     repeated_passages,
     secret_scan,
     source_mixing,
+    spelling_variants,
     surrogates,
     url_rules,
 )
@@ -109,3 +112,23 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return whole.join(cut, "doc_id", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept_sha256", "whole").alias("kept_sha256"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is, by a language model of nine tenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % 10 == 0
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    model = ngram_model.train(docs.where(~F.col("held_out")))
+    return ngram_model.score_texts(docs, model, "doc_id", "held_out").select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def word_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every frequent word of the documents, into which slips were put, with the form it is a misspelling of."""
+    docs = read_table(spark, tables_dir, "documents")
+    return spelling_variants.spelling_variants(spelling_variants.count_words(docs, slips=spelling_variants.SLIPS))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, of 40."""
+    return centroid_clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"))

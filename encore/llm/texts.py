@@ -92,6 +92,13 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(offsets, starts, side="right") - 1
 
 
+def word_fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(fingerprint, text number) of every word of every text; A-Z count as a-z."""
+    data, offsets = text_bytes(texts)
+    starts, ends, text_no = words(data, offsets)
+    return range_fingerprints(prefix_fingerprints(data, _BYTE_CODE), starts, ends), text_no
+
+
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """Each text's set of word shingles as ascending fingerprints.
 
