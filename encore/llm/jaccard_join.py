@@ -122,18 +122,21 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per signature. `rare` is 1 for a single shingle; `often` counts the set's common prefix shingles."""
+    """One row per signature. `rare` is 1 for a single shingle that is not common; `often` counts the set's common prefix
+    shingles. `most` is how many shingles the set can share with another that it meets by such a signature only.
+    """
     for batch in slices(batches, "shingles"):
-        slots = [[np.array(s, dtype=np.int64) for s in batch.column(c).to_pylist()] for c in ("shared", "common")]
-        keys = [signatures(*own) for own in zip(_stored_sets(batch), *slots, strict=True)]
+        slots = list(zip(*([np.array(s, dtype=np.int64) for s in batch.column(c).to_pylist()] for c in ("shared", "common")), strict=True))
+        keys = [signatures(shingles, *own) for shingles, own in zip(_stored_sets(batch), slots, strict=True)]
         sizes = [len(rare) + len(pairs) for rare, pairs, _ in keys]
-        rare = [np.arange(n) < len(single) for n, (single, _, _) in zip(sizes, keys, strict=True)]
+        rare = np.concatenate([np.arange(n) < len(single) for n, (single, _, _) in zip(sizes, keys, strict=True)])
+        shared, common = (np.repeat([len(s[i]) for s in slots], sizes) for i in (0, 1))
         yield pa.record_batch([pa.array(np.concatenate([x for k in keys for x in k[:2]]).view(np.int64)),
                                pa.array(np.repeat(batch.column("doc_id").to_numpy(), sizes)),
-                               pa.array(np.repeat(batch.column("n").to_numpy(), sizes)),
-                               pa.array(np.concatenate(rare).astype(np.int32)),
-                               pa.array(np.repeat([often for _, _, often in keys], sizes).astype(np.int32))],
-                              ["key", "doc_id", "n", "rare", "often"])
+                               pa.array(np.repeat(batch.column("n").to_numpy(), sizes)), pa.array(rare.astype(np.int32)),
+                               pa.array(np.repeat([often for _, _, often in keys], sizes).astype(np.int32)),
+                               pa.array(np.where(rare, shared, common))],
+                              ["key", "doc_id", "n", "rare", "often", "most"])
 
 
 def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -190,23 +193,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     slots = slots_of_owners(shared_keys(sets, _set_shingles, "shingles", COMMON)).withColumnRenamed("owner", "set_id")
     signed = materialize(sets.join(slots, "set_id").where(4 * F.size("shared") >= 3 * F.col("n"))
-                         .mapInArrow(_signed, "key long, doc_id long, n long, rare int, often int"), "signatures")
-    # Eight different orders choose the leaders, so that a group does not hang on one of its members.
-    lead = F.min_by(F.struct("doc_id", "n"), F.xxhash64(F.pmod("key", F.lit(8)), "doc_id")).alias("lead")
-    leaders = signed.groupBy("key").agg(lead, F.count(F.lit(1)).alias("sets")).where("sets > 1").select("key", "lead")
+                         .mapInArrow(_signed, "key long, doc_id long, n long, rare int, often int, most long"), "signatures")
+    # The set with the fewest shingles of its own is most like the others: of edited copies the original, of texts that
+    # quote a passage the one that adds least. Eight orders decide between equals, so that a group does not hang on one.
+    lead = F.min_by(F.struct("doc_id", "n"), F.struct(F.col("n") - F.col("most"), F.xxhash64(F.pmod("key", F.lit(8)), "doc_id"))).alias("lead")
+    leaders = materialize(signed.groupBy("key").agg(lead, F.count(F.lit(1)).alias("sets"), F.min("n").alias("smallest"))
+                          .where("sets > 1").drop("sets"), "leaders")
     fits = "4 * least(n, m) >= 3 * greatest(n, m)"
     pairs = (signed.join(leaders, "key").select(F.col("doc_id").alias("a"), F.col("lead.doc_id").alias("b"), "n",
                                                 F.col("lead.n").alias("m")).where(f"a != b and {fits}").select("a", "b").distinct())
     links = materialize(_alike(pairs, sets), "links")
     groups = materialize(_groups(links), "groups")
 
-    placed = signed.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    # Sets alike share at least 3/7 of their summed sizes. If they share a shingle that is not common they meet by such a one,
+    # as a prefix that reaches the common shingles holds all others; so by common ones meet only sets that share no others.
+    placed = (signed.join(leaders.select("key", "smallest"), "key").where("7 * most >= 3 * (n + smallest)")
+              .join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id")))
     split = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
     placed = materialize(placed.join(split, "key"), "open_signatures")
     other = placed.select("key", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("often").alias("also"),
-                          F.col("group").alias("other"))
+                          F.col("group").alias("other"), F.col("most").alias("at_most"))
+    meet = f"group < other and {fits} and 7 * least(most, at_most) >= 3 * (n + m)"
     # Sets alike share enough prefix shingles: the rare ones that met here, and at most all common ones.
-    rest = (placed.withColumnRenamed("doc_id", "a").join(other, "key").where(f"group < other and {fits}")
+    rest = (placed.withColumnRenamed("doc_id", "a").join(other, "key").where(meet)
             .groupBy("a", "b").agg(F.sum("rare").alias("met"), F.first(F.least("often", "also")).alias("may"),
                                    F.first(F.greatest("n", "m")).alias("n"))
             .where("met + may >= 1 + floor(ceil(n * 0.75) / 12)").select("a", "b"))
