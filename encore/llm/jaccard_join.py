@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.shared_keys import shared_keys, slots_of_owners
@@ -139,6 +139,11 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["key", "doc_id", "n", "rare", "often", "most"])
 
 
+def _differ(a: str, b: str) -> Column:
+    """In how many bits two sketches differ; sets alike do in at most a seventh of their summed sizes."""
+    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH // 64)), F.lit(0))
+
+
 def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The (a, b) of `pairs` whose whole sets are alike.
 
@@ -147,8 +152,7 @@ def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """
     one = sets.select(F.col("doc_id").alias("a"), F.col("n").alias("of_a"), F.col("sketch").alias("bits_a"))
     two = sets.select(F.col("doc_id").alias("b"), F.col("n").alias("of_b"), F.col("sketch").alias("bits_b"))
-    differing = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(SKETCH // 64)), F.lit(0))
-    pairs = materialize(pairs.join(one, "a").join(two, "b").where(7 * differing <= F.col("of_a") + F.col("of_b"))
+    pairs = materialize(pairs.join(one, "a").join(two, "b").where(7 * _differ("bits_a", "bits_b") <= F.col("of_a") + F.col("of_b"))
                         .select("a", "b"), "likely_pairs")
     a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
@@ -209,14 +213,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # as a prefix that reaches the common shingles holds all others; so by common ones meet only sets that share no others.
     placed = (signed.join(leaders.select("key", "smallest"), "key").where("7 * most >= 3 * (n + smallest)")
               .join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id")))
-    split = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    placed = materialize(placed.join(split, "key"), "open_signatures")
+    # Most sets of a frequent signature lie in one group by now. The others are compared with all, that group's not with each other.
+    split = (placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.mode("group", True).alias("main"))
+             .where("low < high").select("key", "main"))
+    placed = materialize(placed.join(split, "key").join(sets.select("doc_id", "sketch"), "doc_id"), "open_signatures")
     other = placed.select("key", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("often").alias("also"),
-                          F.col("group").alias("other"), F.col("most").alias("at_most"))
-    meet = f"group < other and {fits} and 7 * least(most, at_most) >= 3 * (n + m)"
+                          F.col("group").alias("other"), F.col("most").alias("at_most"), F.col("sketch").alias("bits"))
+    once = "(other = main or group < other)"
+    meet = F.expr(f"group != other and {once} and {fits} and 7 * least(most, at_most) >= 3 * (n + m)") & (
+        7 * _differ("sketch", "bits") <= F.col("n") + F.col("m"))
     # Sets alike share enough prefix shingles: the rare ones that met here, and at most all common ones.
-    rest = (placed.withColumnRenamed("doc_id", "a").join(other, "key").where(meet)
-            .groupBy("a", "b").agg(F.sum("rare").alias("met"), F.first(F.least("often", "also")).alias("may"),
+    rest = (placed.where("group != main").join(other, "key").where(meet)
+            .groupBy(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).agg(F.sum("rare").alias("met"), F.first(F.least("often", "also")).alias("may"),
                                    F.first(F.greatest("n", "m")).alias("n"))
             .where("met + may >= 1 + floor(ceil(n * 0.75) / 12)").select("a", "b"))
     links = links.union(materialize(_alike(rest, sets), "more_links"))
