@@ -26,6 +26,10 @@ _GAP = r"[ \u00A0.()/-]{0,3}"
 _START = r"(?<![\p{L}\p{N}.,+/-])"
 _DATE = r"(?:\d{4}[./-]\d{1,2}[./-]\d{1,2}|\d{1,2}[./-]\d{1,2}[./-]\d{4})(?!\d)"
 _COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: A name with hyphens or apostrophes, one or an initial before the surname, and what a surname may begin with.
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{L}+(?:['’-]\p{L}+)*+"
+_GIVEN = rf"(?:\p{{Lu}}\.|{_NAME}) "
+_PARTICLE = r"(?:van|von|der|den|de|del|della|di|da|du|la|le|ter|ten|zu|bin|ibn|al) "
 PATTERN = "|".join((
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     r"(?<![\d.])" + _ADDRESS,
@@ -35,7 +39,8 @@ PATTERN = "|".join((
     # Without one: 9 to 12 digits in groups of two or more, or ten and more at once as they are dialled.
     rf"{_START}(?!{_DATE})(?=\(?\d(?:{_GAP}\d){{8,11}}(?!{_GAP}\d))\(?\d{{2,5}}(?:[ \u00A0.()/-]{{1,3}}\d{{2,}}){{1,5}}(?![\p{{L}}\d:])",
     rf"{_START}(?:0[1-9]\d{{8,9}}|[2-9]\d\d[2-9]\d{{6}})(?![\p{{L}}\d])",
-    r"(?<!\p{L})(?:" + "|".join(_FEMALE + _MALE) + r")\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
+    # German writes every noun with a capital, so after its titles a third such word is no name.
+    rf"(?<!\p{{L}})(?:(?:Frau|Herr) (?:{_GIVEN})?|(?:{'|'.join(_FEMALE + _MALE)})\.? (?:{_GIVEN}){{0,2}})(?:{_PARTICLE}){{0,2}}{_NAME}",
 ))
 
 #: Script -> (women's names, men's names, syllables of surnames).
@@ -76,13 +81,14 @@ def _female(entity: Column) -> Column:
 
 
 def given_identity(entity: Column) -> Column:
-    """A person's given name with its gender and script; null without one.
+    """What stands between a person's title and surname, with its gender and script; null if nothing does.
 
     Given names and surnames each get surrogates of their own, so two full names never share one.
     """
     words = F.split(entity, " ")
     return F.when((kind_of(entity) == "name") & (F.size(words) > 2),
-                  F.concat_ws(":", F.lit("given"), _script(entity), _female(entity).cast("string"), F.element_at(words, -2)))
+                  F.concat_ws(":", F.lit("given"), _script(entity), _female(entity).cast("string"),
+                              F.array_join(F.slice(words, F.lit(2), F.greatest(F.size(words) - 2, F.lit(0))), " ")))
 
 
 def identities(entity: Column) -> Column:
@@ -131,7 +137,9 @@ def surrogate(entity: Column, key: str, attempt: Column, given_attempt: Column |
     domain = F.lower(F.substring_index(entity, "@", -1))
     host = F.translate(F.substring(F.sha2(F.concat_ws(":", F.lit(key), domain), 256), 1, 10), "0123456789", "ghijklmnop")
     country = F.regexp_extract(entity, rf"^(?:(?:\+|00){_COUNTRY}(?:[ .-]?\(0\))?|\(?0)", 0)
-    return (F.when(kind == "email", F.concat(_reshaped(F.substring_index(entity, "@", 1), code), F.lit("@"), host, F.lit(".example.com")))
+    # Short mailboxes of one domain can outnumber the names of their length, so later attempts add letters.
+    longer = F.translate(F.substring(code, F.lit(1), F.greatest(attempt - 2, F.lit(0))), "0123456789", "ghijklmnop")
+    return (F.when(kind == "email", F.concat(_reshaped(F.substring_index(entity, "@", 1), code), longer, F.lit("@"), host, F.lit(".example.com")))
             .when(kind == "address", F.concat_ws(".", *[_number(code, i, 256) for i in range(4)]))
             .when(kind == "phone", F.concat(country, _reshaped(F.substring(entity, F.length(country) + 1, F.length(entity)), code)))
             .when(kind == "card", _reshaped(entity, code)).otherwise(name))
