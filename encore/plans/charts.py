@@ -1,7 +1,8 @@
 """Chart-history jobs over a tables folder: the five result tables and their refresh.
 
 Each function takes the session and the folder holding the landed tables and
-returns a lazy DataFrame; only the refresh job writes.
+returns a DataFrame. The jobs behind a result table replace it in the store and
+return what is stored.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import chart_rankings as cr
-from encore.schemas import CHART_COLUMNS
+from encore.schemas import AUDIO_PROFILE_TABLE, CHART_COLUMNS, TOP_ARTIST_TABLE, TOP_GENRE_TABLE, TOP_SONGS_TABLE
 from encore.sources.store import ResultStore
 from encore.sources.tables import chart_history
 from encore.sources.workspace import default_store_root, ensure_checkpoint_dir, materialize
@@ -21,29 +22,37 @@ def chart_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chart_history(spark, tables_dir).select(*CHART_COLUMNS)
 
 
-def top_song_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _stored(spark: SparkSession, result: DataFrame, table: str, store: ResultStore | None) -> DataFrame:
+    """Replace the named result table (in the default store, unless another is given) and read it back."""
+    store = store or ResultStore(default_store_root(spark))
+    store.write(result, table)
+    return store.read(spark, table)
+
+
+def top_song_per_country(spark: SparkSession, tables_dir: str, store: ResultStore | None = None) -> DataFrame:
     """Most-streamed (track, uri) per country over the whole history; the all-time top-songs result."""
-    return cr.top_song_per_country(chart_rows(spark, tables_dir))
+    return _stored(spark, cr.top_song_per_country(chart_rows(spark, tables_dir)), TOP_SONGS_TABLE, store)
 
 
-def top_song_by_release_year(spark: SparkSession, tables_dir: str, year: int = 2020) -> DataFrame:
+def top_song_by_release_year(spark: SparkSession, tables_dir: str, year: int = 2020,
+                             store: ResultStore | None = None) -> DataFrame:
     """Most-streamed track name per country among tracks released in the given year (default 2020)."""
-    return cr.top_song_by_release_year(chart_rows(spark, tables_dir), year)
+    return _stored(spark, cr.top_song_by_release_year(chart_rows(spark, tables_dir), year), cr.top_song_by_release_year_job(year).table, store)
 
 
-def top_genre_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_genre_per_country(spark: SparkSession, tables_dir: str, store: ResultStore | None = None) -> DataFrame:
     """Most-streamed genre per country over the whole history; the all-time top-genre result."""
-    return cr.top_genre_per_country(chart_rows(spark, tables_dir))
+    return _stored(spark, cr.top_genre_per_country(chart_rows(spark, tables_dir)), TOP_GENRE_TABLE, store)
 
 
-def top_artist_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_artist_per_genre(spark: SparkSession, tables_dir: str, store: ResultStore | None = None) -> DataFrame:
     """Most-streamed artist per genre over all countries; the result the dashboard's artist view reads."""
-    return cr.top_artist_per_genre(chart_rows(spark, tables_dir))
+    return _stored(spark, cr.top_artist_per_genre(chart_rows(spark, tables_dir)), TOP_ARTIST_TABLE, store)
 
 
-def audio_profile_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+def audio_profile_per_country(spark: SparkSession, tables_dir: str, store: ResultStore | None = None) -> DataFrame:
     """Mean danceability and energy per country, one vote per chart row; the energy-per-country result."""
-    return cr.audio_profile_per_country(chart_rows(spark, tables_dir))
+    return _stored(spark, cr.audio_profile_per_country(chart_rows(spark, tables_dir)), AUDIO_PROFILE_TABLE, store)
 
 
 def top_songs_per_country_top10(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -51,9 +60,9 @@ def top_songs_per_country_top10(spark: SparkSession, tables_dir: str, n: int = 1
     return cr.top_songs_per_country(chart_rows(spark, tables_dir), n)
 
 
-def chart_row_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chart rows the all-time top-song job rejects, unchanged, with the first reason that applies."""
-    return cr.quarantine_top_song_rows(chart_rows(spark, tables_dir))
+def chart_row_quarantine(spark: SparkSession, tables_dir: str, store: ResultStore | None = None) -> DataFrame:
+    """Chart rows the all-time top-song job rejects, unchanged, with the first reason that applies; kept in their own table."""
+    return write_chart_row_quarantine(spark, chart_rows(spark, tables_dir), store or ResultStore(default_store_root(spark)))
 
 
 def write_chart_row_quarantine(spark: SparkSession, rows: DataFrame, store: ResultStore,

@@ -134,11 +134,11 @@ def chart_payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def merge_daily_chart_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every landed document into a fresh persistent chart table and return the table."""
+def merge_daily_chart_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Merge every landed document into the persistent chart table at `path` (a new one by default) and return the table."""
     from encore.sources.workspace import fresh_dir
 
-    return merge_documents(spark, chart_payloads(spark, tables_dir), fresh_dir(spark, "chart_history_table"))
+    return merge_documents(spark, chart_payloads(spark, tables_dir), path or fresh_dir(spark, "chart_history_table"))
 
 
 def fetch_freshness(docs: DataFrame, late_after_hours: int = 24) -> DataFrame:

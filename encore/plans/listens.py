@@ -17,6 +17,7 @@ from encore.operators import events as ev
 from encore.operators.joins import broadcast_if_small
 from encore.sources.store import ResultStore
 from encore.sources.tables import listen_messages, spread_thin_scan, track_catalog
+from encore.sources.workspace import default_store_root
 
 MESSAGE_POSITION = ["log_partition", "log_offset", "ingest_ts"]
 
@@ -131,10 +132,10 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def malformed_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that cannot be decoded into an event, with the reason."""
+def malformed_message_quarantine(spark: SparkSession, tables_dir: str, store: ResultStore | None = None) -> DataFrame:
+    """Messages that cannot be decoded into an event, with the reason; kept in their own table."""
     messages = spread_thin_scan(listen_messages(spark, tables_dir), ["log_partition", "log_offset"])
-    return quarantine_messages(messages)
+    return write_message_quarantine(spark, messages, store or ResultStore(default_store_root(spark)))
 
 
 def unknown_tracks(decoded: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Streaming jobs run over the landed listen messages until they are drained.
 
 Each function starts the stream with an `availableNow` trigger over the
-landed topic files, lets it finish, and returns what its sink holds. State
-and sink folders are new folders under the shared checkpoint folder.
+landed topic files, lets it finish, and returns what its sink holds. Checkpoint
+and sink lie under `root`: with the same `root`, a later run takes only what has
+landed since. Without one, each run has a new folder under the shared checkpoint
+folder.
 """
 
 from __future__ import annotations
@@ -20,20 +22,20 @@ DRAIN = {"availableNow": True}
 DISTINCT_EVENT_FIELDS = ["event_id", "user_id", "track_id", "created_at"]
 
 
-def _run(spark: SparkSession, label: str) -> tuple[str, ls.StreamRun]:
-    base = fresh_dir(spark, label)
+def _run(spark: SparkSession, label: str, root: str | None) -> tuple[str, ls.StreamRun]:
+    base = root or fresh_dir(spark, label)
     return base, ls.StreamRun(checkpoint=f"{base}/checkpoint", trigger=DRAIN)
 
 
-def _processed_with_counts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Topic, ls.StreamRun]:
-    base, run = _run(spark, "listen_stream")
+def _processed_with_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> tuple[DataFrame, Topic, ls.StreamRun]:
+    base, run = _run(spark, "listen_stream", root)
     processed = ls.count_batches(ls.process_listen_stream(ls.message_stream(spark, tables_dir)))
     return processed, Topic(name="processed_listens", fmt="text", path=f"{base}/published"), run
 
 
-def process_listen_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def process_listen_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run the processing stream and return the messages it published, decoded."""
-    processed, topic, run = _processed_with_counts(spark, tables_dir)
+    processed, topic, run = _processed_with_counts(spark, tables_dir, root)
     ls.run_to_end(lambda: ls.publish_processed(processed, topic, run))
     return ls.decode_processed(spark.read.text(topic.path))
 
@@ -94,18 +96,18 @@ def store_processed_events(spark: SparkSession, tables_dir: str, root: str | Non
     return spark.read.parquet(path)
 
 
-def now_playing_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def now_playing_feed(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run the live feed stream: track id (or 'Unknown Track'), catalog name and UTC time of day."""
-    base, run = _run(spark, "now_playing_feed")
+    base, run = _run(spark, "now_playing_feed", root)
     processed = ls.process_listen_stream(ls.message_stream(spark, tables_dir))
     path = f"{base}/feed"
     ls.run_to_end(lambda: ls.append_feed(processed, track_catalog(spark, tables_dir), path, run))
     return spark.read.parquet(path)
 
 
-def latest_now_playing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_now_playing(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run the processing stream and keep the single most recently received track, with its catalog name."""
-    base, run = _run(spark, "latest_now_playing")
+    base, run = _run(spark, "latest_now_playing", root)
     processed = ls.process_listen_stream(ls.message_stream(spark, tables_dir))
     path = f"{base}/latest"
     ls.run_to_end(lambda: ls.keep_latest(processed, path, run))
@@ -113,9 +115,9 @@ def latest_now_playing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).join(names, "track_id", "left")
 
 
-def listen_event_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+def listen_event_archive(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run the archive stream: decoded events appended to a table partitioned by event date."""
-    base, run = _run(spark, "listen_event_archive")
+    base, run = _run(spark, "listen_event_archive", root)
     decoded = ls.process_listen_stream(ls.message_stream(spark, tables_dir, spread=False))
     path = f"{base}/archive"
     ls.run_to_end(lambda: ls.archive_events(decoded, path, run))
@@ -123,9 +125,9 @@ def listen_event_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
         "log_partition", "log_offset", "event_id", "user_id", "track_id", "event_ts", "event_date", "ingest_ts")
 
 
-def watermarked_hourly_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
+def watermarked_hourly_listens(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run the watermarked stream: hourly listens per track, final two hours after each window ends."""
-    base, run = _run(spark, "watermarked_hourly_listens")
+    base, run = _run(spark, "watermarked_hourly_listens", root)
     decoded = ls.process_listen_stream(ls.message_stream(spark, tables_dir))
     path = f"{base}/hourly"
     ls.run_to_end(lambda: ls.start_query(ls.watermarked_hourly(decoded).writeStream.outputMode("append")

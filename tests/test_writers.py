@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from encore.plans import charts, exports, listens
+from encore.plans import charts, exports, listens, streams
+from encore.sources.files import read_track_catalog_csv
 from encore.sources.messages import Topic
 from encore.sources.store import ResultStore
 from encore.sources.tables import chart_history, listen_lines, listen_messages
@@ -95,3 +96,28 @@ def test_refresh_from_csv_export(spark, sf001, scratch_dir):
                 charts.refresh_chart_results(spark, as_read,
                                              ResultStore(os.path.join(scratch_dir, "refresh_parquet"))).collect()}
     assert got == expected
+
+
+def test_jobs_store_their_results_and_can_run_again(spark, sf0001, scratch_dir):
+    store = ResultStore(f"{scratch_dir}/stored_results")
+    jobs = {"top_songs_all_time": charts.top_song_per_country, "top_song_2020": charts.top_song_by_release_year,
+            "top_genre_all_time": charts.top_genre_per_country, "top_artist_per_genre": charts.top_artist_per_genre,
+            "energy_per_country": charts.audio_profile_per_country, "chart_row_quarantine": charts.chart_row_quarantine,
+            "message_quarantine": listens.malformed_message_quarantine}
+    for table, job in jobs.items():
+        first = job(spark, sf0001, store=store).count()
+        assert job(spark, sf0001, store=store).count() == store.read(spark, table).count() == first > 0
+    parsed = exports.parse_listen_export_lines(spark, sf0001, store)
+    assert store.read(spark, "export_line_quarantine").count() == parsed.where("status = 'too_many'").count()
+
+
+def test_streams_go_on_where_they_stopped(spark, sf0001, scratch_dir):
+    first, again = (streams.process_listen_stream(spark, sf0001, f"{scratch_dir}/going_on").count() for _ in range(2))
+    assert first == again == listens.listen_messages(spark, sf0001).count()
+
+
+def test_track_catalog_reads_back_from_csv(spark, scratch_dir):
+    path = f"{scratch_dir}/catalog_csv"
+    rows = [("t1", 'An "odd", name'), ("t1", 'An "odd", name'), ("t2", None), ("t3", "x")]
+    spark.createDataFrame(rows, "track_id string, track_name string").write.option("header", "true").option("escape", '"').csv(path)
+    assert sorted(map(tuple, read_track_catalog_csv(spark, path).collect())) == [rows[0], rows[1], rows[3]]
