@@ -33,23 +33,26 @@ def _genre_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return broadcast_if_small(ev.track_genre_dimension(track_catalog(spark, tables_dir)))
 
 
-def trending_genres_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listens per city and catalog genre in UTC hours, ranked within each city and hour."""
-    e = listen_events(spark, tables_dir, ["track_id", "created_at", "place_geojson"])
-    counts = (e.where(F.col("city").isNotNull() & F.col("track_id").isNotNull()
-                      & F.col("event_ts").isNotNull())
-              .join(_genre_dimension(spark, tables_dir), "track_id")
+def city_genre_ranks(events: DataFrame, genres: DataFrame) -> DataFrame:
+    """Listens per (hour, city, genre), ranked within each city and hour; `genres` has one row per track."""
+    counts = (events.where(F.col("city").isNotNull() & F.col("track_id").isNotNull()
+                           & F.col("event_ts").isNotNull())
+              .join(genres, "track_id")
               .groupBy(hour_start("event_ts").alias("window_start"), "city", "genre")
               .agg(F.count(F.lit(1)).alias("listens")))
     w = Window.partitionBy("window_start", "city").orderBy(F.col("listens").desc(), F.col("genre"))
     return counts.withColumn("rank", F.row_number().over(w))
 
 
-def rising_local_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weekly listens per country and artist next to the week before, with the growth ratio."""
-    e = listen_events(spark, tables_dir, ["artist_id", "created_at", "place_geojson"])
-    weekly = (e.withColumn("country_code", place("place_geojson")["country_code"])
-              .where(F.col("artist_id").isNotNull() & F.col("event_ts").isNotNull()
+def trending_genres_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listens per city and catalog genre in UTC hours, ranked within each city and hour."""
+    return city_genre_ranks(listen_events(spark, tables_dir, ["track_id", "created_at", "place_geojson"]),
+                            _genre_dimension(spark, tables_dir))
+
+
+def weekly_artist_growth(events: DataFrame) -> DataFrame:
+    """Listens per (country_code, artist, week) next to the week before, with the growth ratio."""
+    weekly = (events.where(F.col("artist_id").isNotNull() & F.col("event_ts").isNotNull()
                      & F.col("country_code").isNotNull())
               .groupBy("country_code", "artist_id", week_start("event_ts").alias("week_start"))
               .agg(F.count(F.lit(1)).alias("listens")))
@@ -61,16 +64,26 @@ def rising_local_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          F.col("listens") / F.col("prev_listens"))))
 
 
-def genre_battle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each catalog genre's daily share of listens."""
-    e = listen_events(spark, tables_dir, ["track_id", "created_at"])
-    counts = (e.where(F.col("event_ts").isNotNull() & F.col("track_id").isNotNull())
-              .join(_genre_dimension(spark, tables_dir), "track_id")
+def rising_local_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly listens per country and artist next to the week before, with the growth ratio."""
+    e = listen_events(spark, tables_dir, ["artist_id", "created_at", "place_geojson"])
+    return weekly_artist_growth(e.withColumn("country_code", place("place_geojson")["country_code"]))
+
+
+def daily_genre_shares(events: DataFrame, genres: DataFrame) -> DataFrame:
+    """Each genre's share of a day's listens; `genres` has one row per track."""
+    counts = (events.where(F.col("event_ts").isNotNull() & F.col("track_id").isNotNull())
+              .join(genres, "track_id")
               .groupBy(utc_date("event_ts").alias("day"), "genre")
               .agg(F.count(F.lit(1)).alias("listens")))
     return counts.withColumn("share", F.col("listens") / F.sum("listens").over(Window.partitionBy("day")))
 
 
+def genre_battle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each catalog genre's daily share of listens."""
+    return daily_genre_shares(listen_events(spark, tables_dir, ["track_id", "created_at"]), _genre_dimension(spark, tables_dir))
+
+
 def listening_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-user sessions split by more than 30 minutes of silence: span, events and distinct tracks."""
     e = listen_events(spark, tables_dir, ["user_id", "track_id", "created_at"])
