@@ -34,6 +34,8 @@ CAPACITY = 4096
 END_TOKEN = 2
 #: Tokens that one block of pieces holds on average; bounds what one task packs at once.
 BLOCK_TOKENS = 1 << 19
+#: A sequence's number is made of the pass, the block and the window in the block.
+_PASS_BITS, _BLOCK_BITS = 52, 32
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -171,12 +173,30 @@ def _difference(lengths: list[int], windows: int) -> list[tuple[int, list[int]]]
     return heap[0][2] if heap else [(0, [])]
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def _place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The window of each piece, numbered from 0, and where it starts there."""
+    windows = np.zeros(len(lengths), dtype=np.int64)
+    offsets = np.zeros(len(lengths), dtype=np.int64)
+    full = np.flatnonzero(lengths == capacity)
+    windows[full] = np.arange(len(full))
+    rest = np.flatnonzero(lengths < capacity)
+    for n, members in enumerate(even_windows(lengths[rest].tolist(), capacity) if len(rest) else []):
+        own = rest[members]
+        windows[own] = len(full) + n
+        offsets[own] = np.cumsum(lengths[own]) - lengths[own]
+    return windows, offsets
+
+
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, block_tokens: int = BLOCK_TOKENS, by_pass: bool = False) -> DataFrame:
     """`pieces` with the sequence each lies in (`sequence_id`) and where it starts there (`offset`).
 
     Every piece lies in exactly one sequence, offsets are gapless from 0 and no
     sequence exceeds `capacity`. Needs doc_id, start and length; repeated rows are
-    packed like any others, and an empty table gives an empty one.
+    packed like any others, and an empty table gives an empty one. With
+    `by_pass`, the n-th copy of a document belongs to the n-th pass over the
+    corpus: no sequence holds pieces of two passes, and in order of sequence_id
+    each pass ends before the next begins. That is meant for documents used a few
+    times each; a pass of few pieces leaves its last sequences emptier.
     """
     total = pieces.agg(F.sum("length")).first()[0] or 0
     blocks = max(1, total // block_tokens)
@@ -187,20 +207,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, block_tokens: int =
     def pack(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(["doc_id", "start"], ignore_index=True).drop(columns="block")
         lengths = block["length"].to_numpy()
-        windows = np.zeros(len(block), dtype=np.int64)
+        copies = block.groupby(["doc_id", "start"], dropna=False).cumcount().to_numpy() if by_pass else np.zeros(len(block), dtype=np.int64)
+        order = np.argsort(copies, kind="stable")
+        sequences = (copies << _PASS_BITS) + (int(key[0]) << _BLOCK_BITS)
         offsets = np.zeros(len(block), dtype=np.int64)
-        full = np.flatnonzero(lengths == capacity)
-        windows[full] = np.arange(len(full))
-        rest = np.flatnonzero(lengths < capacity)
-        for n, members in enumerate(even_windows(lengths[rest].tolist(), capacity) if len(rest) else []):
-            own = rest[members]
-            windows[own] = len(full) + n
-            offsets[own] = np.cumsum(lengths[own]) - lengths[own]
-        return block.assign(sequence_id=(int(key[0]) << 32) + windows, offset=offsets)
+        for own in np.split(order, np.flatnonzero(np.diff(copies[order])) + 1):
+            windows, offsets[own] = _place(lengths[own], capacity)
+            sequences[own] += windows
+        return block.assign(sequence_id=sequences, offset=offsets)
 
     return dealt.groupBy("block").applyInPandas(pack, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False, by_pass: bool = False) -> DataFrame:
     """Tokenize documents and pack them into sequences: one row per piece, as `tokenized_pieces` and `pack_pieces` say."""
-    return pack_pieces(materialize(tokenized_pieces(docs, tokenizer, capacity, with_ids), "pieces"), capacity)
+    return pack_pieces(materialize(tokenized_pieces(docs, tokenizer, capacity, with_ids), "pieces"), capacity, by_pass=by_pass)
