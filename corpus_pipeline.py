@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Every stage takes (spark, docs, tables_dir) and returns the documents it keeps,
-with the columns of `documents`; the last one returns where each piece of each
-document lies in the training sequences. Each stage's result is stored as
+with the columns of `documents`; the last one returns the token ids of each piece
+of each document and where it lies in the training sequences. Each stage's result is stored as
 Parquet in the cluster's shared folder, so a lost executor never repeats an
 earlier stage.
 """
@@ -42,8 +42,11 @@ def even_out_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
-    return packing.pack_documents(docs, tokenizer_file())
+    """Tokenize the documents and pack them into training sequences, token ids included.
+
+    A document that the mixing repeats comes back in a later pass over the corpus, never in the same sequence.
+    """
+    return packing.pack_documents(docs, tokenizer_file(), with_ids=True, by_pass=True)
 
 
 STAGES = [
