@@ -195,9 +195,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = materialize(all_sets.join(firsts, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]).drop("digest"), "distinct_sets")
     discard(all_sets)
 
-    slots = slots_of_owners(shared_keys(sets, _set_shingles, "shingles", COMMON)).withColumnRenamed("owner", "set_id")
+    # Stored first, so that the shuffled shingles are gone before the sets themselves are shuffled.
+    slots = materialize(slots_of_owners(shared_keys(sets, _set_shingles, "shingles", COMMON)).withColumnRenamed("owner", "set_id"),
+                        "shared_shingles")
     signed = materialize(sets.join(slots, "set_id").where(4 * F.size("shared") >= 3 * F.col("n"))
                          .mapInArrow(_signed, "key long, doc_id long, n long, rare int, often int, most long"), "signatures")
+    discard(slots)
     # The set with the fewest shingles of its own is most like the others: of edited copies the original, of texts that
     # quote a passage the one that adds least. Eight orders decide between equals, so that a group does not hang on one.
     lead = F.min_by(F.struct("doc_id", "n"), F.struct(F.col("n") - F.col("most"), F.xxhash64(F.pmod("key", F.lit(8)), "doc_id"))).alias("lead")
@@ -229,7 +232,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .where("met + may >= 1 + floor(ceil(n * 0.75) / 12)").select("a", "b"))
     links = links.union(materialize(_alike(rest, sets), "more_links"))
     same = copies.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    return _groups(materialize(links.union(same), "all_links")).withColumnRenamed("group", "component_id")
+    links = materialize(links.union(same), "all_links")
+    for used in (sets, signed, placed):
+        discard(used)
+    return _groups(links).withColumnRenamed("group", "component_id")
 
 
 def document_groups(docs: DataFrame) -> DataFrame:
