@@ -27,8 +27,8 @@ def place(c: str | Column) -> Column:
     return json_member(c, PLACE_SCHEMA)
 
 
-def point_cells(c: str | Column) -> Column:
-    """Struct of (lat_cell, lon_cell), whole degrees, for a GeoJSON Point; null otherwise."""
+def point(c: str | Column) -> Column:
+    """Struct of (lat, lon), in degrees, for a GeoJSON Point; null otherwise."""
     p = json_member(c, POINT_SCHEMA)
     coords = p["coordinates"]
     ok = (
@@ -37,11 +37,17 @@ def point_cells(c: str | Column) -> Column:
         & F.get(coords, 0).isNotNull()
         & F.get(coords, 1).isNotNull()
     )
+    return F.when(ok, F.struct(F.get(coords, 1).alias("lat"), F.get(coords, 0).alias("lon")))
+
+
+def point_cells(c: str | Column) -> Column:
+    """Struct of (lat_cell, lon_cell), whole degrees, for a GeoJSON Point; null otherwise."""
+    p = point(c)
     return F.when(
-        ok,
+        p.isNotNull(),
         F.struct(
-            F.floor(F.get(coords, 1)).cast("int").alias("lat_cell"),
-            F.floor(F.get(coords, 0)).cast("int").alias("lon_cell"),
+            F.floor(p["lat"]).cast("int").alias("lat_cell"),
+            F.floor(p["lon"]).cast("int").alias("lon_cell"),
         ),
     )
 
