@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import re
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from encore.functions.text import lenient_long
+from encore.operators import cooccurrence
 from encore.operators.cooccurrence import co_listen_pairs
 from encore.operators.events import decode_events, is_json_object, message_problem
 from encore.sources.files import read_chart_csv
@@ -66,6 +69,22 @@ def test_busiest_listeners_count_without_making_pairs(spark):
         assert {tuple(r)[:3] for r in co_listen_pairs(listened, least).collect()} == want
 
 
+def test_pairs_are_counted_where_they_are_made(spark, monkeypatch):
+    """No pair of a listener's tracks is sent on before it is counted, and counting part by part loses none."""
+    plays = {(u, (u * u + 7 * i) % 40) for u in range(25) for i in range(u % 9 + 2)}
+    listened = spark.createDataFrame([(f"u{u}", f"t{t:02}") for u, t in plays], "user_id string, track_id string")
+    assert not re.search(r"Join \[user_id", co_listen_pairs(listened)._jdf.queryExecution().executedPlan().toString())
+    monkeypatch.setattr(cooccurrence, "COUNTED", 7)
+    fans = {t: {u for u, x in plays if x == t} for t in range(40)}
+    users, tracks = np.array(sorted(plays)).T
+    for split in (False, True):
+        blocks = [(users[own], tracks[own]) for own in ([tracks % 3 == 0, tracks % 3 == 1] if split else [tracks >= 0])]
+        got = np.concatenate(list(cooccurrence._common_listeners(blocks[0], blocks[1] if split else None, 2)), axis=1).T.tolist()
+        want = [[a, b, len(fans[a] & fans[b])] for a in fans for b in fans if len(fans[a] & fans[b]) >= 2
+                and ((a % 3, b % 3) == (0, 1) if split else a < b)]
+        assert sorted(got) == sorted(want)
+
+
 def test_published_text_topic_reads_back(spark, scratch_dir):
     topic = Topic("processed", fmt="text", path=f"{scratch_dir}/text_topic")
     publish_messages(spark.createDataFrame([('{"event_id":"a"}',)], "value string"), topic)
