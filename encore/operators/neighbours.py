@@ -1,16 +1,14 @@
 """Exact k-nearest neighbours by Euclidean distance, without comparing all pairs.
 
-Rows are placed in a grid over the first three feature dimensions, with
-cells sized so each holds a few dozen rows. A row is compared only with the
-rows in the cells at most r steps away in every grid dimension. Any row
-outside that block lies beyond one of the block's faces, so it is farther
-away than the query's distance to the nearest face (faces at the edge of the
-data have nothing beyond them). When the k-th nearest candidate found is
-within that margin the answer is exact and the row is closed.
-
-The first search uses the radius that would hold k rows if they were spread
-evenly; each row still open then searches once more with a block wide enough
-for the k-th distance it already has, and further still until it is closed.
+Space is cut into cells of about equally many rows, each known by the box that
+its rows fill. A row is compared with its own cell first. Its k-th distance
+found there rules out every box farther away; with the cells that remain it is
+compared next, all at once, and the best of all cells are its neighbours.
+
+Cells are compared within a task, which passes on only each row's best, so what
+is stored and shuffled grows with the rows and not with the pairs. Of rows in
+exactly the same place only the first k + 1 can be anyone's neighbours, so only
+those are compared with, however many copies there are.
 
 Rows are handled by numeric ids that follow the key's order, so sorting
 candidates is cheap and ties still break by the key.
@@ -18,115 +16,168 @@ candidates is cheap and ties still break by the key.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.operators.ids import order_preserving_ids
 from encore.sources.workspace import materialize
 
-GRID_DIMS = 3
-ROWS_PER_CELL = 32
-
-
-def _distance(features: Sequence[str]) -> Column:
-    return F.sqrt(reduce(lambda a, b: a + b, [F.pow(F.col(f"q_{f}") - F.col(f), 2) for f in features]))
+ROWS_PER_CELL = 2048
+#: Rows that decide where space is cut, per cell. Any cuts give the same neighbours.
+CUT_BY = 32
+#: Distances that a task holds at a time.
+COMPARED = 1 << 20
+
+_FOUND = "row_id long, place array<double>, cell int, near array<long>, distance array<double>"
+_Grouped = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def _cuts(places: np.ndarray, cells: int) -> tuple | None:
+    """A tree of (feature, value, below, from there on) that cuts space into about so many cells; None is a cell."""
+    if cells < 2 or len(places) < 2:
+        return None
+    feature = int(np.argmax(np.ptp(places, axis=0)))
+    values = places[:, feature]
+    value = np.median(values)
+    if value == values.min():
+        above = values[values > value]
+        if not len(above):
+            return None
+        value = above.min()
+    low = values < value
+    return feature, float(value), _cuts(places[low], cells // 2), _cuts(places[~low], cells - cells // 2)
+
+
+def _cells(places: np.ndarray, tree: tuple | None) -> np.ndarray:
+    """The number of each place's cell."""
+    found = np.zeros(len(places), dtype=np.int32)
+    open_parts, cell = [(tree, np.arange(len(places)))], 0
+    while open_parts:
+        cut, rows = open_parts.pop()
+        if cut is None:
+            found[rows] = cell
+            cell += 1
+        else:
+            low = places[rows, cut[0]] < cut[1]
+            open_parts += [(cut[3], rows[~low]), (cut[2], rows[low])]
+    return found
+
+
+def _places(batch: pa.RecordBatch | pa.Table, column: str = "place") -> np.ndarray:
+    values = batch.column(column)
+    flat = values.combine_chunks().flatten() if isinstance(values, pa.ChunkedArray) else values.flatten()
+    return flat.to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+
+
+def _distances(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    total = np.zeros((len(one), len(two)))
+    for f in range(one.shape[1]):
+        apart = one[:, f, None] - two[None, :, f]
+        apart *= apart
+        total += apart
+    return np.sqrt(total, out=total)
+
+
+def _apart(places: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Distance of each place to each box; rounded as `_distances` is, so never more than that to a row in the box."""
+    total = np.zeros((len(places), len(low)))
+    for f in range(places.shape[1]):
+        x = places[:, f, None]
+        total += np.maximum(np.maximum(low[None, :, f] - x, x - high[None, :, f]), 0.0) ** 2
+    return np.sqrt(total, out=total)
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(values))
+
+
+def _nearest_in_cell(k: int) -> _Grouped:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The k nearest of a cell's candidates to each row that asks, if no farther than its `within`."""
+        rows = pa.Table.from_batches(list(batches))
+        known, asking = rows.filter(rows.column("known")).sort_by("row_id"), rows.filter(rows.column("asks"))
+        if not known.num_rows:
+            known = rows.slice(0, 0)
+        ids, places = known.column("row_id").to_numpy(), _places(known) if known.num_rows else np.zeros((0, 1))
+        step = max(COMPARED // max(len(ids), 1), 1)
+        for part in (asking.slice(i, step) for i in range(0, asking.num_rows, step)):
+            own, within = part.column("row_id").to_numpy(), part.column("within").to_numpy()
+            at = np.searchsorted(ids, own)
+            if len(ids):
+                apart = _distances(_places(part), places)
+                itself = np.flatnonzero(ids[np.minimum(at, len(ids) - 1)] == own)
+                apart[itself, at[itself]] = np.inf
+                if len(ids) > k:
+                    within = np.minimum(within, np.partition(apart, k - 1, axis=1)[:, k - 1])
+                apart[itself, at[itself]] = np.nan
+                row, to = np.nonzero(apart <= within[:, None])
+            else:
+                apart, row, to = np.zeros((len(own), 0)), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+            distance = apart[row, to]
+            order = np.lexsort((to, distance, row))
+            row, to, distance = row[order], to[order], distance[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) < k
+            sizes = np.bincount(row[best], minlength=len(own))
+            yield pa.record_batch([pa.array(own), part.column("place").combine_chunks(), part.column("cell").combine_chunks(),
+                                   _lists(ids[to[best]], sizes), _lists(distance[best], sizes)], ["row_id", "place", "cell", "near", "distance"])
+
+    return search
 
 
 def k_nearest(vectors: DataFrame, key: str, features: Sequence[str], k: int = 10,
               rows_per_cell: float = ROWS_PER_CELL) -> DataFrame:
-    """(key, neighbour_no, neighbour_id, distance): the k closest other rows, ties by neighbour_id."""
-    grid = list(features[:GRID_DIMS])
-    spark = vectors.sparkSession
-    empty = spark.createDataFrame([], f"{key} string, neighbour_no int, neighbour_id string, distance double")
-    ids = materialize(order_preserving_ids(vectors, key, "__id"), "knn_ids")
-    vectors = materialize(vectors.select(key, *features).join(ids, key).select("__id", *features), "knn_vectors")
-    stats = vectors.agg(F.count(F.lit(1)).alias("n"),
-                        *[F.min(f).alias(f"lo_{f}") for f in features],
-                        *[F.max(f).alias(f"hi_{f}") for f in features]).first()
-    n = stats["n"]
-    if n < 2:
-        return empty
-    per_dim = max(1, round((n / rows_per_cell) ** (1.0 / len(grid))))
-    width = {f: max((stats[f"hi_{f}"] - stats[f"lo_{f}"]) / per_dim, 1e-12) for f in grid}
-    wanted = min(k, n - 1)
-    cell_cols = [f"c{i}" for i in range(len(grid))]
-
-    def cell(f: str) -> Column:
-        idx = F.floor((F.col(f) - F.lit(stats[f"lo_{f}"])) / F.lit(width[f]))
-        return F.least(F.greatest(idx, F.lit(0)), F.lit(per_dim - 1)).cast("int")
-
-    min_width = min(width.values())
-
-    def margin(prefix: str, r: str) -> Column:
-        """Distance from the row to the nearest face of its block of radius r (inf if none)."""
-        inf = F.lit(float("inf"))
-        sides = []
-        for f, c in zip(grid, cell_cols):
-            cc, x, rr = F.col(f"{prefix}{c}"), F.col(f"{prefix}{f}"), F.col(r)
-            lo_face = F.lit(stats[f"lo_{f}"]) + (cc - rr) * F.lit(width[f])
-            hi_face = F.lit(stats[f"lo_{f}"]) + (cc + rr + F.lit(1)) * F.lit(width[f])
-            sides.append(F.when(cc - rr > F.lit(0), x - lo_face).otherwise(inf))
-            sides.append(F.when(cc + rr < F.lit(per_dim - 1), hi_face - x).otherwise(inf))
-        return F.least(*sides)
-
-    cells = vectors.select("__id", *features, *[cell(f).alias(c) for f, c in zip(grid, cell_cols)])
-    cells = materialize(cells, "knn_cells")
-
-    def search(queries: DataFrame, radius: Column, label: str) -> DataFrame:
-        """Top-k candidates within each query's block of `radius` cells, and whether it is exact."""
-        q = queries.select(F.col("__id").alias("q_id"), *[F.col(f).alias(f"q_{f}") for f in features],
-                           *[F.col(c).alias(f"q_{c}") for c in cell_cols], radius.alias("r"))
-        q = q.withColumn("margin", margin("q_", "r"))
-        for c in cell_cols:
-            q = q.withColumn(c, F.explode(F.sequence(F.greatest(F.col(f"q_{c}") - F.col("r"), F.lit(0)),
-                                                     F.least(F.col(f"q_{c}") + F.col("r"), F.lit(per_dim - 1)))))
-        pairs = (q.join(cells, cell_cols).where(F.col("q_id") != F.col("__id"))
-                 .select("q_id", "r", "margin", F.col("__id").alias("n_id"), _distance(features).alias("distance")))
-        order = Window.partitionBy("q_id").orderBy("distance", "n_id")
-        # Every task keeps its own k best per row before they are shuffled.
-        top = pairs.withColumn("neighbour_no", F.row_number().over(order)).where(F.col("neighbour_no") <= F.lit(wanted))
-        per_q = Window.partitionBy("q_id")
-        top = (top.withColumn("found", F.count(F.lit(1)).over(per_q))
-               .withColumn("kth", F.max("distance").over(per_q)))
-        covers = F.col("r") >= F.lit(per_dim - 1)
-        closed = covers | ((F.col("found") >= F.lit(wanted)) & (F.col("kth") <= F.col("margin")))
-        return materialize(top.withColumn("closed", closed), label)
-
-    def radius_for(distance: Column) -> Column:
-        """Cells needed so that every face of the block is at least `distance` away."""
-        return F.least(F.greatest(F.ceil(distance / F.lit(min_width)).cast("int"), F.lit(1)), F.lit(per_dim - 1))
-
-    # Start from the radius that would hold k rows if they were spread evenly over the
-    # data's extent; rows in sparser regions get their own wider search afterwards.
-    extent = [max(stats[f"hi_{f}"] - stats[f"lo_{f}"], 1e-12) for f in features]
-    d = len(features)
-    ball = math.pi ** (d / 2) / math.gamma(d / 2 + 1)
-    expected = (wanted * math.prod(extent) / (ball * n)) ** (1.0 / d)
-    start = max(1, min(per_dim - 1, math.ceil(expected / min_width)))
-    found = []
-    searched = cells
-    top = search(cells, F.lit(start), "knn_round")
-    while True:
-        found.append(top.where("closed").select("q_id", "neighbour_no", "n_id", "distance"))
-        # Each open row searches again, at least one cell further than before: as far as the
-        # k-th distance it already has, or everywhere when it found fewer than k, even none.
-        first = top.where("neighbour_no = 1").select(F.col("q_id").alias("__id"), "closed", "found", "kth", "r")
-        further = F.least(F.greatest(radius_for(F.col("kth")), F.col("r") + 1), F.lit(per_dim - 1))
-        reopen = (searched.select("__id").join(first, "__id", "left").where(~F.coalesce("closed", F.lit(False)))
-                  .select("__id", F.when(F.col("found") >= F.lit(wanted), further).otherwise(F.lit(per_dim - 1)).alias("next_r")))
-        if start >= per_dim - 1:
-            break
-        open_q = materialize(cells.join(reopen, "__id"), "knn_open")
-        if open_q.isEmpty():
-            break
-        searched = open_q
-        top = search(open_q, F.greatest(F.col("next_r"), F.lit(start + 1)), "knn_round")
-    result = reduce(lambda a, b: a.unionByName(b), found)
-    q_keys = ids.select(F.col(key).alias(key), F.col("__id").alias("q_id"))
-    n_keys = ids.select(F.col(key).alias("neighbour_id"), F.col("__id").alias("n_id"))
-    return (result.join(q_keys, "q_id").join(n_keys, "n_id")
-            .select(key, F.col("neighbour_no").cast("int").alias("neighbour_no"), "neighbour_id", "distance"))
+    """(key, neighbour_no, neighbour_id, distance): the k closest other rows, ties by neighbour_id.
+
+    Rows that lack a feature take no part.
+    """
+    for f in features:
+        vectors = vectors.where(F.col(f).isNotNull() & ~F.isnan(f))
+    ids = materialize(order_preserving_ids(vectors, key, "row_id"), "knn_ids")
+    copies = Window.partitionBy("place").orderBy("row_id")
+    rows = materialize(vectors.join(ids, key).select("row_id", F.array(*[F.col(f).cast("double") for f in features]).alias("place")), "knn_rows")
+    first = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("row_id", F.lit(True).alias("known"))
+    rows = rows.join(first, "row_id", "left").withColumn("known", F.coalesce("known", F.lit(False)))
+    rows = materialize(rows, "knn_known")
+    known = rows.where("known")
+    cells = int(known.count() / rows_per_cell) + 1
+    share = min(1.0, CUT_BY / rows_per_cell)
+    tree = _cuts(np.array([r["place"] for r in known.sample(share, seed=1).select("place").toLocalIterator()]).reshape(-1, len(features)), cells)
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("cell", pa.array(_cells(_places(batch), tree)))
+
+    rows = materialize(rows.mapInArrow(placed, "row_id long, place array<double>, known boolean, cell int"), "knn_cells")
+    everywhere = F.lit(float("inf")).alias("within")
+    own = materialize(rows.select("*", F.lit(True).alias("asks"), everywhere).groupBy("cell").applyInArrow(_nearest_in_cell(k), _FOUND), "knn_own")
+
+    sides = [side(F.col("place")[i]).alias(f"{name}{i}") for name, side in (("low", F.min), ("high", F.max)) for i in range(len(features))]
+    boxes = np.array(rows.where("known").groupBy("cell").agg(*sides).collect(), dtype=np.float64).reshape(-1, 1 + 2 * len(features))
+    numbers, low, high = boxes[:, 0].astype(np.int32), boxes[:, 1:1 + len(features)], boxes[:, 1 + len(features):]
+
+    def elsewhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each row once for every other cell that may hold one of its neighbours."""
+        for batch in batches:
+            within = batch.column("within").to_numpy()
+            row, box = np.nonzero((_apart(_places(batch), low, high) <= within[:, None])
+                                  & (batch.column("cell").to_numpy()[:, None] != numbers[None, :]))
+            yield pa.record_batch([batch.column("row_id").take(pa.array(row)), batch.column("place").take(pa.array(row)),
+                                   pa.array(numbers[box]), pa.array(within[row])], ["row_id", "place", "cell", "within"])
+
+    reach = F.when(F.size("near") >= k, F.element_at("distance", -1)).otherwise(F.lit(float("inf"))).alias("within")
+    asking = own.select("row_id", "place", "cell", reach).mapInArrow(elsewhere, "row_id long, place array<double>, cell int, within double")
+    asked = (asking.withColumns({"known": F.lit(False), "asks": F.lit(True)})
+             .unionByName(rows.where("known").withColumns({"asks": F.lit(False), "within": F.lit(0.0)})))
+    others = asked.groupBy("cell").applyInArrow(_nearest_in_cell(k), _FOUND).where(F.size("near") > 0)
+
+    pairs = F.arrays_zip("distance", "near").alias("found")
+    best = F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, k)
+    found = own.select("row_id", pairs).unionByName(others.select("row_id", pairs)).groupBy("row_id").agg(best.alias("found"))
+    names = ids.select(F.col(key).alias("neighbour_id"), F.col("row_id").alias("near"))
+    return (found.join(ids, "row_id").select(key, F.posexplode("found").alias("place", "found"))
+            .select(key, (F.col("place") + 1).alias("neighbour_no"), "found.near", "found.distance").join(names, "near")
+            .select(key, "neighbour_no", "neighbour_id", "distance"))

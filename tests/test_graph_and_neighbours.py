@@ -4,14 +4,32 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import numpy as np
 import pytest
 
+from encore.operators import neighbours
 from encore.operators.graph import co_membership_edges, connected_components, pagerank
 from encore.operators.neighbours import k_nearest
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def recorded_plans(monkeypatch, module):
+    """The plans of all frames that a module stores from now on."""
+    plans, store = [], module.materialize
+
+    def record(df, *label):
+        plans.append(plan_of(df))
+        return store(df, *label)
+
+    monkeypatch.setattr(module, "materialize", record)
+    return plans
+
+
 def membership(spark):
     rng = random.Random(3)
     rows = {(f"a{rng.randrange(60):02d}", f"t{rng.randrange(40)}") for _ in range(90)}
@@ -139,3 +157,17 @@ def test_k_nearest_keeps_isolated_rows_and_ends_on_regular_points(spark):
     for (key, *p) in rows:
         want = sorted(math.dist(p, q) for other, *q in rows if other != key)[:8]
         assert sorted(got[key]) == pytest.approx(want)
+
+
+def test_k_nearest_joins_no_pairs_of_rows(spark, monkeypatch):
+    """Rows are compared within a task; joins only look up single rows. Most rows lie in one place."""
+    plans = recorded_plans(monkeypatch, neighbours)
+    points = {f"p{i:03d}": (0.5, 0.5) if i % 4 else (i / 400, (i * i) % 17 / 17) for i in range(300)}
+    df = spark.createDataFrame([(p, *v) for p, v in points.items()], "name string, x double, y double")
+    found = k_nearest(df, "name", ["x", "y"], k=3, rows_per_cell=20)
+    joined = {c for p in [*plans, plan_of(found)] for c in re.findall(r"Join \[(\w+)#", p)}
+    assert joined and joined <= {"name", "row_id", "near"}
+    got = {}
+    for r in sorted(found.collect()):
+        got.setdefault(r["name"], []).append(r["neighbour_id"])
+    assert got == {p: [b for b, _ in near] for p, near in brute_knn(points, 3).items()}
