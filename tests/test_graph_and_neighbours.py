@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pytest
 
-from encore.operators import neighbours
+from encore.operators import graph, neighbours
 from encore.operators.graph import co_membership_edges, connected_components, pagerank
 from encore.operators.neighbours import k_nearest
 
@@ -91,6 +91,13 @@ def test_pagerank_matches_power_iteration(spark):
         assert math.isclose(got[node][1], x[idx[node]], rel_tol=1e-7)
 
 
+def test_pagerank_sends_no_scores_through_the_driver(spark, monkeypatch):
+    plans = recorded_plans(monkeypatch, graph)
+    df, _ = membership(spark)
+    plans.append(plan_of(pagerank(co_membership_edges(df, "artist_id", "uri"))))
+    assert len(plans) > 10 and not any("Broadcast" in p for p in plans[2:])
+
+
 def brute_knn(points, k):
     out = {}
     for a, va in points.items():
