@@ -51,11 +51,13 @@ def micro_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_batches(spark: SparkSession, source: Topic, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Publish what has landed in `source` since the last call, and return the log of all micro-batches so far.
 
-    Checkpoint, published messages and log are kept under `root`.
+    Checkpoint, published messages and log are kept under `root`. The messages of
+    a batch are spread over all task slots, even if they landed in one file.
     """
     run = ls.StreamRun(checkpoint=f"{root}/checkpoint", trigger=DRAIN)
     published = Topic(name="processed_listens", fmt="text", path=f"{root}/published")
-    ls.run_to_end(lambda: ls.publish_and_log(read_message_stream(spark, source, files_per_batch), published, f"{root}/batches", run))
+    messages = read_message_stream(spark, source, files_per_batch, spread=spark.sparkContext.defaultParallelism)
+    ls.run_to_end(lambda: ls.publish_and_log(messages, published, f"{root}/batches", run))
     return ls.batch_log(spark, f"{root}/batches")
 
 

@@ -272,3 +272,11 @@ def test_country_pages_read_stored_tables_only(spark, scratch_dir):
     assert sorted(map(tuple, pages.collect())) == [("X", "Echo with 1,000 streams", "pop with 1,234,567 streams", None, None),
                                                    ("Y", None, "rock with 5 streams", 0.25, 0.5)]
     assert all(store.root in f for f in pages.inputFiles())
+
+
+def test_messages_of_one_file_are_published_by_several_tasks(spark, scratch_dir):
+    base = os.path.join(scratch_dir, "one_file")
+    land(spark, f"{base}/in", [msg(i, "t", i) for i in range(40)])
+    log = streams.log_batches(spark, Topic("in", fmt="parquet", path=f"{base}/in"), f"{base}/run", files_per_batch=1)
+    published = spark.read.text(f"{base}/run/published").groupBy(F.input_file_name()).count().collect()
+    assert [tuple(r) for r in log.collect()] == [(0, 40, 0)] and len(published) > 1 and sum(r["count"] for r in published) == 40
